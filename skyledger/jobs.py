@@ -16,7 +16,10 @@ from skyledger.operators import alerts as al
 from skyledger.operators import marts, reports, selection, serving, tracks
 from skyledger.operators.cleaning import curate, newest_position_time
 from skyledger.operators.staging import stage
-from skyledger.sources import tables
+from skyledger.plans import curation, ingest, refresh, track_loads, views
+from skyledger.session import scratch_folder
+from skyledger.sources import payloads, tables
+from skyledger.sources.store import Warehouse
 
 
 def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +203,79 @@ def top_countries_by_selection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---- payloads and storage ------------------------------------------------------------------
+
+
+def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """An empty warehouse in a new folder under the session's checkpoint directory."""
+    return Warehouse(spark, scratch_folder(spark, purpose))
+
+
+def seeded_warehouse(spark: SparkSession, folder: str, purpose: str, raw=True, history=True) -> Warehouse:
+    """A new warehouse holding the folder's raw archive and stored trajectories."""
+    wh = new_warehouse(spark, purpose)
+    if raw:
+        ingest.import_raw(wh, tables.read_state_vectors(spark, folder))
+    if history:
+        track_loads.import_tracks(wh, tables.read_track_history(spark, folder))
+    return wh
+
+
+def decode_states(spark: SparkSession, folder: str) -> DataFrame:
+    files = payloads.distinct_files(tables.read_landed_payloads(spark, folder))
+    return payloads.decode_states(payloads.parse_payloads(files))
+
+
+def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify every distinct landed file; files that are not ok go to the quarantine table."""
+    wh = new_warehouse(spark, "validate")
+    checked = payloads.validate_payloads(payloads.distinct_files(tables.read_landed_payloads(spark, folder)))
+    wh.append("quarantine", checked.filter(F.col("status") != F.lit(payloads.STATUS_OK)), "validate")
+    return checked
+
+
+def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, "ingest", history=False)
+    return ingest.ingest_payloads(wh, tables.read_landed_payloads(spark, folder))
+
+
 def curate_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return curate(tables.read_state_vectors(spark, folder))
+    wh = seeded_warehouse(spark, folder, "curate", history=False)
+    curation.curate_dates(wh)
+    return wh.read("curated", columns=True)
 
 
 def stage_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_rows(spark, folder)
+    wh = seeded_warehouse(spark, folder, "stage", history=False)
+    curation.curate_dates(wh)
+    return curation.refresh_staging(wh)
+
+
+def append_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, "append-tracks", raw=False)
+    return track_loads.append_tracks(wh, tracks.track_points(staged_rows(spark, folder)))
+
+
+def replay_track_loads(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, "replay-tracks", raw=False)
+    return track_loads.replay_track_loads(wh, staged_rows(spark, folder))
+
+
+def refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, "refresh")
+    return refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the input tables and derived marts as views; report each view's row count via SQL."""
+    inputs = {
+        "state_vectors": tables.read_state_vectors(spark, folder),
+        "landed_payloads": tables.read_landed_payloads(spark, folder),
+        "track_history": tables.read_track_history(spark, folder),
+        "track_requests": tables.read_track_requests(spark, folder),
+    }
+    names = views.register_views(
+        spark, {**inputs, **views.derived_views(staged_rows(spark, folder), stored_tracks(spark, folder))}
+    )
+    union = " union all ".join(f"select '{n}' as view_name, count(*) as row_count from {n}" for n in names)
+    return views.run_sql(spark, union)

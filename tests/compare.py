@@ -10,7 +10,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -22,8 +22,16 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return repr(round(x, 4))
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
 
 
 def normalise(rows) -> list:
