@@ -28,17 +28,33 @@ def require_position(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
 
 
-def curate(raw: DataFrame, lo: float = ALTITUDE_FLOOR_M, hi: float = ALTITUDE_CEILING_M) -> DataFrame:
+def curate(
+    raw: DataFrame,
+    lo: float = ALTITUDE_FLOOR_M,
+    hi: float = ALTITUDE_CEILING_M,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Clean raw state vectors (schema `schemas.RAW`) into curated rows (`schemas.CURATED`).
 
     Exactly repeated raw rows count once; every other row, including one aircraft
-    seen twice in a snapshot, is kept.
+    seen twice in a snapshot, is kept.  `keep` names extra columns (such as the
+    landing file) that pass through and take part in the duplicate check.
     """
-    distinct_raw = require_position(raw.select(*schemas.RAW_COLUMNS)).distinct()
+    return curate_rows(require_position(raw.select(*schemas.RAW_COLUMNS, *keep)).distinct(), lo, hi, keep)
+
+
+def curate_rows(
+    raw: DataFrame,
+    lo: float = ALTITUDE_FLOOR_M,
+    hi: float = ALTITUDE_CEILING_M,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """The row-by-row part of curate, without duplicate removal (for streams)."""
+    rows = require_position(raw)
     on_ground = F.col("on_ground")
     altitude = impute_on_ground(nan_to_null(F.col("baro_altitude")), on_ground)
     velocity = impute_on_ground(nan_to_null(F.col("velocity")), on_ground)
-    return distinct_raw.select(
+    return rows.select(
         "icao24",
         strip_whitespace(F.col("callsign")).alias("callsign"),
         "origin_country",
@@ -53,6 +69,7 @@ def curate(raw: DataFrame, lo: float = ALTITUDE_FLOOR_M, hi: float = ALTITUDE_CE
         "spi",
         "position_source",
         F.timestamp_seconds("snapshot_time").alias("extracted_at"),
+        *keep,
     )
 
 

@@ -15,13 +15,15 @@ from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.operators.tracks import track_points
+from skyledger.functions import epoch_date
 from skyledger.session import new_load_id
 from skyledger.sources.store import Warehouse, in_dates, key_date
 
 
-def _unseen(wh: Warehouse, points: DataFrame, exclude_load: str | None = None) -> DataFrame:
+def _unseen(wh: Warehouse, points: DataFrame, exclude_load: str | None = None, dates: set | None = None) -> DataFrame:
     points = points.withColumn("key_date", key_date(F.col("track_id")))
-    dates = {r[0] for r in points.select("key_date").distinct().collect()}
+    if dates is None:
+        dates = {r[0] for r in points.select("key_date").distinct().collect()}
     stored = wh.read("tracks").filter(in_dates("key_date", dates))
     if exclude_load is not None:
         stored = stored.filter(F.col("load") != F.lit(exclude_load))
@@ -63,10 +65,15 @@ def replay_track_loads(wh: Warehouse, staged: DataFrame, prefix: str | None = No
     spooled = wh.spark.read.schema(
         schemas.with_fields(schemas.STAGED, [("_snapshot", T.LongType())])
     ).parquet(spool)
-    snapshots = sorted(r[0] for r in spooled.select("_snapshot").distinct().collect() if r[0] is not None)
-    for t in snapshots:
+    day_of_key = epoch_date(F.col("time_position"))
+    plan: dict[int, set] = {}
+    for snap, day in spooled.select("_snapshot", day_of_key).distinct().collect():
+        if snap is not None:
+            plan.setdefault(snap, set()).add(day)
+    for t in sorted(plan):
+        load = f"{prefix}-{t:012d}"
         points = track_points(spooled.filter(F.col("_snapshot") == F.lit(t)).drop("_snapshot"))
-        wh.append("tracks", _unseen(wh, points, exclude_load=f"{prefix}-{t:012d}"), f"{prefix}-{t:012d}")
+        wh.append("tracks", _unseen(wh, points, exclude_load=load, dates=plan[t]), load)
     return (
         wh.read("tracks")
         .filter(F.col("load").startswith(prefix))
