@@ -248,7 +248,8 @@ def curate_flights(spark: SparkSession, folder: str) -> DataFrame:
 def stage_flights(spark: SparkSession, folder: str) -> DataFrame:
     wh = seeded_warehouse(spark, folder, "stage", history=False)
     curation.curate_dates(wh)
-    return curation.refresh_staging(wh)
+    curation.refresh_staging(wh)
+    return wh.read("staged", columns=True)
 
 
 def append_tracks(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,9 +51,10 @@ def airborne(df: DataFrame) -> DataFrame:
     return df.filter(F.col("on_ground") == F.lit(False))
 
 
-def flight_alerts(staged: DataFrame) -> DataFrame:
-    """The alerts mart: every airborne staged row with its alert label."""
+def flight_alerts(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The alerts mart: every airborne staged row with its alert label (plus `keep` columns)."""
     return airborne(staged).select(
+        *keep,
         "callsign",
         "origin_country",
         "velocity_kmh",

@@ -10,15 +10,26 @@ from skyledger.functions import band
 BUCKET_WIDTH_M = 2000
 
 
+TRAFFIC_KEYS = ["origin_country", "on_ground", "is_latest"]
+
+
+def traffic_counts(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows per (country, ground flag, newest flag), optionally per extra keys."""
+    return staged.groupBy(*by, *TRAFFIC_KEYS).agg(F.count(F.lit(1)).alias("num_flights"))
+
+
 def country_traffic(staged: DataFrame) -> DataFrame:
     """Staged rows per (country, ground flag, newest flag) and the group count per country.
 
     country_total_weight counts groups, not flights: the window runs over the
     grouped rows (at most six per country), so it never sees the raw volume.
     """
-    grouped = staged.groupBy("origin_country", "on_ground", "is_latest").agg(
-        F.count(F.lit(1)).alias("num_flights")
-    )
+    return country_traffic_from_counts(traffic_counts(staged))
+
+
+def country_traffic_from_counts(counts: DataFrame) -> DataFrame:
+    """country_traffic from partial counts (e.g. per day), summed per group first."""
+    grouped = counts.groupBy(*TRAFFIC_KEYS).agg(F.sum("num_flights").cast("bigint").alias("num_flights"))
     per_country = Window.partitionBy("origin_country")
     return grouped.withColumn("country_total_weight", F.count(F.lit(1)).over(per_country)).orderBy(
         F.desc_nulls_last("country_total_weight"),
@@ -28,6 +39,33 @@ def country_traffic(staged: DataFrame) -> DataFrame:
     )
 
 
+def bucket_sums(staged: DataFrame, width: int = BUCKET_WIDTH_M, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per altitude band (and extra keys): rows, and sum and count of non-NULL km/h."""
+    return (
+        staged.filter(F.col("baro_altitude").isNotNull())
+        .groupBy(*by, band(F.col("baro_altitude"), width).alias("altitude_range"))
+        .agg(
+            F.count(F.lit(1)).alias("aircraft_count"),
+            F.sum("velocity_kmh").alias("kmh_sum"),
+            F.count("velocity_kmh").alias("kmh_count"),
+        )
+    )
+
+
+def altitude_buckets_from_sums(sums: DataFrame) -> DataFrame:
+    """altitude_buckets from partial sums (e.g. per day); the mean is sum over count."""
+    total = sums.groupBy("altitude_range").agg(
+        F.sum("aircraft_count").cast("bigint").alias("aircraft_count"),
+        F.sum("kmh_sum").alias("kmh_sum"),
+        F.sum("kmh_count").alias("kmh_count"),
+    )
+    return total.select(
+        "altitude_range",
+        "aircraft_count",
+        F.when(F.col("kmh_count") > 0, F.col("kmh_sum") / F.col("kmh_count")).alias("avg_velocity_in_range"),
+    ).orderBy("altitude_range")
+
+
 def altitude_buckets(staged: DataFrame, width: int = BUCKET_WIDTH_M) -> DataFrame:
     """Observations and mean km/h per altitude band over all history; NULL altitude left out."""
     return (

@@ -1,8 +1,14 @@
-"""Curate raw dates into the curated table and rebuild staging from all curated rows."""
+"""Curate raw dates into the curated table and keep staging in step with it.
+
+Both steps work date by date.  Curated rows of a date depend only on that
+date's raw rows, and raw rows are only ever added, so the newest position time
+can only grow: a refresh rewrites staging for the dates with new curated rows
+plus, when the newest second moves, the dates that held the old newest rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.cleaning import curate
@@ -29,7 +35,26 @@ def dates_to_curate(wh: Warehouse, new_dates: set) -> set:
     return set(new_dates) | (wh.dates("raw") - wh.dates("curated"))
 
 
-def refresh_staging(wh: Warehouse) -> DataFrame:
-    """Overwrite staging from all curated rows; return the stored staging rows."""
-    wh.overwrite("staged", stage(wh.read("curated", columns=True)))
-    return wh.read("staged", columns=True)
+def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
+    """Bring staging in step with curated; returns the dates rewritten (None: all).
+
+    `changed` names the curated dates rewritten since the last refresh; None
+    (or a missing staging table) rebuilds staging from all curated rows.
+    """
+    curated = wh.read("curated").select(*schemas.CURATED_COLUMNS, "snapshot_date")
+    if changed is None or not wh.exists("staged"):
+        wh.overwrite("staged", stage(curated))
+        return None
+    if not changed:
+        return set()
+    holders = wh.read("staged").filter(F.col("is_latest")).select("snapshot_date", "time_position").distinct()
+    held = holders.collect()
+    previous = max((t for _, t in held if t is not None), default=None)
+    candidate = curated.filter(in_dates("snapshot_date", changed)).agg(F.max("time_position")).collect()[0][0]
+    newest = max((t for t in (previous, candidate) if t is not None), default=None)
+    affected = set(changed)
+    if newest != previous:
+        affected |= {d for d, _ in held}
+    rows = curated.filter(in_dates("snapshot_date", affected))
+    wh.replace_partitions("staged", stage(rows, F.lit(newest).cast("bigint")))
+    return affected

@@ -1,9 +1,14 @@
 """One batch refresh cycle over a warehouse.
 
-ingest -> curate the affected dates -> overwrite staging -> overwrite the three
-marts -> append new trajectory points -> report row counts.  Steps run in that
-order; an exception stops the cycle, so later steps do not run.  A second cycle
-on the same landed files writes nothing new and reports the same counts.
+ingest -> curate the pending dates -> bring staging in step -> refresh the three
+marts -> append new trajectory points -> mark the raw loads done -> report row
+counts.  A raw load stays pending until a cycle finishes, so a cycle stopped by
+a failure is completed by the next one; every step is safe to repeat.  A second
+cycle on the same landed files writes nothing new and reports the same counts.
+
+Work grows with the new data, not with history: curation, staging and the
+alerts mart are rewritten for the affected dates only, and the two aggregate
+marts are summed from small per-date partial counts.
 """
 
 from __future__ import annotations
@@ -12,26 +17,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger import schemas
 from skyledger.operators.alerts import flight_alerts
-from skyledger.operators.marts import altitude_buckets, country_traffic
+from skyledger.operators.marts import (
+    altitude_buckets_from_sums,
+    bucket_sums,
+    country_traffic_from_counts,
+    traffic_counts,
+)
 from skyledger.operators.tracks import track_points
-from skyledger.plans.curation import curate_dates, dates_to_curate, refresh_staging
+from skyledger.plans.curation import curate_dates, refresh_staging
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.plans.track_loads import append_tracks
 from skyledger.session import new_load_id
-from skyledger.sources.store import Warehouse
-from skyledger.functions import epoch_date
+from skyledger.sources.store import Warehouse, in_dates
 
 REPORTED = ("raw", "quarantine", "curated", "staged", "flight_alerts", "country_traffic", "altitude_buckets", "tracks")
 
 COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def refresh_marts(wh: Warehouse, staged: DataFrame) -> None:
-    """Overwrite the alerts, country-traffic and altitude-bucket marts from staged rows."""
-    wh.overwrite("flight_alerts", flight_alerts(staged))
-    wh.overwrite("country_traffic", country_traffic(staged))
-    wh.overwrite("altitude_buckets", altitude_buckets(staged))
+def refresh_marts(wh: Warehouse, affected: set | None = None) -> None:
+    """Rewrite the alerts mart and per-date partial counts for `affected` dates (None: all),
+    then overwrite country traffic and altitude buckets from the partial counts."""
+    staged = wh.read("staged")
+    date = ("snapshot_date",)
+    if affected is None:
+        wh.overwrite("flight_alerts", flight_alerts(staged, keep=date))
+        wh.overwrite("traffic_by_date", traffic_counts(staged, by=date))
+        wh.overwrite("buckets_by_date", bucket_sums(staged, by=date))
+    elif affected:
+        part = staged.filter(in_dates("snapshot_date", affected))
+        wh.replace_partitions("flight_alerts", flight_alerts(part, keep=date))
+        wh.replace_partitions("traffic_by_date", traffic_counts(part, by=date))
+        wh.replace_partitions("buckets_by_date", bucket_sums(part, by=date))
+    wh.overwrite("country_traffic", country_traffic_from_counts(wh.read("traffic_by_date")))
+    wh.overwrite("altitude_buckets", altitude_buckets_from_sums(wh.read("buckets_by_date")))
 
 
 def table_counts(wh: Warehouse, names=REPORTED) -> DataFrame:
@@ -40,12 +61,26 @@ def table_counts(wh: Warehouse, names=REPORTED) -> DataFrame:
     return wh.spark.createDataFrame(counts, COUNTS)
 
 
+def pending_raw(wh: Warehouse) -> tuple[set, set]:
+    """Raw loads no finished cycle has processed, and their snapshot dates."""
+    done = {r[0] for r in wh.read("cycle_log").select("raw_load").distinct().collect()}
+    pairs = wh.read("raw").select("load", "snapshot_date").distinct().collect()
+    loads = {load for load, _ in pairs if load not in done}
+    return loads, {d for load, d in pairs if load in loads}
+
+
 def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None) -> DataFrame:
     load_id = load_id or new_load_id()
-    appended = ingest_payloads(wh, landed, load_id)
-    new_dates = {r[0] for r in appended.select(epoch_date(F.col("snapshot_time"))).distinct().collect()}
-    curate_dates(wh, dates_to_curate(wh, new_dates))
-    staged = refresh_staging(wh)
-    refresh_marts(wh, staged)
-    append_tracks(wh, track_points(staged), load_id)
+    ingest_payloads(wh, landed, load_id)
+    loads, dates = pending_raw(wh)
+    dates |= wh.dates("raw") - wh.dates("curated")
+    curate_dates(wh, dates)
+    affected = refresh_staging(wh, dates)
+    refresh_marts(wh, affected)
+    staged = wh.read("staged")
+    new_rows = staged if affected is None else staged.filter(in_dates("snapshot_date", dates))
+    append_tracks(wh, track_points(new_rows.select(*schemas.STAGED_COLUMNS)), load_id)
+    if loads:
+        done = wh.spark.createDataFrame([(x,) for x in sorted(loads)], schemas.CYCLE_LOG)
+        wh.append("cycle_log", done, load_id)
     return table_counts(wh)

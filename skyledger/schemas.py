@@ -76,6 +76,20 @@ ALTITUDE_BUCKETS = _struct([
     ("avg_velocity_in_range", T.DoubleType()),
 ])
 
+TRAFFIC_COUNTS = _struct([
+    ("origin_country", T.StringType()),
+    ("on_ground", T.BooleanType()),
+    ("is_latest", T.BooleanType()),
+    ("num_flights", T.LongType()),
+])
+
+BUCKET_SUMS = _struct([
+    ("altitude_range", T.LongType()),
+    ("aircraft_count", T.LongType()),
+    ("kmh_sum", T.DoubleType()),
+    ("kmh_count", T.LongType()),
+])
+
 TRACK_FIELDS = [
     ("track_id", T.StringType()),
     ("icao24", T.StringType()),
@@ -110,6 +124,10 @@ QUARANTINE = _struct([
     ("status", T.StringType()),
 ])
 
+CYCLE_LOG = _struct([
+    ("raw_load", T.StringType()),
+])
+
 INGEST_LOG = _struct([
     ("file_name", T.StringType()),
     ("snapshot_time", T.LongType()),

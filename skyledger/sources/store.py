@@ -5,9 +5,12 @@ Layout, one folder per table:
     raw/snapshot_date=<d>/load=<id>/         archived state vectors (append per load)
     quarantine/load=<id>/                    bad payload files
     ingest_log/load=<id>/                    payload files archived, by name
+    cycle_log/load=<id>/                     raw loads a refresh cycle has fully processed
     curated/snapshot_date=<d>/load=<id>/     curated rows; batch curation rewrites a date's batch load
-    staged/snapshot_date=<d>/                staging, overwritten on each refresh
-    flight_alerts/, country_traffic/, altitude_buckets/   marts, overwritten on each refresh
+    staged/snapshot_date=<d>/                staging; a refresh rewrites the dates it changes
+    flight_alerts/snapshot_date=<d>/         alerts mart, rewritten with staging
+    traffic_by_date/, buckets_by_date/       per-date partial counts behind the two marts
+    country_traffic/, altitude_buckets/      marts, overwritten on each refresh
     tracks/key_date=<d>/load=<id>/           trajectory points (append per load)
 
 Appends go to a new `load` partition, so a load can be read back, and a retried
@@ -44,6 +47,8 @@ class TableSpec:
     loads: bool = True
 
     def date_of(self, df: DataFrame) -> Column:
+        if self.date_column in df.columns:
+            return F.col(self.date_column)
         if self.date_column == "key_date":
             return key_date(F.col("track_id"))
         if "snapshot_time" in df.columns:
@@ -65,9 +70,12 @@ TABLES: dict[str, TableSpec] = {
     "raw": TableSpec(schemas.RAW, "snapshot_date"),
     "quarantine": TableSpec(schemas.QUARANTINE),
     "ingest_log": TableSpec(schemas.INGEST_LOG),
+    "cycle_log": TableSpec(schemas.CYCLE_LOG),
     "curated": TableSpec(schemas.CURATED, "snapshot_date"),
     "staged": TableSpec(schemas.STAGED, "snapshot_date", loads=False),
-    "flight_alerts": TableSpec(schemas.ALERTS, loads=False),
+    "flight_alerts": TableSpec(schemas.ALERTS, "snapshot_date", loads=False),
+    "traffic_by_date": TableSpec(schemas.TRAFFIC_COUNTS, "snapshot_date", loads=False),
+    "buckets_by_date": TableSpec(schemas.BUCKET_SUMS, "snapshot_date", loads=False),
     "country_traffic": TableSpec(schemas.COUNTRY_TRAFFIC, loads=False),
     "altitude_buckets": TableSpec(schemas.ALTITUDE_BUCKETS, loads=False),
     "tracks": TableSpec(schemas.TRACKS, "key_date"),
@@ -104,9 +112,8 @@ class Warehouse:
 
     def _prepared(self, name: str, df: DataFrame, load_id: str | None) -> DataFrame:
         spec = TABLES[name]
-        out = df.select(*spec.schema.fieldNames())
-        if spec.date_column:
-            out = out.withColumn(spec.date_column, spec.date_of(out))
+        date = spec.date_of(df) if spec.date_column else None
+        out = df.select(*spec.schema.fieldNames(), *([date.alias(spec.date_column)] if date is not None else []))
         if spec.loads:
             out = out.withColumn("load", F.lit(load_id))
         return out
@@ -126,6 +133,24 @@ class Warehouse:
         """Rewrite the (date, load) partitions present in df, leaving other dates as they are."""
         self.append(name, df, load_id)
 
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Rewrite the date partitions present in df (dynamic partition overwrite)."""
+        spec = TABLES[name]
+        (
+            self._prepared(name, df, None)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*spec.partitions)
+            .parquet(self.path(name))
+        )
+
+    def exists(self, name: str) -> bool:
+        try:
+            self.spark.read.schema(TABLES[name].stored_schema).parquet(self.path(name))
+        except AnalysisException:
+            return False
+        return True
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the whole table."""
         spec = TABLES[name]

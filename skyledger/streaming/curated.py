@@ -78,7 +78,9 @@ class BatchWriter:
             if self.tracks is not None:
                 self._extend_tracks(raw, load)
             if self.marts:
-                refresh_marts(self.wh, refresh_staging(self.wh))
+                changed = {r[0] for r in self.wh.read("curated").filter(F.col("load") == F.lit(load))
+                           .select("snapshot_date").distinct().collect()}
+                refresh_marts(self.wh, refresh_staging(self.wh, changed))
         finally:
             parsed.unpersist()
 

@@ -128,3 +128,29 @@ def test_stored_curation_equals_lazy(spark, name):
     stored = getattr(jobs, name)(spark, where)
     assert stored.columns == lazy.columns
     assert_same_rows(stored.collect(), lazy.collect())
+
+
+def test_incremental_refresh_equals_full_rebuild(spark):
+    """A later load that moves the newest second re-flags old rows; marts follow."""
+    from skyledger import schemas as sc
+    from skyledger.operators import alerts, marts
+
+    wh = fresh(spark, "t-incremental")
+    first = [r for r in GOLDEN if r[0] == GOLDEN[0][0]]
+    second = [r for r in GOLDEN if r[0] != GOLDEN[0][0]]
+    later_day = [(s + 86400, i, c, k, None if t is None else t + 86400, lo, la, a, g, v)
+                 for s, i, c, k, t, lo, la, a, g, v in second[:2]]
+    no_files = spark.createDataFrame([], sc.LANDED)
+    for load, rows in (("a", first), ("b", second), ("c", later_day)):
+        ingest.import_raw(wh, raw_frame(spark, rows), load)
+        refresh.refresh_cycle(wh, no_files)
+        everything = stage(curate(raw_frame(spark, [r for ld, rs in (("a", first), ("b", second), ("c", later_day))
+                                                    if ld <= load for r in rs])))
+        assert_same_rows(wh.read("staged", columns=True).collect(), everything.collect())
+        assert_same_rows(wh.read("flight_alerts", columns=True).collect(), alerts.flight_alerts(everything).collect())
+        assert_same_rows(wh.read("country_traffic", columns=True).collect(),
+                         marts.country_traffic(everything).collect())
+        assert_same_rows(wh.read("altitude_buckets", columns=True).collect(),
+                         marts.altitude_buckets(everything).collect())
+    expected_points = track_points(everything)
+    assert_same_rows(wh.read("tracks", columns=True).collect(), expected_points.collect())
