@@ -175,9 +175,14 @@ def trajectory_lookups(requests: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def track_summary_lookups(requests: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per request matching a stored callsign: that track's summary and centre."""
+    """Per request matching a stored callsign: that track's summary and centre.
+
+    Only the requested callsigns are aggregated: the stored points are first
+    semi-joined with the distinct typed callsigns.
+    """
     keys = _lookup_keys(requests)
-    profile = track_profile(tracks)
+    wanted = keys.select(F.col("_wanted").alias("callsign")).distinct()
+    profile = track_profile(tracks.join(wanted, "callsign", "left_semi"))
     return keys.join(profile, keys["_wanted"] == profile["callsign"], "inner").select(
         "request_id", "callsign", "points", "last_altitude", "last_speed_kmh", "center_latitude",
         "center_longitude",

@@ -62,11 +62,14 @@ def table_counts(wh: Warehouse, names=REPORTED) -> DataFrame:
 
 
 def pending_raw(wh: Warehouse) -> tuple[set, set]:
-    """Raw loads no finished cycle has processed, and their snapshot dates."""
-    done = {r[0] for r in wh.read("cycle_log").select("raw_load").distinct().collect()}
-    pairs = wh.read("raw").select("load", "snapshot_date").distinct().collect()
-    loads = {load for load, _ in pairs if load not in done}
-    return loads, {d for load, d in pairs if load in loads}
+    """Raw loads no finished cycle has processed, and their snapshot dates.
+
+    Only pending (load, date) pairs reach the driver; finished loads are removed
+    by an anti-join against the cycle log.
+    """
+    done = wh.read("cycle_log").select(F.col("raw_load").alias("load"))
+    pairs = wh.read("raw").select("load", "snapshot_date").distinct().join(done, "load", "left_anti").collect()
+    return {load for load, _ in pairs}, {d for _, d in pairs}
 
 
 def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None) -> DataFrame:
