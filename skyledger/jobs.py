@@ -280,3 +280,11 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     )
     union = " union all ".join(f"select '{n}' as view_name, count(*) as row_count from {n}" for n in names)
     return views.run_sql(spark, union)
+
+
+def aircraft_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.aircraft_activity(staged_rows(spark, folder))
+
+
+def hourly_country_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_country_traffic(staged_rows(spark, folder))

@@ -75,3 +75,58 @@ ALTITUDE_DENSITY_SQL = _sql("""
 select cast(floor(baro_altitude / 5000) * 5000 as bigint) as piso, count(*) as n_aviones
 from staged group by 1 order by 1 asc nulls last
 """)
+
+
+def aircraft_activity(staged: DataFrame) -> DataFrame:
+    """Per aircraft over all history: first and last position time, observations,
+    and how many distinct non-empty callsigns and countries it was seen with.
+
+    A transponder seen under many callsigns or countries is shared or reused.
+    The distinct counts are planned as a partial de-duplication on
+    (icao24, value) before the shuffle, so a busy aircraft is combined map-side.
+    """
+    named = F.when(F.col("callsign") != F.lit(""), F.col("callsign"))
+    return (
+        staged.groupBy("icao24")
+        .agg(
+            F.timestamp_seconds(F.min("time_position")).alias("first_position_at"),
+            F.timestamp_seconds(F.max("time_position")).alias("last_position_at"),
+            F.count(F.lit(1)).alias("observations"),
+            F.count_distinct(named).alias("callsigns"),
+            F.count_distinct("origin_country").alias("countries"),
+        )
+        .orderBy("icao24")
+    )
+
+
+def hourly_country_traffic(staged: DataFrame) -> DataFrame:
+    """Staged observations per country and UTC snapshot hour, split by ground flag.
+
+    NULL country is a group of its own; a NULL ground flag counts only in the total.
+    """
+    hour = F.date_trunc("hour", F.col("extracted_at")).alias("snapshot_hour")
+    return (
+        staged.groupBy("origin_country", hour)
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.count_if(F.col("on_ground") == F.lit(False)).alias("airborne"),
+            F.count_if(F.col("on_ground") == F.lit(True)).alias("on_ground"),
+        )
+        .orderBy(F.asc_nulls_last("origin_country"), "snapshot_hour")
+    )
+
+
+AIRCRAFT_ACTIVITY_SQL = _sql("""
+select icao24,
+    make_timestamp(min(time_position) * 1000000) as first_position_at,
+    make_timestamp(max(time_position) * 1000000) as last_position_at,
+    count(*) as observations,
+    count(distinct case when callsign <> '' then callsign end) as callsigns,
+    count(distinct origin_country) as countries
+from staged group by icao24 order by icao24
+""")
+HOURLY_COUNTRY_TRAFFIC_SQL = _sql("""
+select origin_country, date_trunc('hour', extracted_at) as snapshot_hour, count(*) as observations,
+    cast(coalesce(count_if(on_ground = false), 0) as bigint) as airborne, cast(coalesce(count_if(on_ground = true), 0) as bigint) as on_ground
+from staged group by 1, 2 order by origin_country asc nulls last, snapshot_hour
+""")

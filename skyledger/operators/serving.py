@@ -165,8 +165,8 @@ COUNTRY_OPTIONS_SQL = _sql(
     "select distinct origin_country from staged where origin_country is not null order by 1"
 )
 FLEET_COUNTS_SQL = _sql("""
-select count(*) as active, cast(count_if(on_ground = false) as bigint) as airborne,
-    cast(count_if(on_ground = true) as bigint) as on_ground
+select count(*) as active, cast(coalesce(count_if(on_ground = false), 0) as bigint) as airborne,
+    cast(coalesce(count_if(on_ground = true), 0) as bigint) as on_ground
 from current_rows
 """)
 MEAN_AIRBORNE_SPEED_SQL = _sql("""
@@ -178,8 +178,8 @@ LAST_SNAPSHOT_TIME_SQL = _sql(
     "select make_timestamp(max(time_position) * 1000000) as last_position_at from current_rows"
 )
 FLEET_KPIS_SQL = _sql("""
-select count(*) as active, cast(count_if(on_ground = false) as bigint) as airborne,
-    cast(count_if(on_ground = true) as bigint) as on_ground,
+select count(*) as active, cast(coalesce(count_if(on_ground = false), 0) as bigint) as airborne,
+    cast(coalesce(count_if(on_ground = true), 0) as bigint) as on_ground,
     case when count(*) = 0 then 0.0
         else round(avg(case when on_ground = false then velocity_kmh end), 1) end as mean_kmh,
     make_timestamp(max(time_position) * 1000000) as last_position_at
