@@ -5,6 +5,8 @@ All of them compile to JVM expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def label_number(c: Column, digits: int) -> Column:
     return F.format_string("%.1f", F.round(c, digits))
 
 
+def utc_date(seconds: int) -> dt.date:
+    """The same UTC date as epoch_date, for a value already on the driver."""
+    return dt.date(1970, 1, 1) + dt.timedelta(days=seconds // SECONDS_PER_DAY)
+
+
 def track_key(icao24: Column, time_position: Column) -> Column:
     """Trajectory key '<icao24>_<time_position>' with an integer time; NULL if either is NULL."""
     return F.concat(icao24, F.lit("_"), time_position.cast("string"))

@@ -212,13 +212,17 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def seeded_warehouse(spark: SparkSession, folder: str, purpose: str, raw=True, history=True) -> Warehouse:
-    """A new warehouse holding the folder's raw archive and stored trajectories."""
-    wh = new_warehouse(spark, purpose)
+    """A new warehouse whose raw archive and stored trajectories are the folder's tables.
+
+    The tables are read where they lie, as the warehouse's base rows; only new
+    rows are written, under the warehouse's own folder.
+    """
+    bases = {}
     if raw:
-        ingest.import_raw(wh, tables.read_state_vectors(spark, folder))
+        bases["raw"] = tables.read_state_vectors(spark, folder)
     if history:
-        track_loads.import_tracks(wh, tables.read_track_history(spark, folder))
-    return wh
+        bases["tracks"] = tables.read_track_history(spark, folder)
+    return Warehouse(spark, scratch_folder(spark, purpose), bases)
 
 
 def decode_states(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import epoch_date
+from skyledger.functions.columns import utc_date
 from skyledger.session import new_load_id
 from skyledger.sources.payloads import STATUS_OK, decode_states, distinct_files, parse_payloads
 from skyledger.sources.store import Warehouse, in_dates
@@ -18,15 +18,20 @@ from skyledger.sources.store import Warehouse, in_dates
 def ingest_payloads(wh: Warehouse, landed: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append decoded rows of not-yet-archived snapshots; return the appended rows.
 
-    The parsed payloads are checkpointed once (the parse is the costly step and
+    The parsed payloads are spooled once (the parse is the costly step and
     feeds three outputs).  Only the archive partitions of the payloads' dates
-    are read to find already archived snapshot times.
+    are read to find already archived snapshot times, with the payload times
+    pushed into the scan as well.
     """
     load_id = load_id or new_load_id()
-    parsed = parse_payloads(distinct_files(landed)).checkpoint()
-    dates = {r[0] for r in parsed.select(epoch_date(F.col("snapshot_time"))).distinct().collect()}
+    parsed = wh.spool(parse_payloads(distinct_files(landed)), f"parsed-{load_id}")
+    times = sorted(r[0] for r in parsed.select("snapshot_time").distinct().collect() if r[0] is not None)
+    dates = {utc_date(t) for t in times}
     archived = (
-        wh.read("raw").filter(in_dates("snapshot_date", dates)).select("snapshot_time").distinct()
+        wh.read("raw")
+        .filter(in_dates("snapshot_date", dates) & F.col("snapshot_time").isin(times))
+        .select("snapshot_time")
+        .distinct()
     )
     logged = wh.read("ingest_log").select("file_name")
     fresh = parsed.join(archived, "snapshot_time", "left_anti").join(logged, "file_name", "left_anti")

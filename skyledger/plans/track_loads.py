@@ -34,12 +34,12 @@ def _unseen(wh: Warehouse, points: DataFrame, exclude_load: str | None = None, d
 def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append the points (one per key, `schemas.TRACKS`) whose key is not stored; return them.
 
-    The points are checkpointed first so that the day list, the anti-join and
-    the write all see one computation of them.  Rerunning a load id replaces
+    The points are spooled first so that the day list, the anti-join and the
+    write all see one computation of them.  Rerunning a load id replaces
     that load's own files, and a fresh rerun appends nothing.
     """
     load_id = load_id or new_load_id()
-    fixed = points.select(*schemas.TRACK_COLUMNS).checkpoint()
+    fixed = wh.spool(points.select(*schemas.TRACK_COLUMNS), f"points-{load_id}")
     wh.append("tracks", _unseen(wh, fixed, exclude_load=load_id), load_id)
     return wh.load("tracks", load_id)
 

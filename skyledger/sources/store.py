@@ -33,6 +33,7 @@ from skyledger import schemas
 from skyledger.functions import epoch_date
 
 BATCH_LOAD = "batch"
+BASE_LOAD = "base"
 
 
 def key_date(track_id: Column) -> Column:
@@ -83,27 +84,40 @@ TABLES: dict[str, TableSpec] = {
 
 
 class Warehouse:
-    """Read and write the named tables under `root` (any Hadoop-compatible path)."""
+    """Read and write the named tables under `root` (any Hadoop-compatible path).
 
-    def __init__(self, spark: SparkSession, root: str):
+    `bases` maps a table name to an existing DataFrame of that table's rows (an
+    archive kept where it lies, in any layout).  Reads return the base rows as
+    one load named 'base' followed by the rows this warehouse wrote; writes only
+    ever go under `root`, so a base is never copied or changed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bases = dict(bases or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str, columns: bool = False) -> DataFrame:
-        """The stored rows with their partition columns; an empty table if never written.
-
-        With columns=True only the table's own columns are returned.
-        """
+    def _stored(self, name: str) -> DataFrame:
         spec = TABLES[name]
         try:
-            df = self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
+            return self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            df = self.spark.createDataFrame([], spec.stored_schema)
+            return self.spark.createDataFrame([], spec.stored_schema)
+
+    def read(self, name: str, columns: bool = False) -> DataFrame:
+        """The rows of a table with their partition columns; an empty table if never written.
+
+        With columns=True only the table's own columns are returned.
+        """
+        spec = TABLES[name]
+        df = self._stored(name)
+        if name in self.bases:
+            df = self._prepared(name, self.bases[name], BASE_LOAD).unionByName(df)
         return df.select(*spec.schema.fieldNames()) if columns else df
 
     def load(self, name: str, load_id: str) -> DataFrame:
@@ -145,6 +159,8 @@ class Warehouse:
         )
 
     def exists(self, name: str) -> bool:
+        if name in self.bases:
+            return True
         try:
             self.spark.read.schema(TABLES[name].stored_schema).parquet(self.path(name))
         except AnalysisException:
@@ -159,6 +175,16 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partitions)
         writer.parquet(self.path(name))
 
+    def spool(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write df once as Parquet under the warehouse's spool folder and read it back.
+
+        This cuts the lineage (a lost executor re-reads the files instead of
+        recomputing the inputs) and lets several steps share one computation.
+        """
+        path = f"{self.root}/_spool/{purpose}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def dates(self, name: str) -> set:
         """Distinct partition dates of a dated table (reads file footers only)."""
         col = TABLES[name].date_column
