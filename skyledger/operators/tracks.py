@@ -18,19 +18,23 @@ from skyledger.functions import track_key
 PATH_SLICE_SECONDS = 3600
 
 
-def track_points(staged: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
+def track_points(
+    staged: DataFrame, first_by: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """One trajectory point per (aircraft, position second) from staged rows with a callsign.
 
     The row kept per key is the earliest extracted_at, then the smallest by
     (callsign, origin_country, latitude, longitude, baro_altitude, velocity_kmh),
     NULLs last.  `first_by` names columns that take precedence over that order
-    (a stream orders by landing time and file first).  A NULL time_position
-    gives no key and no point.
+    (a stream orders by landing time and file first).  `partition_by` names
+    columns that split the rule into independent groups (one point per key per
+    snapshot, say) and are kept in the output.  A NULL time_position gives no
+    key and no point.
     """
     keyed = staged.filter(F.col("callsign").isNotNull() & F.col("time_position").isNotNull()).withColumn(
         "track_id", track_key(F.col("icao24"), F.col("time_position"))
     )
-    first = Window.partitionBy("track_id").orderBy(
+    first = Window.partitionBy(*partition_by, "track_id").orderBy(
         *[F.asc_nulls_last(c) for c in first_by],
         F.asc_nulls_last("extracted_at"),
         *[
@@ -41,7 +45,7 @@ def track_points(staged: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame
     return (
         keyed.withColumn("_rank", F.row_number().over(first))
         .filter(F.col("_rank") == 1)
-        .select(*schemas.TRACK_COLUMNS)
+        .select(*schemas.TRACK_COLUMNS, *partition_by)
     )
 
 

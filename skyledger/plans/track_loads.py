@@ -53,29 +53,29 @@ def replay_track_loads(wh: Warehouse, staged: DataFrame, prefix: str | None = No
     """Load staged rows into the trajectory table one snapshot time at a time, in time order.
 
     Each snapshot's points (the track_points rule within the snapshot) are
-    appended, as their own load, before the next snapshot is read.  The staged
-    rows are spooled once into a table partitioned by snapshot time, so every
-    step reads one partition.  Returns all appended points.
+    appended before the next snapshot is read; all steps of one replay add
+    their files to one load, so the table's folder count does not grow with
+    the number of snapshots.  The points
+    of every snapshot are computed in one job first (first row per snapshot and
+    key) and spooled partitioned by snapshot time, so each step reads one small
+    partition folder and runs one anti-join and one plain append (each step's
+    load name is used once; rerunning the replay appends only what is still
+    missing).  Returns all appended points.
     """
     prefix = prefix or f"replay-{new_load_id()}"
     spool = f"{wh.root}/_spool/{prefix}"
-    staged.select(*schemas.STAGED_COLUMNS).withColumn("_snapshot", F.unix_seconds("extracted_at")).write.partitionBy(
-        "_snapshot"
-    ).parquet(spool)
-    spooled = wh.spark.read.schema(
-        schemas.with_fields(schemas.STAGED, [("_snapshot", T.LongType())])
-    ).parquet(spool)
-    day_of_key = epoch_date(F.col("time_position"))
+    points = track_points(
+        staged.select(*schemas.STAGED_COLUMNS).withColumn("_snapshot", F.unix_seconds("extracted_at")),
+        partition_by=("_snapshot",),
+    )
+    points.withColumn("_day", epoch_date(F.col("time_position"))).write.partitionBy("_snapshot", "_day").parquet(spool)
     plan: dict[int, set] = {}
-    for snap, day in spooled.select("_snapshot", day_of_key).distinct().collect():
-        if snap is not None:
-            plan.setdefault(snap, set()).add(day)
+    layout = wh.spark.read.schema(
+        schemas.with_fields(schemas.TRACKS, [("_snapshot", T.LongType()), ("_day", T.DateType())])
+    ).parquet(spool)
+    for snap, day in layout.select("_snapshot", "_day").distinct().collect():
+        plan.setdefault(snap, set()).add(day)
     for t in sorted(plan):
-        load = f"{prefix}-{t:012d}"
-        points = track_points(spooled.filter(F.col("_snapshot") == F.lit(t)).drop("_snapshot"))
-        wh.append("tracks", _unseen(wh, points, exclude_load=load, dates=plan[t]), load)
-    return (
-        wh.read("tracks")
-        .filter(F.col("load").startswith(prefix))
-        .select(*schemas.TRACK_COLUMNS)
-    )
+        step = wh.spark.read.schema(schemas.TRACKS).parquet(f"{spool}/_snapshot={t}")
+        wh.append("tracks", _unseen(wh, step, dates=plan[t]), prefix, replace=False)
+    return wh.load("tracks", prefix)

@@ -132,16 +132,21 @@ class Warehouse:
             out = out.withColumn("load", F.lit(load_id))
         return out
 
-    def append(self, name: str, df: DataFrame, load_id: str) -> None:
-        """Write df as load `load_id`; rerunning the same load id replaces its own files."""
+    def append(self, name: str, df: DataFrame, load_id: str, replace: bool = True) -> None:
+        """Write df as load `load_id`.
+
+        With replace (the default), rerunning the same load id replaces that
+        load's own files (dynamic partition overwrite), which makes a retried
+        micro-batch or load safe.  Without it the files are simply added, which
+        is cheaper and right when every load id is used once.
+        """
         spec = TABLES[name]
-        (
-            self._prepared(name, df, load_id)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*spec.partitions)
-            .parquet(self.path(name))
-        )
+        writer = self._prepared(name, df, load_id).write.partitionBy(*spec.partitions)
+        if replace:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("append")
+        writer.parquet(self.path(name))
 
     def replace_dates(self, name: str, df: DataFrame, load_id: str = BATCH_LOAD) -> None:
         """Rewrite the (date, load) partitions present in df, leaving other dates as they are."""
