@@ -110,7 +110,7 @@ alerts as (
 """
 
 
-# Reference SQL (DuckDB): the alerts mart, and the alerts raised at the newest second.
+# DuckDB SQL stating the same results: the alerts mart, and the alerts raised at the newest second.
 ALERTS_CTE = _alerts_cte()
 FLIGHT_ALERTS_SQL = ALERTS_CTE + "select * from alerts"
 ACTIVE_ALERTS_SQL = ALERTS_CTE + """

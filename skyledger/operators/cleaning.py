@@ -82,8 +82,8 @@ def newest_position_time(raw: DataFrame) -> Column:
     return require_position(raw).agg(F.max("time_position")).scalar()
 
 
-# Reference SQL (DuckDB) for the curated rows, over a view named state_vectors.
-# Other reference queries build on it as a common table expression.
+# DuckDB SQL for the curated rows, over a view named state_vectors; the
+# other DuckDB statements of the same results build on it as a common table expression.
 CURATED_CTE = """
 with distinct_raw as (
     select distinct * from state_vectors

@@ -85,7 +85,7 @@ def _sql(body: str) -> str:
     return STAGED_CTE + body
 
 
-# Reference SQL (DuckDB) for the two marts.
+# DuckDB SQL stating the results of the two marts.
 COUNTRY_TRAFFIC_SQL = _sql("""
 select origin_country, on_ground, is_latest, count(*) as num_flights,
     count(*) over (partition by origin_country) as country_total_weight

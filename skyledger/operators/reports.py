@@ -56,7 +56,7 @@ def _sql(body: str) -> str:
     return ALERTS_CTE + body
 
 
-# Reference SQL (DuckDB) for the check reports.
+# DuckDB SQL stating the results of the check reports.
 SPEED_SAMPLE_SQL = _sql("""
 select callsign, origin_country, velocity, velocity * 3.6 as kmh from staged
 where velocity is not null

@@ -227,7 +227,7 @@ ALERTS_PART = """alerts as (
     from staged where on_ground = false
 )"""
 
-# Reference SQL (DuckDB) for the per-request answers: each request filters the
+# DuckDB SQL stating the results of the per-request answers: each request filters the
 # live rows directly, the plain way.
 DASHBOARD_BY_SELECTION_SQL = _sql("""
 select r.request_id,

@@ -152,7 +152,7 @@ def _sql(body: str) -> str:
     return STAGED_CTE + ", current_rows as (select * from staged where is_latest)\n" + body
 
 
-# Reference SQL (DuckDB) for the live-view queries, with no country filter.
+# DuckDB SQL stating the results of the live-view queries, with no country filter.
 CURRENT_FLIGHTS_SQL = _sql("select * from current_rows")
 MAP_POINTS_SQL = _sql("""
 select longitude, latitude, callsign, origin_country,

@@ -44,7 +44,7 @@ staged as (
 """
 
 
-# Reference SQL (DuckDB) for the staged rows; later reference queries extend it.
+# DuckDB SQL for the staged rows; the later statements extend it.
 STAGED_CTE = _staged_cte()
 
 STAGE_FLIGHTS_SQL = STAGED_CTE + "select * from staged"

@@ -251,7 +251,7 @@ named as (select * from tracks where callsign <> '')
 """
 
 
-# Reference SQL (DuckDB) for trajectory points, the append, and per-callsign views.
+# DuckDB SQL stating the results of trajectory points, the append, and per-callsign views.
 POINTS_CTE = _points_cte()
 TRACK_POINTS_SQL = POINTS_CTE + "select * from points"
 NEW_TRACK_POINTS_SQL = POINTS_CTE + "select * from new_points"

@@ -12,7 +12,7 @@ from skyledger import jobs
 from skyledger.operators import tracks
 from skyledger.sources import tables
 from tests.conftest import data_folder
-from tests.test_reference_sql import CASES
+from tests.test_duckdb_sql import CASES
 
 FOLDER = "sf0.001"
 
