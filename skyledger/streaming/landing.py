@@ -13,14 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of landed files: file_name (relative to `landing`), received_at, body."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+def _landed_columns(df: DataFrame, landing: str) -> DataFrame:
     root = landing.rstrip("/").rsplit("/", 1)[-1]
-    return reader.load(landing).select(
+    return df.select(
         F.substring_index(F.col("_metadata.file_path"), f"/{root}/", -1).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("body"),
     )
+
+
+def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of landed files: file_name (relative to `landing`), received_at, body."""
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _landed_columns(reader.load(landing), landing)
+
+
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing folder read once in batch, in the same shape as the stream."""
+    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    return _landed_columns(reader.load(landing), landing)
