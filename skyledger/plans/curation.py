@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators.cleaning import curate
 from skyledger.operators.staging import stage
-from skyledger.sources.store import BATCH_LOAD, Warehouse, in_dates
+from skyledger.sources.store import BATCH_LOAD, Warehouse
 
 
 def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
@@ -22,39 +22,34 @@ def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
     Exactly repeated raw rows share their snapshot time and hence their date, so
     de-duplicating date by date equals de-duplicating the whole archive.
     """
-    raw = wh.read("raw")
-    if dates is not None:
-        if not dates:
-            return
-        raw = raw.filter(in_dates("snapshot_date", dates))
+    if dates is not None and not dates:
+        return
+    raw = wh.read("raw", dates=dates)
     wh.replace_dates("curated", curate(raw.select(*schemas.RAW_COLUMNS)), BATCH_LOAD)
 
 
-def dates_to_curate(wh: Warehouse, new_dates: set) -> set:
-    """Dates with new raw rows plus raw dates never curated."""
-    return set(new_dates) | (wh.dates("raw") - wh.dates("curated"))
-
-
 def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
     """Bring staging in step with curated; returns the dates rewritten (None: all).
 
     `changed` names the curated dates rewritten since the last refresh; None
     (or a missing staging table) rebuilds staging from all curated rows.
     """
-    curated = wh.read("curated").select(*schemas.CURATED_COLUMNS, "snapshot_date")
+    def curated(dates=None):
+        return wh.read("curated", dates=dates).select(*schemas.CURATED_COLUMNS, "snapshot_date")
+
     if changed is None or not wh.exists("staged"):
-        wh.overwrite("staged", stage(curated))
+        wh.overwrite("staged", stage(curated()))
         return None
     if not changed:
         return set()
     holders = wh.read("staged").filter(F.col("is_latest")).select("snapshot_date", "time_position").distinct()
     held = holders.collect()
     previous = max((t for _, t in held if t is not None), default=None)
-    candidate = curated.filter(in_dates("snapshot_date", changed)).agg(F.max("time_position")).collect()[0][0]
+    candidate = curated(changed).agg(F.max("time_position")).collect()[0][0]
     newest = max((t for t in (previous, candidate) if t is not None), default=None)
     affected = set(changed)
     if newest != previous:
         affected |= {d for d, _ in held}
-    rows = curated.filter(in_dates("snapshot_date", affected))
+    rows = curated(affected)
     wh.replace_partitions("staged", stage(rows, F.lit(newest).cast("bigint")))
     return affected

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import utc_date
 from skyledger.session import new_load_id
 from skyledger.sources.payloads import STATUS_OK, decode_states, distinct_files, parse_payloads
-from skyledger.sources.store import Warehouse, in_dates
+from skyledger.sources.store import Warehouse
 
 
 def ingest_payloads(wh: Warehouse, landed: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -28,10 +28,7 @@ def ingest_payloads(wh: Warehouse, landed: DataFrame, load_id: str | None = None
     times = sorted(r[0] for r in parsed.select("snapshot_time").distinct().collect() if r[0] is not None)
     dates = {utc_date(t) for t in times}
     archived = (
-        wh.read("raw")
-        .filter(in_dates("snapshot_date", dates) & F.col("snapshot_time").isin(times))
-        .select("snapshot_time")
-        .distinct()
+        wh.read("raw", dates=dates).filter(F.col("snapshot_time").isin(times)).select("snapshot_time").distinct()
     )
     logged = wh.read("ingest_log").select("file_name")
     fresh = parsed.join(archived, "snapshot_time", "left_anti").join(logged, "file_name", "left_anti")

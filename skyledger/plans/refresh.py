@@ -30,7 +30,7 @@ from skyledger.plans.curation import curate_dates, refresh_staging
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.plans.track_loads import append_tracks
 from skyledger.session import new_load_id
-from skyledger.sources.store import Warehouse, in_dates
+from skyledger.sources.store import BASE_LOAD, Warehouse
 
 REPORTED = ("raw", "quarantine", "curated", "staged", "flight_alerts", "country_traffic", "altitude_buckets", "tracks")
 
@@ -47,7 +47,7 @@ def refresh_marts(wh: Warehouse, affected: set | None = None) -> None:
         wh.overwrite("traffic_by_date", traffic_counts(staged, by=date))
         wh.overwrite("buckets_by_date", bucket_sums(staged, by=date))
     elif affected:
-        part = staged.filter(in_dates("snapshot_date", affected))
+        part = wh.read("staged", dates=affected)
         wh.replace_partitions("flight_alerts", flight_alerts(part, keep=date))
         wh.replace_partitions("traffic_by_date", traffic_counts(part, by=date))
         wh.replace_partitions("buckets_by_date", bucket_sums(part, by=date))
@@ -65,23 +65,28 @@ def pending_raw(wh: Warehouse) -> tuple[set, set]:
     """Raw loads no finished cycle has processed, and their snapshot dates.
 
     Only pending (load, date) pairs reach the driver; finished loads are removed
-    by an anti-join against the cycle log.
+    by an anti-join against the cycle log.  A base archive is scanned for its
+    dates only until the first cycle over it has finished.
     """
-    done = wh.read("cycle_log").select(F.col("raw_load").alias("load"))
-    pairs = wh.read("raw").select("load", "snapshot_date").distinct().join(done, "load", "left_anti").collect()
-    return {load for load, _ in pairs}, {d for _, d in pairs}
+    log = wh.read("cycle_log").select(F.col("raw_load").alias("load"))
+    stored = Warehouse(wh.spark, wh.root).read("raw")
+    pairs = stored.select("load", "snapshot_date").distinct().join(log, "load", "left_anti").collect()
+    loads, dates = {load for load, _ in pairs}, {d for _, d in pairs}
+    if "raw" in wh.bases and log.filter(F.col("load") == F.lit(BASE_LOAD)).isEmpty():
+        base = wh.read("raw").filter(F.col("load") == F.lit(BASE_LOAD))
+        loads.add(BASE_LOAD)
+        dates |= {r[0] for r in base.select("snapshot_date").distinct().collect()}
+    return loads, dates
 
 
 def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None) -> DataFrame:
     load_id = load_id or new_load_id()
     ingest_payloads(wh, landed, load_id)
     loads, dates = pending_raw(wh)
-    dates |= wh.dates("raw") - wh.dates("curated")
     curate_dates(wh, dates)
     affected = refresh_staging(wh, dates)
     refresh_marts(wh, affected)
-    staged = wh.read("staged")
-    new_rows = staged if affected is None else staged.filter(in_dates("snapshot_date", dates))
+    new_rows = wh.read("staged", dates=None if affected is None else dates)
     append_tracks(wh, track_points(new_rows.select(*schemas.STAGED_COLUMNS)), load_id)
     if loads:
         done = wh.spark.createDataFrame([(x,) for x in sorted(loads)], schemas.CYCLE_LOG)

@@ -17,14 +17,14 @@ from skyledger import schemas
 from skyledger.operators.tracks import track_points
 from skyledger.functions import epoch_date
 from skyledger.session import new_load_id
-from skyledger.sources.store import Warehouse, in_dates, key_date
+from skyledger.sources.store import Warehouse, key_date
 
 
 def _unseen(wh: Warehouse, points: DataFrame, exclude_load: str | None = None, dates: set | None = None) -> DataFrame:
     points = points.withColumn("key_date", key_date(F.col("track_id")))
     if dates is None:
         dates = {r[0] for r in points.select("key_date").distinct().collect()}
-    stored = wh.read("tracks").filter(in_dates("key_date", dates))
+    stored = wh.read("tracks", dates=dates)
     if exclude_load is not None:
         stored = stored.filter(F.col("load") != F.lit(exclude_load))
     keys = stored.select("key_date", "track_id").filter(F.col("track_id").isNotNull())

@@ -34,6 +34,7 @@ from skyledger.functions import epoch_date
 
 BATCH_LOAD = "batch"
 BASE_LOAD = "base"
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def key_date(track_id: Column) -> Column:
@@ -100,24 +101,39 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _stored(self, name: str) -> DataFrame:
+    def _stored(self, name: str, dates: set | None = None) -> DataFrame:
         spec = TABLES[name]
+        reader = self.spark.read.schema(spec.stored_schema)
+        path = self.path(name)
+        if dates is not None:
+            if not dates:
+                return self.spark.createDataFrame([], spec.stored_schema)
+            # Open only the wanted date folders, so the listing does not grow with history.
+            names = sorted(HIVE_NULL if d is None else d.isoformat() for d in dates)
+            reader = reader.option("basePath", path)
+            path = f"{path}/{spec.date_column}={{{','.join(names)}}}"
         try:
-            return self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
+            return reader.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], spec.stored_schema)
 
-    def read(self, name: str, columns: bool = False) -> DataFrame:
+    def read(self, name: str, columns: bool = False, dates: set | None = None) -> DataFrame:
         """The rows of a table with their partition columns; an empty table if never written.
 
-        With columns=True only the table's own columns are returned.
+        With `dates`, only those date partitions are read (and listed).  With
+        columns=True only the table's own columns are returned.
         """
         spec = TABLES[name]
-        df = self._stored(name)
+        df = self._stored(name, dates)
         if name in self.bases:
-            df = self._prepared(name, self.bases[name], BASE_LOAD).unionByName(df)
+            base = self._prepared(name, self.bases[name], BASE_LOAD)
+            if dates is not None:
+                base = base.filter(in_dates(spec.date_column, dates))
+            df = base.unionByName(df)
+        elif dates is not None:
+            df = df.filter(in_dates(spec.date_column, dates))
         return df.select(*spec.schema.fieldNames()) if columns else df
 
     def load(self, name: str, load_id: str) -> DataFrame:

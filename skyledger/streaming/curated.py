@@ -30,7 +30,7 @@ from skyledger.plans.curation import refresh_staging
 from skyledger.plans.refresh import refresh_marts
 from skyledger.plans.track_loads import _unseen
 from skyledger.sources.payloads import STATUS_OK, decode_states, parse_payloads
-from skyledger.sources.store import Warehouse, in_dates
+from skyledger.sources.store import Warehouse
 
 
 def batch_load_id(epoch_id: int) -> str:
@@ -43,8 +43,8 @@ def unseen_raw(wh: Warehouse, rows: DataFrame, load_id: str) -> DataFrame:
     dates = {r[0] for r in rows.select(epoch_date(F.col("snapshot_time"))).distinct().collect()}
     times = rows.select("snapshot_time").distinct()
     earlier = (
-        wh.read("raw")
-        .filter(in_dates("snapshot_date", dates) & (F.col("load") != F.lit(load_id)))
+        wh.read("raw", dates=dates)
+        .filter(F.col("load") != F.lit(load_id))
         .join(times, "snapshot_time", "left_semi")
         .select(*schemas.RAW_COLUMNS)
     )
@@ -78,8 +78,7 @@ class BatchWriter:
             if self.tracks is not None:
                 self._extend_tracks(raw, load)
             if self.marts:
-                changed = {r[0] for r in self.wh.read("curated").filter(F.col("load") == F.lit(load))
-                           .select("snapshot_date").distinct().collect()}
+                changed = {r[0] for r in raw.select(epoch_date(F.col("snapshot_time"))).distinct().collect()}
                 refresh_marts(self.wh, refresh_staging(self.wh, changed))
         finally:
             parsed.unpersist()
