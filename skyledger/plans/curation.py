@@ -39,17 +39,30 @@ def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
 
     if changed is None or not wh.exists("staged"):
         wh.overwrite("staged", stage(curated()))
+        _remember_latest(wh, wh.read("staged").filter(F.col("is_latest")))
         return None
     if not changed:
         return set()
-    holders = wh.read("staged").filter(F.col("is_latest")).select("snapshot_date", "time_position").distinct()
-    held = holders.collect()
-    previous = max((t for _, t in held if t is not None), default=None)
+    if wh.exists("latest"):
+        held = wh.read("latest").collect()
+    else:
+        held = wh.read("staged").filter(F.col("is_latest")).select("time_position", "snapshot_date").distinct().collect()
+    previous = max((t for t, _ in held if t is not None), default=None)
     candidate = curated(changed).agg(F.max("time_position")).collect()[0][0]
     newest = max((t for t in (previous, candidate) if t is not None), default=None)
     affected = set(changed)
     if newest != previous:
-        affected |= {d for d, _ in held}
+        affected |= {d for _, d in held}
     rows = curated(affected)
     wh.replace_partitions("staged", stage(rows, F.lit(newest).cast("bigint")))
+    kept = [(t, d) for t, d in held if newest == previous and d not in changed]
+    fresh = wh.read("staged", dates=set(changed)).filter(F.col("is_latest"))
+    _remember_latest(wh, fresh, kept)
     return affected
+
+
+def _remember_latest(wh: Warehouse, flagged, kept=()) -> None:
+    """Store the newest second and the dates holding it (a handful of rows)."""
+    pairs = {(t, d) for t, d in flagged.select("time_position", "snapshot_date").distinct().collect()}
+    pairs |= set(kept)
+    wh.overwrite("latest", wh.spark.createDataFrame(sorted(pairs, key=str), schemas.LATEST))

@@ -124,6 +124,11 @@ QUARANTINE = _struct([
     ("status", T.StringType()),
 ])
 
+LATEST = _struct([
+    ("time_position", T.LongType()),
+    ("snapshot_date", T.DateType()),
+])
+
 CYCLE_LOG = _struct([
     ("raw_load", T.StringType()),
 ])

@@ -8,6 +8,7 @@ Layout, one folder per table:
     cycle_log/load=<id>/                     raw loads a refresh cycle has fully processed
     curated/snapshot_date=<d>/load=<id>/     curated rows; batch curation rewrites a date's batch load
     staged/snapshot_date=<d>/                staging; a refresh rewrites the dates it changes
+    latest/                                  the newest position second and the dates holding it
     flight_alerts/snapshot_date=<d>/         alerts mart, rewritten with staging
     traffic_by_date/, buckets_by_date/       per-date partial counts behind the two marts
     country_traffic/, altitude_buckets/      marts, overwritten on each refresh
@@ -73,6 +74,7 @@ TABLES: dict[str, TableSpec] = {
     "quarantine": TableSpec(schemas.QUARANTINE),
     "ingest_log": TableSpec(schemas.INGEST_LOG),
     "cycle_log": TableSpec(schemas.CYCLE_LOG),
+    "latest": TableSpec(schemas.LATEST, loads=False),
     "curated": TableSpec(schemas.CURATED, "snapshot_date"),
     "staged": TableSpec(schemas.STAGED, "snapshot_date", loads=False),
     "flight_alerts": TableSpec(schemas.ALERTS, "snapshot_date", loads=False),
