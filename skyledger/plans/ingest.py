@@ -24,7 +24,7 @@ def ingest_payloads(wh: Warehouse, landed: DataFrame, load_id: str | None = None
     pushed into the scan as well.
     """
     load_id = load_id or new_load_id()
-    parsed = wh.spool(parse_payloads(distinct_files(landed)), f"parsed-{load_id}")
+    parsed = wh.spool(parse_payloads(distinct_files(landed)), "parsed")
     times = sorted(r[0] for r in parsed.select("snapshot_time").distinct().collect() if r[0] is not None)
     dates = {utc_date(t) for t in times}
     archived = (

@@ -39,7 +39,7 @@ def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None)
     that load's own files, and a fresh rerun appends nothing.
     """
     load_id = load_id or new_load_id()
-    fixed = wh.spool(points.select(*schemas.TRACK_COLUMNS), f"points-{load_id}")
+    fixed = wh.spool(points.select(*schemas.TRACK_COLUMNS), "points")
     wh.append("tracks", _unseen(wh, fixed, exclude_load=load_id), load_id)
     return wh.load("tracks", load_id)
 
@@ -63,12 +63,14 @@ def replay_track_loads(wh: Warehouse, staged: DataFrame, prefix: str | None = No
     missing).  Returns all appended points.
     """
     prefix = prefix or f"replay-{new_load_id()}"
-    spool = f"{wh.root}/_spool/{prefix}"
+    spool = f"{wh.root}/_spool/replay"
     points = track_points(
         staged.select(*schemas.STAGED_COLUMNS).withColumn("_snapshot", F.unix_seconds("extracted_at")),
         partition_by=("_snapshot",),
     )
-    points.withColumn("_day", epoch_date(F.col("time_position"))).write.partitionBy("_snapshot", "_day").parquet(spool)
+    points.withColumn("_day", epoch_date(F.col("time_position"))).write.mode("overwrite").partitionBy(
+        "_snapshot", "_day"
+    ).parquet(spool)
     plan: dict[int, set] = {}
     layout = wh.spark.read.schema(
         schemas.with_fields(schemas.TRACKS, [("_snapshot", T.LongType()), ("_day", T.DateType())])

@@ -203,6 +203,8 @@ class Warehouse:
 
         This cuts the lineage (a lost executor re-reads the files instead of
         recomputing the inputs) and lets several steps share one computation.
+        A spool is named by its purpose and overwritten by the next job of the
+        same purpose, so spools take bounded space (one writer per warehouse).
         """
         path = f"{self.root}/_spool/{purpose}"
         df.write.mode("overwrite").parquet(path)
