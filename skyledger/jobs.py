@@ -292,3 +292,9 @@ def aircraft_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_country_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_country_traffic(staged_rows(spark, folder))
+
+
+def payload_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed-file quality per landing day and status, from the validation of every distinct file."""
+    files = payloads.distinct_files(tables.read_landed_payloads(spark, folder))
+    return payloads.payload_quality(payloads.validate_payloads(files))
