@@ -53,3 +53,17 @@ def test_no_unpartitioned_window(spark, name):
     text = plan(CASES[name][0](spark, data_folder(FOLDER)))
     for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", text):
         assert not spec.startswith(("specifiedwindowframe", "ROWS", "RANGE")), spec
+
+
+def test_stream_dedup_is_an_equi_join(spark):
+    from skyledger.session import scratch_folder
+    from skyledger.sources import payloads
+    from skyledger.sources.store import Warehouse
+    from skyledger.streaming.curated import unseen_raw
+
+    where = data_folder(FOLDER)
+    wh = Warehouse(spark, scratch_folder(spark, "t-plan"), {"raw": tables.read_state_vectors(spark, where)})
+    files = payloads.distinct_files(tables.read_landed_payloads(spark, where))
+    text = plan(unseen_raw(wh, payloads.decode_states(payloads.parse_payloads(files)), "s0000000001"))
+    assert re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)[^\n]*LeftAnti", text)
+    assert "NestedLoop" not in text and "Cartesian" not in text
