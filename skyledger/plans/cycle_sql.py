@@ -73,3 +73,58 @@ select * from (
     union all select 'tracks', (select count(*) from tracks)
 )
 """
+
+PAYLOAD_QUALITY_SQL = f"""
+with validated as ({VALIDATE_PAYLOADS_SQL}),
+per_status as (
+    select cast(received_at at time zone 'UTC' as date) as landing_date, status, count(*) as files,
+        cast(sum(n_states) as bigint) as states, cast(sum(n_short) as bigint) as short_states
+    from validated group by 1, 2
+)
+select landing_date, status, files, states, short_states,
+    files / sum(files) over (partition by landing_date) as share
+from per_status order by landing_date, status
+"""
+
+_DECODED_PER_FILE = DECODE_STATES_SQL.replace(
+    "from (select snapshot_time, unnest(", "from (select file_name, snapshot_time, unnest(", 1
+).replace("snapshot_time\nfrom (select file_name", "snapshot_time, file_name\nfrom (select file_name", 1)
+
+STREAM_ALERTS_SQL = curated_over(_DECODED_PER_FILE) + """,
+airborne as (select *, velocity * 3.6 as velocity_kmh from curated where on_ground = false),
+labelled as (
+    select icao24, callsign, origin_country, extracted_at, velocity_kmh, baro_altitude,
+        case
+            when velocity_kmh > 1500
+                then 'Posible Error de sensor ' || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
+            when velocity_kmh > 1200
+                then 'Velocidad inusual ' || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
+            when baro_altitude > 13000
+                then 'Altitud técnica extrema ' || printf('%.1f', round(baro_altitude, 0)) || ' m'
+            when baro_altitude < 500 and velocity_kmh > 450
+                then 'Descenso a alta velocidad ' || printf('%.1f', round(baro_altitude, 0)) || ' m - '
+                     || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
+            else 'Normal'
+        end as alert_level
+    from airborne
+)
+select * from labelled where alert_level <> 'Normal'
+"""
+
+SQL_VIEWS_SQL = POINTS_CTE + """,
+alerts as (select * from staged where on_ground = false)
+select * from (
+    select 'current_flights' as view_name, (select count(*) from staged where is_latest) as row_count
+    union all select 'fct_altitude_buckets',
+        (select count(distinct floor(baro_altitude / 2000)) from staged where baro_altitude is not null)
+    union all select 'fct_country_traffic',
+        (select count(*) from (select distinct origin_country, on_ground, is_latest from staged))
+    union all select 'fct_flight_alerts', (select count(*) from alerts)
+    union all select 'fct_flight_tracks', (select count(*) from tracks)
+    union all select 'landed_payloads', (select count(*) from landed_payloads)
+    union all select 'state_vectors', (select count(*) from state_vectors)
+    union all select 'stg_flights', (select count(*) from staged)
+    union all select 'track_history', (select count(*) from track_history)
+    union all select 'track_requests', (select count(*) from track_requests)
+)
+"""
