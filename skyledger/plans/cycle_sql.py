@@ -128,3 +128,28 @@ select * from (
     union all select 'track_requests', (select count(*) from track_requests)
 )
 """
+
+_DECODED_WITH_LINEAGE = DECODE_STATES_SQL.replace(
+    "from (select snapshot_time, unnest(", "from (select file_name, received_at, snapshot_time, unnest(", 1
+).replace("snapshot_time\nfrom (select file_name", "snapshot_time, file_name, received_at\nfrom (select file_name", 1)
+
+STREAM_TRACKS_SQL = curated_over(_DECODED_WITH_LINEAGE).replace(
+    "make_timestamp(snapshot_time * 1000000) as extracted_at\n    from imputed",
+    "make_timestamp(snapshot_time * 1000000) as extracted_at, received_at, file_name\n    from imputed",
+    1,
+) + """,
+keyed as (
+    select icao24 || '_' || cast(time_position as varchar) as track_id, *, velocity * 3.6 as velocity_kmh
+    from curated where callsign is not null and time_position is not null
+)
+select track_id, icao24, callsign, origin_country, latitude, longitude, baro_altitude, velocity_kmh, time_position
+from (
+    select *, row_number() over (
+        partition by track_id
+        order by received_at asc nulls last, file_name asc nulls last, extracted_at asc nulls last,
+            callsign asc nulls last, origin_country asc nulls last, latitude asc nulls last,
+            longitude asc nulls last, baro_altitude asc nulls last, velocity_kmh asc nulls last) as rn
+    from keyed
+) where rn = 1
+    and track_id not in (select track_id from track_history where track_id is not null)
+"""
