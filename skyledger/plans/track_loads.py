@@ -20,7 +20,14 @@ from skyledger.session import new_load_id
 from skyledger.sources.store import Warehouse, key_date
 
 
-def _unseen(wh: Warehouse, points: DataFrame, exclude_load: str | None = None, dates: set | None = None) -> DataFrame:
+def unseen_points(
+    wh: Warehouse, points: DataFrame, exclude_load: str | None = None, dates: set | None = None
+) -> DataFrame:
+    """Points (one per key) whose key the stored table lacks, read through their key dates only.
+
+    `exclude_load` ignores one load's own rows (a retried load must not block
+    itself); `dates` may pass the key dates when the caller knows them.
+    """
     points = points.withColumn("key_date", key_date(F.col("track_id")))
     if dates is None:
         dates = {r[0] for r in points.select("key_date").distinct().collect()}
@@ -40,7 +47,7 @@ def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None)
     """
     load_id = load_id or new_load_id()
     fixed = wh.spool(points.select(*schemas.TRACK_COLUMNS), "points")
-    wh.append("tracks", _unseen(wh, fixed, exclude_load=load_id), load_id)
+    wh.append("tracks", unseen_points(wh, fixed, exclude_load=load_id), load_id)
     return wh.load("tracks", load_id)
 
 
@@ -79,5 +86,5 @@ def replay_track_loads(wh: Warehouse, staged: DataFrame, prefix: str | None = No
         plan.setdefault(snap, set()).add(day)
     for t in sorted(plan):
         step = wh.spark.read.schema(schemas.TRACKS).parquet(f"{spool}/_snapshot={t}")
-        wh.append("tracks", _unseen(wh, step, dates=plan[t]), prefix, replace=False)
+        wh.append("tracks", unseen_points(wh, step, dates=plan[t]), prefix, replace=False)
     return wh.load("tracks", prefix)

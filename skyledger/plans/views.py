@@ -9,13 +9,6 @@ from skyledger.operators.marts import altitude_buckets, country_traffic
 from skyledger.operators.serving import current_flights
 from skyledger.sources.store import Warehouse
 
-VIEW_NAMES = (
-    "state_vectors", "landed_payloads", "track_history", "track_requests",
-    "curated_flights", "stg_flights", "fct_flight_alerts", "fct_country_traffic", "fct_altitude_buckets",
-    "fct_flight_tracks", "current_flights",
-)
-
-
 def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> list[str]:
     """Register each DataFrame as a temporary view under its name; returns the names."""
     for name, df in views.items():

@@ -28,7 +28,7 @@ from skyledger.operators.staging import with_speed_kmh
 from skyledger.operators.tracks import track_points
 from skyledger.plans.curation import refresh_staging
 from skyledger.plans.refresh import refresh_marts
-from skyledger.plans.track_loads import _unseen
+from skyledger.plans.track_loads import unseen_points
 from skyledger.sources.payloads import STATUS_OK, decode_states, parse_payloads
 from skyledger.sources.store import Warehouse
 
@@ -88,7 +88,7 @@ class BatchWriter:
         lineage = ("received_at", "file_name")
         rows = with_speed_kmh(curate(raw, keep=lineage))
         points = track_points(rows, first_by=lineage)
-        self.tracks.append("tracks", _unseen(self.tracks, points, exclude_load=load), load)
+        self.tracks.append("tracks", unseen_points(self.tracks, points, exclude_load=load), load)
 
 
 def start_landing_stream(
