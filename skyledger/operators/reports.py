@@ -104,7 +104,8 @@ def hourly_country_traffic(staged: DataFrame) -> DataFrame:
 
     NULL country is a group of its own; a NULL ground flag counts only in the total.
     """
-    hour = F.date_trunc("hour", F.col("extracted_at")).alias("snapshot_hour")
+    # The UTC hour from epoch seconds, so the buckets do not depend on the session zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("extracted_at") / 3600) * 3600).alias("snapshot_hour")
     return (
         staged.groupBy("origin_country", hour)
         .agg(
