@@ -277,7 +277,7 @@ select callsign, unnest(last) from (
 """
 TRACK_PATHS_SQL = POINTS_CTE + """
 select callsign, list([longitude, latitude] order by time_position asc nulls last, icao24, longitude, latitude,
-    baro_altitude asc nulls first, velocity_kmh asc nulls first) as path
+    baro_altitude asc nulls last, velocity_kmh asc nulls last, origin_country asc nulls last, track_id asc nulls last) as path
 from named group by callsign
 """
 TRAJECTORY_SQL = POINTS_CTE + """,
