@@ -18,7 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+            roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+            return stored(roots, "components")
         before = state
         both = edges.union(edges.select("b", "a"))
         edges = stored(_to_smallest(both, "v > a"), "large-star")

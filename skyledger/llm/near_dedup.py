@@ -8,7 +8,7 @@ bands of samples make buckets, and pairs from a bucket become links only after t
 Jaccard similarity of their whole texts has been computed.
 
 Identical texts are one node.  A bucket never lists all of its pairs: its members are
-compared with one leader at a time, and only while they are not connected anyway, so a
+compared with a few leaders at a time, and only while they are not connected anyway, so a
 bucket of very similar texts costs one comparison for each member.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.graph import components
@@ -31,6 +31,7 @@ BANDS, BAND_SAMPLES = 14, 5
 SLOT_BITS = 18
 RARE_SHARE = 0.02
 WEIGHT_FLOOR = 0.5
+LEADERS = 10
 
 _HASH_BITS = 48
 _HASH_MASK = np.uint64(2**_HASH_BITS - 1)
@@ -44,6 +45,7 @@ def _gamma_quantiles() -> np.ndarray:
 
 
 _GAMMA = _gamma_quantiles()
+_LOG_GAMMA = np.log(_GAMMA)
 
 
 def shingle_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -96,15 +98,19 @@ def band_hashes(words: Words, weights: np.ndarray) -> np.ndarray:
     for band in range(BANDS):
         joined = np.full(len(starts), band + 1, np.uint64)
         for multiplier in _MULTIPLIERS[band * BAND_SAMPLES : (band + 1) * BAND_SAMPLES]:
-            drawn = mix(hashes * multiplier)
-            r = _GAMMA[drawn >> np.uint64(48)]
-            c = _GAMMA[drawn >> np.uint64(32) & np.uint64(0xFFFF)]
-            beta = (drawn >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.float32) * np.float32(2**-16)
+            drawn = hashes * multiplier
+            drawn ^= drawn >> np.uint64(31)
+            drawn *= np.uint64(0xD6E8FEB86659FD93)
+            parts = drawn.view(np.uint16).reshape(-1, 4)  # three uniform draws; the low half names the sample
+            r = _GAMMA[parts[:, 3]]
+            beta = parts[:, 1] * np.float32(2**-16)
             t = np.floor(log_weight / r + beta)
-            a = c * np.exp(r * (beta - t - 1))
+            log_a = _LOG_GAMMA[parts[:, 2]] + r * (beta - t - 1)
             # A positive float's bits are in its order, so one minimum finds the sample and its name.
-            name = (drawn + t.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
-            least = np.minimum.reduceat(a.view(np.uint32).astype(np.uint64) << np.uint64(32) | name, starts)
+            keys = np.empty((len(drawn), 2), np.uint32)
+            keys[:, 1] = (log_a + np.float32(64)).view(np.uint32)
+            keys[:, 0] = drawn.view(np.uint32)[::2] + t.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1)
+            least = np.minimum.reduceat(keys.view(np.uint64)[:, 0], starts)
             joined = mix(joined * np.uint64(0x100000001B3) + (least & np.uint64(0xFFFFFFFF)))
         bands[:, band] = joined
     return bands
@@ -181,24 +187,28 @@ def _linked(rows: DataFrame, nodes: DataFrame, weights, similarity: float) -> Da
     members = stored(members.join(shared, "band"), "bucket-members")
     texts = _texts(rows, nodes.join(members.select("node").distinct(), "node", "left_semi"))
     pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    members, links = members.select("band", "node", "leader"), None
+    links = stored(_verified(pairs.distinct(), texts, weights, similarity), "similar-pairs")
+    roots = components(links)
+    # What a leader has been compared with is settled; go on where the other members aren't all connected.
+    rest = members.where("node <> leader").select("band", "node")
     while True:
-        found = stored(_verified(pairs.distinct(), texts, weights, similarity), "similar-pairs")
-        links = found if links is None else links.union(found)
-        roots = stored(components(links), "components")
-        # What a leader has been compared with is settled; go on where the rest isn't connected.
-        rest = members.where("node <> leader").select("band", "node").join(roots, "node", "left")
-        rest = stored(rest.withColumn("root", F.coalesce("root", "node")), "bucket-rest")
-        split = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-        rest = stored(rest.join(stored(split, "split-buckets"), "band"), "bucket-rest")
+        rest = rest.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+        split = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        rest = stored(rest.join(split.select("band"), "band"), "unsettled-members")
         if rest.isEmpty():
             return roots.withColumn("is_linked", F.lit(True))
-        groups = rest.groupBy("band", "root").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        leaders = groups.groupBy("band").agg(F.min(F.struct("n", "node", "root")).alias("least"))
-        leaders = stored(leaders.select("band", F.col("least.node").alias("leader"), F.col("least.root").alias("leader_root")), "leaders")
-        members = stored(rest.join(leaders, "band"), "bucket-members")
-        pairs = members.where("root <> leader_root").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        members = members.select("band", "node", "leader")
+        groups = rest.groupBy("band", "root").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
+        place = F.row_number().over(Window.partitionBy("band").orderBy("n", "leader"))
+        leaders = groups.withColumn("place", place).where(F.col("place") <= LEADERS)
+        leaders = stored(leaders.select("band", "leader", F.col("root").alias("leader_root")), "leaders")
+        pairs = rest.join(leaders, "band").where("root <> leader_root")
+        found = _verified(pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct(), texts, weights, similarity)
+        found = stored(found, "similar-pairs")
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = components(links)
+        led = leaders.select("band", F.col("leader").alias("node"))
+        rest = rest.select("band", "node").join(led, ["band", "node"], "left_anti")
 
 
 def _texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, exact_dedup, mixing, near_dedup
+from skyledger.llm import decontamination, exact_dedup, mixing, near_dedup, token_store
+from skyledger.session import scratch_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +43,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
     return near_dedup.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as directly addressable codes and check what is read back."""
+    store = scratch_folder(spark, "token-store")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_tokens(table(spark, folder, "documents"), store, tokenizer, end_id=2, words_apart=True)
+    return token_store.token_checksums(token_store.read_tokens(spark, store))

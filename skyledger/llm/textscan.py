@@ -2,7 +2,7 @@
 
 A word is a run of digits, letters a-z (A-Z count as their lower case) and non-ASCII
 characters; everything else separates words.  Texts are read as UTF-8 bytes where Arrow
-keeps them, in slices of a few megabytes, so that memory follows the slice and not the
+keeps them, in slices of half a megabyte, so that memory follows the slice and not the
 batch; one text is never divided.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
