@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, exact_dedup, mixing, near_dedup, token_store
+from skyledger.llm import decontamination, exact_dedup, mixing, near_dedup, quality, token_store, toxicity
+from skyledger.llm.storage import stored
 from skyledger.session import scratch_folder
 
 
@@ -51,3 +52,24 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_tokens(table(spark, folder, "documents"), store, tokenizer, end_id=2, words_apart=True)
     return token_store.token_checksums(token_store.read_tokens(spark, store))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    described = stored(quality.with_statistics(table(spark, folder, "documents")), "text-statistics")
+    labels = table(spark, folder, "labels").where(quality.id_fold("doc_id", 3) != 1)
+    model = quality.fit(described, labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
+    return _scored(quality.score_statistics(described, model).withColumnRenamed("id", "doc_id"), quality.id_fold("doc_id", 3) == 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from confirmed toxic texts and unlabelled ones."""
+    docs, in_training = table(spark, folder, "documents"), quality.id_fold("doc_id", 5) != 0
+    labels = table(spark, folder, "labels").where(in_training & F.col("toxic").isNotNull())
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    weights = toxicity.fit(docs.where(in_training), labels.where("toxic = 1").select("doc_id"), prior)
+    return _scored(toxicity.score_texts(docs, weights), ~in_training)
+
+
+def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

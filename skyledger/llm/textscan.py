@@ -65,6 +65,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -74,6 +75,13 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first `size` bytes of all words that are longer, and the text of each."""
+        long = np.flatnonzero(self.ends - self.starts > size)
+        starts = self.starts[long]
+        hashes = mix((self.sums[starts + size] - self.sums[starts]) * _POWERS[1][starts])
+        return hashes, self.text_of()[long]
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of `size` words inside a text, and the first word of each."""
         n = len(self.hashes) - size + 1
@@ -128,4 +136,4 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * powers[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets), sums)
