@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, exact_dedup, mixing, near_dedup, quality, token_store, toxicity
+from skyledger.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    secret_scan,
+    surrogates,
+    token_store,
+    toxicity,
+)
 from skyledger.llm.storage import stored
 from skyledger.session import scratch_folder
 
@@ -73,3 +85,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates in place of personal data; without SURROGATE_KEY, every run draws a key of its own."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex())
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document has, and where."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = secret_scan.secret_spans(table(spark, folder, "documents"), vocabulary)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), digest, listed(F.col("spans")).alias("spans"), count("random"))
+
+
+def line_copies_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the line runs that earlier documents already have."""
+    return line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
