@@ -8,8 +8,10 @@ bands of samples make buckets, and pairs from a bucket become links only after t
 Jaccard similarity of their whole texts has been computed.
 
 Identical texts are one node.  A bucket never lists all of its pairs: its members are
-compared with a few leaders at a time, and only while they are not connected anyway, so a
-bucket of very similar texts costs one comparison for each member.
+compared with the one that shares most buckets, and where they are not all connected then,
+with up to five more.  Buckets of up to seven texts are thereby settled completely.  In a
+larger one, a link is missed if neither of its texts leads any bucket that holds both and no
+chain of other links joins them.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 14, 5
 SLOT_BITS = 18
 RARE_SHARE = 0.02
-WEIGHT_FLOOR = 0.5
-LEADERS = 10
+WEIGHT_FLOOR = 0.8
+MORE_LEADERS = 5
 
 _HASH_BITS = 48
 _HASH_MASK = np.uint64(2**_HASH_BITS - 1)
@@ -183,32 +185,33 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
 def _linked(rows: DataFrame, nodes: DataFrame, weights, similarity: float) -> DataFrame:
     """(node, root, is_linked) of all nodes that have a verified link."""
     members = stored(nodes.select("node", F.explode("bands").alias("band")), "bands")
-    shared = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1").drop("n"), "shared-bands")
+    shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = stored(members.join(shared, "band"), "bucket-members")
-    texts = _texts(rows, nodes.join(members.select("node").distinct(), "node", "left_semi"))
-    pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    links = stored(_verified(pairs.distinct(), texts, weights, similarity), "similar-pairs")
+    # The text that shares most buckets with others is likely the one that the others were made from.
+    degrees = stored(members.groupBy("node").agg(F.sum("n").alias("degree")), "bucket-texts")
+    members = stored(members.drop("n").join(degrees, "node"), "bucket-members")
+    texts = _texts(rows, nodes.join(degrees, "node", "left_semi"))
+    leaders = members.groupBy("band").agg(F.max(F.struct("degree", "node")).alias("first"))
+    leaders = stored(leaders.select("band", F.col("first.node").alias("leader")), "leaders")
+    links = stored(_verified(_pairs(members.join(leaders, "band")), texts, weights, similarity), "similar-pairs")
     roots = components(links)
-    # What a leader has been compared with is settled; go on where the other members aren't all connected.
-    rest = members.where("node <> leader").select("band", "node")
-    while True:
-        rest = rest.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        split = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        rest = stored(rest.join(split.select("band"), "band"), "unsettled-members")
-        if rest.isEmpty():
-            return roots.withColumn("is_linked", F.lit(True))
-        groups = rest.groupBy("band", "root").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
-        place = F.row_number().over(Window.partitionBy("band").orderBy("n", "leader"))
-        leaders = groups.withColumn("place", place).where(F.col("place") <= LEADERS)
-        leaders = stored(leaders.select("band", "leader", F.col("root").alias("leader_root")), "leaders")
-        pairs = rest.join(leaders, "band").where("root <> leader_root")
-        found = _verified(pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct(), texts, weights, similarity)
-        found = stored(found, "similar-pairs")
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = components(links)
-        led = leaders.select("band", F.col("leader").alias("node"))
-        rest = rest.select("band", "node").join(led, ["band", "node"], "left_anti")
+
+    rest = members.join(roots, "node", "left").select("band", "node", "degree", F.coalesce("root", "node").alias("root"))
+    split = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = stored(rest.join(stored(split.select("band"), "split-buckets"), "band"), "split-bucket-members")
+    first = leaders.join(rest.select("band", F.col("node").alias("leader"), F.col("root").alias("first_root")), ["band", "leader"])
+    apart = rest.join(stored(first.select("band", "first_root"), "first-leaders"), "band").where("root <> first_root")
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "node"))
+    more = apart.withColumn("place", place).where(F.col("place") <= MORE_LEADERS)
+    more = stored(more.select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root")), "more-leaders")
+    found = _verified(_pairs(rest.join(more, "band").where("root <> leader_root")), texts, weights, similarity)
+    return components(links.union(stored(found, "similar-pairs"))).withColumn("is_linked", F.lit(True))
+
+
+def _pairs(led: DataFrame) -> DataFrame:
+    """Distinct pairs of a bucket's member and leader, the smaller node last."""
+    pairs = led.where("node <> leader")
+    return pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
 
 
 def _texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
