@@ -12,6 +12,7 @@ row for each document and `parts` the number of tokens before each part of the o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,11 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+from skyledger.llm.textscan import slices
+
+CACHED_WORDS = 100_000
+ENCODED_BYTES = 6 << 20
 BLOCK_BYTES = 64
 
 LEVELS = "array<struct<chunks:binary,more:binary,ranks:binary>>"
 _LEVEL_TYPE = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
+_PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(1).astype(np.uint32)
 
 
@@ -74,7 +79,9 @@ class Encoder:
 
     With `words_apart`, for tokenizers that drop white space and never join what it
     separates, every distinct word of a batch is encoded once and frequent ones are kept for
-    later batches.  The ids are those of encoding each whole text.
+    later batches.  The ids are those of encoding each whole text.  Words of plain letters go
+    to the tokenizer's model directly, with the marks that follow them encoded apart, if the
+    tokenizer treats such words that way.
     """
 
     def __init__(self, path: str, words_apart: bool) -> None:
@@ -85,11 +92,15 @@ class Encoder:
         self.known: dict[str, list[int]] = {"": []}
         alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.any_case = self._encode([alphabet]) == self._encode([alphabet.lower()])
+        self.plain_letters = self._encode([alphabet.lower() + ".*"]) == [self._letters(alphabet.lower()) + self._encode([".*"])[0]]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _letters(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (one entry more)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -115,10 +126,21 @@ class Encoder:
         new = [k for k, found in enumerate(ids) if found is None]
         if len(self.known) > CACHED_WORDS:
             self.known = {"": []}
-        for k, found in zip(new, self._encode([words[k] for k in new])):
+        others, stems = [], {}
+        for k in new:
+            parts = _PLAIN.fullmatch(words[k]) if self.plain_letters else None
+            if parts is None:
+                others.append(k)
+                continue
+            stem, marks = parts.groups()
+            if stem not in stems:
+                stems[stem] = self.known.get(stem) or self._letters(stem)
+            if marks not in self.known:
+                self.known[marks] = self._encode([marks])[0]
+            ids[k] = stems[stem] + self.known[marks]
+        for k, found in zip(others, self._encode([words[k] for k in others])):
             ids[k] = found
-            if counts[k] > 1:
-                self.known[words[k]] = found
+        self.known.update((words[k], ids[k]) for k in new if counts[k] > 1)
         return ids
 
 
@@ -146,7 +168,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = _encoder(tokenizer, words_apart), 0
-        for batch in batches:
+        for batch in (b.slice(row, end - row) for b in batches for row, end, _, _ in slices(b.column(1), ENCODED_BYTES)):
             flat, ends = encoder.encode(batch.column(1))
             levels, counts = [], np.diff(ends) + (end_id is not None)
             for start, end in zip(ends[:-1], ends[1:]):
