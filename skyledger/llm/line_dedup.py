@@ -50,8 +50,9 @@ def drop_repeated_lines(
     same = [F.col("p.id").eqNullSafe(F.col("d.id")), F.col("p.content") == F.col("d.content")]
     dropped = late.distinct().alias("d").join(places.alias("p"), [*same, F.col("p.place") == F.col("d.place")]).select("p.id", "p.content", "p.line")
     dropped = stored(dropped.groupBy("id", "content").agg(F.collect_set("line").alias("_dropped")), "dropped-lines")
+    # This list grows with the corpus, so it is never broadcast.
     dropped = dropped.select(F.col("id").alias("_id"), F.col("content").alias("_content"), "_dropped")
-    joined = docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_content")), "left")
+    joined = docs.join(dropped.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_content")), "left")
     kept = F.array_join(F.filter(F.transform(F.split(text_col, "\n"), lambda l, k: F.when(~F.array_contains("_dropped", k), l)), lambda l: l.isNotNull()), "\n")
     text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
     return joined.withColumns({text_col: text, "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0))}).drop("_id", "_content", "_dropped")
