@@ -104,6 +104,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (one entry more)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = pa.concat_arrays([texts, texts[:0]])  # a copy that begins at 0: ascii_lower gives wrong offsets for slices
         if not self.words_apart:
             ids = self._encode(texts.to_pylist())
             return _flat(ids), np.cumsum([0, *map(len, ids)])
