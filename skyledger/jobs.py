@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import alerts as al
 from skyledger.operators import marts, reports, selection, serving, tracks
-from skyledger.operators.cleaning import curate, newest_position_time
-from skyledger.operators.staging import stage
+from skyledger.operators.cleaning import curate, curate_rows, newest_position_time
+from skyledger.operators.staging import stage, with_speed_kmh
 from skyledger.plans import curation, ingest, refresh, track_loads, views
 from skyledger.session import scratch_folder
 from skyledger.sources import payloads, tables
@@ -28,6 +28,11 @@ def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stage(curate(raw), newest_position_time(raw))
 
 
+def point_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's trajectory points; repeated rows need no removal first, as one row of a key is kept anyway."""
+    return tracks.track_points(with_speed_kmh(curate_rows(tables.read_state_vectors(spark, folder))))
+
+
 def alert_rows(spark: SparkSession, folder: str) -> DataFrame:
     return al.flight_alerts(staged_rows(spark, folder))
 
@@ -39,7 +44,7 @@ def current_rows(spark: SparkSession, folder: str, countries=None) -> DataFrame:
 def stored_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The trajectory table after appending this archive's new points to the stored history."""
     history = tables.read_track_history(spark, folder)
-    return tracks.with_new_points(history, tracks.track_points(staged_rows(spark, folder)))
+    return tracks.with_new_points(history, point_rows(spark, folder))
 
 
 # ---- marts and serving -------------------------------------------------------------------
@@ -57,52 +62,52 @@ def altitude_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return marts.altitude_buckets(staged_rows(spark, folder))
 
 
-def current_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(spark, folder)
+def current_flights(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return current_rows(spark, folder, countries)
 
 
-def active_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return al.active_alerts(alert_rows(spark, folder))
+def active_alerts(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return al.active_alerts(alert_rows(spark, folder), countries)
 
 
-def map_points(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.map_points(current_rows(spark, folder))
+def map_points(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.map_points(current_rows(spark, folder, countries))
 
 
 def country_options(spark: SparkSession, folder: str) -> DataFrame:
     return serving.country_options(staged_rows(spark, folder))
 
 
-def fleet_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.fleet_counts(current_rows(spark, folder))
+def fleet_counts(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.fleet_counts(current_rows(spark, folder, countries))
 
 
-def mean_airborne_speed(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.mean_airborne_speed(current_rows(spark, folder))
+def mean_airborne_speed(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.mean_airborne_speed(current_rows(spark, folder, countries))
 
 
-def last_snapshot_time(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.last_snapshot_time(current_rows(spark, folder))
+def last_snapshot_time(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.last_snapshot_time(current_rows(spark, folder, countries))
 
 
-def fleet_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.fleet_kpis(current_rows(spark, folder))
+def fleet_kpis(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.fleet_kpis(current_rows(spark, folder, countries))
 
 
-def map_center(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.map_center(current_rows(spark, folder))
+def map_center(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.map_center(current_rows(spark, folder, countries))
 
 
-def altitude_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.altitude_counts(current_rows(spark, folder))
+def altitude_counts(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.altitude_counts(current_rows(spark, folder, countries))
 
 
-def altitude_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.altitude_profile(current_rows(spark, folder))
+def altitude_profile(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.altitude_profile(current_rows(spark, folder, countries))
 
 
-def top_current_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.top_current_countries(current_rows(spark, folder))
+def top_current_countries(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    return serving.top_current_countries(current_rows(spark, folder, countries))
 
 
 # ---- reports -------------------------------------------------------------------------------
@@ -128,7 +133,7 @@ def altitude_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_points(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.track_points(staged_rows(spark, folder))
+    return point_rows(spark, folder)
 
 
 def busiest_callsign(stored: DataFrame):
@@ -258,7 +263,7 @@ def stage_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_tracks(spark: SparkSession, folder: str) -> DataFrame:
     wh = seeded_warehouse(spark, folder, "append-tracks", raw=False)
-    return track_loads.append_tracks(wh, tracks.track_points(staged_rows(spark, folder)))
+    return track_loads.append_tracks(wh, point_rows(spark, folder))
 
 
 def replay_track_loads(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,21 +32,19 @@ def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
     """Bring staging in step with curated; returns the dates rewritten (None: all).
 
     `changed` names the curated dates rewritten since the last refresh; None
-    (or a missing staging table) rebuilds staging from all curated rows.
+    rebuilds staging from all curated rows, as does a missing record of the newest
+    second.  Call `remember_latest` once everything made from staging is complete:
+    until then, a repeated refresh corrects the same dates again.
     """
     def curated(dates=None):
         return wh.read("curated", dates=dates).select(*schemas.CURATED_COLUMNS, "snapshot_date")
 
-    if changed is None or not wh.exists("staged"):
+    if changed is None or not wh.exists("staged") or not wh.exists("latest"):
         wh.overwrite("staged", stage(curated()))
-        _remember_latest(wh, wh.read("staged").filter(F.col("is_latest")))
         return None
     if not changed:
         return set()
-    if wh.exists("latest"):
-        held = wh.read("latest").collect()
-    else:
-        held = wh.read("staged").filter(F.col("is_latest")).select("time_position", "snapshot_date").distinct().collect()
+    held = wh.read("latest").collect()
     previous = max((t for t, _ in held if t is not None), default=None)
     candidate = curated(changed).agg(F.max("time_position")).collect()[0][0]
     newest = max((t for t in (previous, candidate) if t is not None), default=None)
@@ -55,14 +53,15 @@ def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
         affected |= {d for _, d in held}
     rows = curated(affected)
     wh.replace_partitions("staged", stage(rows, F.lit(newest).cast("bigint")))
-    kept = [(t, d) for t, d in held if newest == previous and d not in changed]
-    fresh = wh.read("staged", dates=set(changed)).filter(F.col("is_latest"))
-    _remember_latest(wh, fresh, kept)
     return affected
 
 
-def _remember_latest(wh: Warehouse, flagged, kept=()) -> None:
-    """Store the newest second and the dates holding it (a handful of rows)."""
-    pairs = {(t, d) for t, d in flagged.select("time_position", "snapshot_date").distinct().collect()}
-    pairs |= set(kept)
-    wh.overwrite("latest", wh.spark.createDataFrame(sorted(pairs, key=str), schemas.LATEST))
+def remember_latest(wh: Warehouse, affected: set | None) -> None:
+    """Store the newest second and the dates holding it (a handful of rows) after a refresh of `affected` dates."""
+    if affected is not None:
+        if not affected:
+            return
+        affected = affected | {d for _, d in wh.read("latest").collect()}
+    flagged = wh.read("staged", dates=affected).filter(F.col("is_latest"))
+    pairs = flagged.select("time_position", "snapshot_date").distinct().collect()
+    wh.overwrite("latest", wh.spark.createDataFrame(sorted(map(tuple, pairs), key=str), schemas.LATEST))

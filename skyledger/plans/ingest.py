@@ -38,8 +38,9 @@ def ingest_payloads(wh: Warehouse, landed: DataFrame, load_id: str | None = None
         .select("file_name", "received_at", "snapshot_time", "status")
         .join(quarantined, "file_name", "left_anti")
     )
-    wh.append("raw", decode_states(fresh), load_id)
+    # Once a time is in raw its files count as archived, so their bad ones must be stored by then.
     wh.append("quarantine", bad, load_id)
+    wh.append("raw", decode_states(fresh), load_id)
     wh.append("ingest_log", fresh.filter(F.col("status") == F.lit(STATUS_OK)), load_id)
     return wh.load("raw", load_id)
 

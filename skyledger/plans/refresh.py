@@ -26,7 +26,7 @@ from skyledger.operators.marts import (
     traffic_counts,
 )
 from skyledger.operators.tracks import track_points
-from skyledger.plans.curation import curate_dates, refresh_staging
+from skyledger.plans.curation import curate_dates, refresh_staging, remember_latest
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.plans.track_loads import append_tracks
 from skyledger.session import new_load_id
@@ -55,6 +55,14 @@ def refresh_marts(wh: Warehouse, affected: set | None = None) -> None:
     wh.overwrite("altitude_buckets", altitude_buckets_from_sums(wh.read("buckets_by_date")))
 
 
+def refresh_derived(wh: Warehouse, changed: set | None = None) -> set | None:
+    """Bring staging and the marts in step with the `changed` curated dates; safe to repeat after a failure."""
+    affected = refresh_staging(wh, changed)
+    refresh_marts(wh, affected)
+    remember_latest(wh, affected)
+    return affected
+
+
 def table_counts(wh: Warehouse, names=REPORTED) -> DataFrame:
     """Row count of each named table (Parquet footers answer these counts)."""
     counts = [(n, wh.read(n).count()) for n in names]
@@ -84,8 +92,7 @@ def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None)
     ingest_payloads(wh, landed, load_id)
     loads, dates = pending_raw(wh)
     curate_dates(wh, dates)
-    affected = refresh_staging(wh, dates)
-    refresh_marts(wh, affected)
+    affected = refresh_derived(wh, dates)
     new_rows = wh.read("staged", dates=None if affected is None else dates)
     append_tracks(wh, track_points(new_rows.select(*schemas.STAGED_COLUMNS)), load_id)
     if loads:

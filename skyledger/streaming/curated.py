@@ -26,8 +26,7 @@ from skyledger.functions import epoch_date
 from skyledger.operators.cleaning import curate
 from skyledger.operators.staging import with_speed_kmh
 from skyledger.operators.tracks import track_points
-from skyledger.plans.curation import refresh_staging
-from skyledger.plans.refresh import refresh_marts
+from skyledger.plans.refresh import refresh_derived
 from skyledger.plans.track_loads import unseen_points
 from skyledger.sources.payloads import STATUS_OK, decode_states, parse_payloads
 from skyledger.sources.store import Warehouse
@@ -79,7 +78,7 @@ class BatchWriter:
                 self._extend_tracks(raw, load)
             if self.marts:
                 changed = {r[0] for r in raw.select(epoch_date(F.col("snapshot_time"))).distinct().collect()}
-                refresh_marts(self.wh, refresh_staging(self.wh, changed))
+                refresh_derived(self.wh, changed)
         finally:
             parsed.unpersist()
 
