@@ -13,6 +13,7 @@ row for each document and `parts` the number of tokens before each part of the o
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.textscan import slices
 
-CACHED_WORDS = 100_000
+CACHED_WORDS = 400_000
 ENCODED_BYTES = 6 << 20
 BLOCK_BYTES = 64
 
 LEVELS = "array<struct<chunks:binary,more:binary,ranks:binary>>"
 _LEVEL_TYPE = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
-_PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(1).astype(np.uint32)
 
 
@@ -78,9 +80,9 @@ class Encoder:
     """Encodes batches of texts with a tokenizer file.
 
     With `words_apart`, for tokenizers that drop white space and never join what it
-    separates, every distinct word of a batch is encoded once and frequent ones are kept for
-    later batches.  The ids are those of encoding each whole text.  Words of plain letters go
-    to the tokenizer's model directly, with the marks that follow them encoded apart, if the
+    separates, every distinct word of a batch is encoded once and kept for later batches.
+    The ids are those of encoding each whole text.  Words of plain letters go to the
+    tokenizer's model directly, with the marks that follow them encoded apart, if the
     tokenizer treats such words that way.
     """
 
@@ -89,64 +91,65 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words_apart = words_apart
-        self.known: dict[str, list[int]] = {"": []}
+        self.known: dict[str, bytes] = {"": b""}
         alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.any_case = self._encode([alphabet]) == self._encode([alphabet.lower()])
-        self.plain_letters = self._encode([alphabet.lower() + ".*"]) == [self._letters(alphabet.lower()) + self._encode([".*"])[0]]
+        split = self.tokenizer.pre_tokenizer
+        self.spelling = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(c)) for c in _LETTERS} if split else {}
+        self.plain_letters = self._encode([_LETTERS + ".*"]) == [self._letters(_LETTERS) + self._encode([".*"])[0]]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers, which take far less memory than lists."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of plain letters, spelled as the tokenizer's model knows them."""
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (one entry more)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         texts = pa.concat_arrays([texts, texts[:0]])  # a copy that begins at 0: ascii_lower gives wrong offsets for slices
         if not self.words_apart:
-            ids = self._encode(texts.to_pylist())
-            return _flat(ids), np.cumsum([0, *map(len, ids)])
+            flat, lengths = _flat(self._encode(texts.to_pylist()))
+            return flat, np.concatenate([[0], np.cumsum(lengths)])
         if self.any_case and not any(pc.any(pc.match_substring(texts, s, ignore_case=True)).as_py() for s in self.special):
             texts = pc.ascii_lower(texts)
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
         places = words.indices.to_numpy()
-        ids = self._of_words(words.dictionary.to_pylist(), np.bincount(places, minlength=len(words.dictionary)))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts, flat = np.cumsum(lengths) - lengths, _flat(ids)
-        taken = lengths[places]
+        flat, lengths = _flat(self._of_words(words.dictionary.to_pylist()))
+        starts, taken = np.cumsum(lengths) - lengths, lengths[places]
         ends = np.concatenate([[0], np.cumsum(taken)])
         gathered = flat[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], taken)]
         offsets = split.offsets.to_numpy()
         return gathered, ends[offsets - offsets[0]]
 
-    def _of_words(self, words: list[str], counts: np.ndarray) -> list[list[int]]:
-        ids = list(map(self.known.get, words))
-        new = [k for k, found in enumerate(ids) if found is None]
+    def _of_words(self, words: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": []}
-        others, stems = [], {}
-        for k in new:
+            self.known = {"": b""}
+        known, others = self.known, []
+        ids = list(map(known.get, words))
+        for k in [k for k, found in enumerate(ids) if found is None]:
             parts = _PLAIN.fullmatch(words[k]) if self.plain_letters else None
             if parts is None:
                 others.append(k)
                 continue
             stem, marks = parts.groups()
-            if stem not in stems:
-                stems[stem] = self.known.get(stem) or self._letters(stem)
-            if marks not in self.known:
-                self.known[marks] = self._encode([marks])[0]
-            ids[k] = stems[stem] + self.known[marks]
+            if stem not in known:
+                known[stem] = self._letters(stem)
+            if marks not in known:
+                known[marks] = self._encode([marks])[0]
+            ids[k] = known[stem] + known[marks]
         for k, found in zip(others, self._encode([words[k] for k in others])):
-            ids[k] = found
-        self.known.update((words[k], ids[k]) for k in new if counts[k] > 1)
+            ids[k] = known[words[k]] = found
         return ids
 
 
-def _flat(ids: list[list[int]]) -> np.ndarray:
-    return np.fromiter((i for found in ids for i in found), np.uint32)
+def _flat(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each entry has."""
+    return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
 @lru_cache(maxsize=1)
