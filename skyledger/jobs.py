@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import alerts as al
-from skyledger.operators import marts, reports, selection, serving, tracks
+from skyledger.operators import encounters, flights, incidents, marts, reports, selection, serving, tracks
 from skyledger.operators.cleaning import curate, curate_rows, newest_position_time
 from skyledger.operators.staging import stage, with_speed_kmh
 from skyledger.plans import curation, ingest, refresh, track_loads, views
@@ -129,6 +129,14 @@ def altitude_density(spark: SparkSession, folder: str) -> DataFrame:
     return reports.altitude_density(staged_rows(spark, folder))
 
 
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.alert_incidents(staged_rows(spark, folder))
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.close_encounters(staged_rows(spark, folder))
+
+
 # ---- trajectories --------------------------------------------------------------------------
 
 
@@ -171,6 +179,10 @@ def track_last_position(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.track_last_position(stored_tracks(spark, folder))
 
 
+def flight_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return flights.flight_legs(stored_tracks(spark, folder))
+
+
 def track_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.track_key_audit(tables.read_track_history(spark, folder))
 
