@@ -1,8 +1,7 @@
-"""Command line: run a refresh cycle, the landing stream or the alert feed.
+"""Command line: run a refresh cycle or the landing stream.
 
     python -m skyledger refresh --landing L --warehouse W [--archive A] [--history H]
-    python -m skyledger stream  --landing L --warehouse W --checkpoint C [--tracks] [--marts] [--every S | --once]
-    python -m skyledger alerts  --landing L --feed F --checkpoint C [--every S | --once]
+    python -m skyledger stream  --landing L --warehouse W --checkpoint C [--tracks] [--marts] [--alerts] [--every S | --once]
 
 Launched with spark-submit, the session takes its settings from the cluster;
 spark.checkpoint.dir must name a folder shared by all executors.  --archive and
@@ -19,7 +18,6 @@ from pyspark.sql import SparkSession
 from skyledger import schemas
 from skyledger.plans.refresh import refresh_cycle
 from skyledger.sources.store import Warehouse
-from skyledger.streaming.alerts import start_alert_feed
 from skyledger.streaming.curated import start_landing_stream
 from skyledger.streaming.landing import landed_files, landed_stream
 
@@ -42,35 +40,30 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="one batch cycle over the landing folder")
     stream = sub.add_parser("stream", help="keep curating landed files as they arrive")
-    feed = sub.add_parser("alerts", help="keep appending non-normal alerts of landed files")
-    for p in (refresh, stream, feed):
-        p.add_argument("--landing", required=True)
     for p in (refresh, stream):
+        p.add_argument("--landing", required=True)
         p.add_argument("--warehouse", required=True)
         p.add_argument("--archive")
         p.add_argument("--history")
-    for p in (stream, feed):
-        p.add_argument("--checkpoint", required=True)
-        p.add_argument("--every", type=int, default=600)
-        p.add_argument("--once", action="store_true")
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--every", type=int, default=600)
+    stream.add_argument("--once", action="store_true")
     stream.add_argument("--tracks", action="store_true")
     stream.add_argument("--marts", action="store_true")
-    feed.add_argument("--feed", required=True)
+    stream.add_argument("--alerts", action="store_true")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"skyledger-{args.command}").getOrCreate()
     if args.command == "refresh":
         wh = Warehouse(spark, args.warehouse, _bases(spark, args))
         refresh_cycle(wh, landed_files(spark, args.landing)).show(truncate=False)
-    elif args.command == "stream":
+    else:
         wh = Warehouse(spark, args.warehouse, _bases(spark, args))
         query = start_landing_stream(
             landed_stream(spark, args.landing), wh, args.checkpoint,
-            tracks=wh if args.tracks else None, marts=args.marts, trigger=_trigger(args),
+            tracks=wh if args.tracks else None, marts=args.marts, trigger=_trigger(args), alerts=args.alerts,
         )
         query.awaitTermination()
-    else:
-        start_alert_feed(landed_stream(spark, args.landing), args.feed, args.checkpoint, _trigger(args)).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -16,7 +16,7 @@ from skyledger.operators import alerts as al
 from skyledger.operators import encounters, flights, incidents, marts, reports, selection, serving, tracks
 from skyledger.operators.cleaning import curate, curate_rows, newest_position_time
 from skyledger.operators.staging import stage, with_speed_kmh
-from skyledger.plans import curation, ingest, refresh, track_loads, views
+from skyledger.plans import curation, ingest, refresh, stored_tables, track_loads, views
 from skyledger.session import scratch_folder
 from skyledger.sources import payloads, tables
 from skyledger.sources.store import Warehouse
@@ -288,6 +288,25 @@ def refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
 
 
+def check_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a refresh, then the data tests over the tables it stored."""
+    wh = seeded_warehouse(spark, folder, "check-models")
+    refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
+    return stored_tables.check_models(wh)
+
+
+def live_board(spark: SparkSession, folder: str, countries=None) -> DataFrame:
+    """Run a refresh, then answer all panels of the live view from the tables it stored."""
+    wh = seeded_warehouse(spark, folder, "live-board")
+    refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
+    return stored_tables.live_board(wh, countries)
+
+
+def repair_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored trajectories with every point under its valid key exactly once."""
+    return stored_tables.repair_tracks(seeded_warehouse(spark, folder, "repair-tracks", raw=False))
+
+
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the input tables and derived marts as views; report each view's row count via SQL."""
     inputs = {

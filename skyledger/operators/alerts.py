@@ -86,13 +86,8 @@ def active_alerts(alerts: DataFrame, countries: Iterable[str] | None = None) ->
     )
 
 
-def _alerts_cte() -> str:
-    from skyledger.operators.staging import STAGED_CTE
-
-    return STAGED_CTE + """,
-alerts as (
-    select callsign, origin_country, velocity_kmh, baro_altitude, is_latest,
-        case
+# The alert rules as a DuckDB SQL column.
+ALERT_LEVEL_SQL = """case
             when velocity_kmh > 1500
                 then 'Posible Error de sensor ' || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
             when velocity_kmh > 1200
@@ -103,7 +98,16 @@ alerts as (
                 then 'Descenso a alta velocidad ' || printf('%.1f', round(baro_altitude, 0)) || ' m - '
                      || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
             else 'Normal'
-        end as alert_level
+        end as alert_level"""
+
+
+def _alerts_cte() -> str:
+    from skyledger.operators.staging import STAGED_CTE
+
+    return STAGED_CTE + f""",
+alerts as (
+    select callsign, origin_country, velocity_kmh, baro_altitude, is_latest,
+        {ALERT_LEVEL_SQL}
     from staged
     where on_ground = false
 )

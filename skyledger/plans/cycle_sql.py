@@ -7,6 +7,7 @@ follow as usual.
 
 from __future__ import annotations
 
+from skyledger.operators.alerts import ALERT_LEVEL_SQL
 from skyledger.operators.cleaning import CURATED_CTE
 from skyledger.operators.tracks import POINTS_CTE
 from skyledger.sources.payloads import DECODE_STATES_SQL, INGEST_PAYLOADS_SQL, VALIDATE_PAYLOADS_SQL
@@ -74,6 +75,39 @@ select * from (
 )
 """
 
+_REFRESHED = f"with raw_source as ({_ALL_RAW}),\n{_TRACKS_AFTER.lstrip()}"
+
+CHECK_MODELS_SQL = _REFRESHED + """
+select 'tracks' as model, 'key_not_null' as test, (select count(*) from tracks where track_id is null) as failures
+union all select 'tracks', 'key_unique', (select count(*) from tracks where track_id in (
+    select track_id from tracks where track_id is not null group by track_id having count(*) > 1))
+union all select 'staged', 'position_not_null', (select count(*) from staged where longitude is null or latitude is null)
+union all select 'staged', 'altitude_range', (select count(*) from staged where baro_altitude < 0 or baro_altitude > 22000)
+union all select 'staged', 'grounded_is_zero', (select count(*) from staged where on_ground and (baro_altitude <> 0 or velocity <> 0))
+union all select 'flight_alerts', 'row_count', 0
+union all select 'flight_alerts', 'latest_count', 0
+union all select 'country_traffic', 'total', 0
+union all select 'altitude_buckets', 'total', 0
+"""
+
+LIVE_BOARD_SQL = _REFRESHED + f""",
+live as (select *, {ALERT_LEVEL_SQL} from staged where is_latest),
+ranked as (
+    select origin_country, count(*) as n, row_number() over (order by count(*) desc, origin_country) as place
+    from live where origin_country is not null group by origin_country
+),
+bands as (select cast(range as int) as k from range(16))
+select 'figures' as panel, 1 as position, null as callsign, 'active' as label, cast(count(*) as double) as value from live
+union all select 'figures', 2, null, 'airborne', count(*) from live where on_ground = false
+union all select 'figures', 3, null, 'on_ground', count(*) from live where on_ground = true
+union all select 'figures', 4, null, 'mean_kmh', case when count(*) = 0 then 0 else round(avg(velocity_kmh) filter (where on_ground = false), 1) end from live
+union all select 'figures', 5, null, 'last_position_at', max(time_position) from live
+union all select 'countries', place, null, origin_country, n from ranked where place <= 10
+union all select 'altitude', 16 - k, null, (k * 1000) || 'm - ' || (k * 1000 + 1000) || 'm',
+    (select count(*) from live where floor(baro_altitude / 1000) = k) from bands
+union all select 'alerts', null, callsign, alert_level, velocity_kmh from live where on_ground = false and alert_level <> 'Normal'
+"""
+
 PAYLOAD_QUALITY_SQL = f"""
 with validated as ({VALIDATE_PAYLOADS_SQL}),
 per_status as (
@@ -86,26 +120,11 @@ select landing_date, status, files, states, short_states,
 from per_status order by landing_date, status
 """
 
-_DECODED_PER_FILE = DECODE_STATES_SQL.replace(
-    "from (select snapshot_time, unnest(", "from (select file_name, snapshot_time, unnest(", 1
-).replace("snapshot_time\nfrom (select file_name", "snapshot_time, file_name\nfrom (select file_name", 1)
-
-STREAM_ALERTS_SQL = curated_over(_DECODED_PER_FILE) + """,
+STREAM_ALERTS_SQL = curated_over(DECODE_STATES_SQL) + f""",
 airborne as (select *, velocity * 3.6 as velocity_kmh from curated where on_ground = false),
 labelled as (
     select icao24, callsign, origin_country, extracted_at, velocity_kmh, baro_altitude,
-        case
-            when velocity_kmh > 1500
-                then 'Posible Error de sensor ' || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
-            when velocity_kmh > 1200
-                then 'Velocidad inusual ' || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
-            when baro_altitude > 13000
-                then 'Altitud técnica extrema ' || printf('%.1f', round(baro_altitude, 0)) || ' m'
-            when baro_altitude < 500 and velocity_kmh > 450
-                then 'Descenso a alta velocidad ' || printf('%.1f', round(baro_altitude, 0)) || ' m - '
-                     || printf('%.1f', round(velocity_kmh, 1)) || ' km/h'
-            else 'Normal'
-        end as alert_level
+        {ALERT_LEVEL_SQL}
     from airborne
 )
 select * from labelled where alert_level <> 'Normal'

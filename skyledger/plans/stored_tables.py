@@ -11,7 +11,7 @@ from skyledger import schemas
 from skyledger.functions import track_key
 from skyledger.operators import serving
 from skyledger.operators.alerts import active_alerts
-from skyledger.operators.cleaning import MAX_ALTITUDE_M
+from skyledger.operators.cleaning import ALTITUDE_CEILING_M
 from skyledger.sources.store import Warehouse
 
 
@@ -21,7 +21,7 @@ def check_models(wh: Warehouse) -> DataFrame:
     altitude, grounded = F.col("baro_altitude"), F.col("on_ground") == F.lit(True)
     rows = staged.agg(
         F.count_if(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("no_position"),
-        F.count_if((altitude < 0) | (altitude > MAX_ALTITUDE_M)).alias("bad_altitude"),
+        F.count_if((altitude < 0) | (altitude > ALTITUDE_CEILING_M)).alias("bad_altitude"),
         F.count_if(grounded & ((altitude != 0) | (F.col("velocity") != 0))).alias("moving_ground"),
         F.count_if(F.col("on_ground") == F.lit(False)).alias("airborne"),
         F.count_if((F.col("on_ground") == F.lit(False)) & F.col("is_latest")).alias("airborne_latest"),

@@ -124,6 +124,20 @@ QUARANTINE = _struct([
     ("status", T.StringType()),
 ])
 
+ALERT_FEED = _struct([
+    ("icao24", T.StringType()),
+    ("callsign", T.StringType()),
+    ("origin_country", T.StringType()),
+    ("extracted_at", T.TimestampType()),
+    ("velocity_kmh", T.DoubleType()),
+    ("baro_altitude", T.DoubleType()),
+    ("alert_level", T.StringType()),
+])
+
+TRACK_REPAIR = _struct([
+    ("rows_at", T.StringType()),
+])
+
 LATEST = _struct([
     ("time_position", T.LongType()),
     ("snapshot_date", T.DateType()),

@@ -13,6 +13,9 @@ Layout, one folder per table:
     traffic_by_date/, buckets_by_date/       per-date partial counts behind the two marts
     country_traffic/, altitude_buckets/      marts, overwritten on each refresh
     tracks/key_date=<d>/load=<id>/           trajectory points (append per load)
+    unkeyed_tracks/load=<id>/                trajectory rows without a time, set aside by a repair
+    track_repair/                            where the rows of an unfinished repair lie
+    alert_feed/snapshot_date=<d>/load=<id>/  alerts of streamed rows
 
 Appends go to a new `load` partition, so a load can be read back, and a retried
 load with the same id replaces its own files only (dynamic partition
@@ -83,6 +86,9 @@ TABLES: dict[str, TableSpec] = {
     "country_traffic": TableSpec(schemas.COUNTRY_TRAFFIC, loads=False),
     "altitude_buckets": TableSpec(schemas.ALTITUDE_BUCKETS, loads=False),
     "tracks": TableSpec(schemas.TRACKS, "key_date"),
+    "unkeyed_tracks": TableSpec(schemas.TRACKS),
+    "track_repair": TableSpec(schemas.TRACK_REPAIR, loads=False),
+    "alert_feed": TableSpec(schemas.ALERT_FEED, "snapshot_date"),
 }
 
 
@@ -190,10 +196,10 @@ class Warehouse:
             return False
         return True
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table."""
+    def overwrite(self, name: str, df: DataFrame, load_id: str | None = None) -> None:
+        """Replace the whole table; in a table of loads, by one load."""
         spec = TABLES[name]
-        writer = self._prepared(name, df, None).write.mode("overwrite")
+        writer = self._prepared(name, df, load_id).write.mode("overwrite")
         if spec.partitions:
             writer = writer.partitionBy(*spec.partitions)
         writer.parquet(self.path(name))

@@ -1,53 +1,16 @@
-"""A continuous alert feed for airborne rows of newly landed snapshots.
-
-Stateless end to end: each file is decoded whole, its repeated rows removed on
-its own array, curated row by row, labelled, and the non-Normal rows appended
-by the file sink, whose log gives exactly-once output across restarts.  Late
-files are labelled when they arrive; nothing is dropped for lateness.
-"""
+"""A continuous alert feed for airborne rows of newly landed snapshots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.operators.alerts import NORMAL_LABEL, airborne, alert_level
-from skyledger.operators.cleaning import curate_rows
 from skyledger.operators.staging import with_speed_kmh
-from skyledger.sources.payloads import decode_states, parse_payloads
-
-FEED_COLUMNS = ["icao24", "callsign", "origin_country", "extracted_at", "velocity_kmh", "baro_altitude", "alert_level"]
-FEED_SCHEMA = T.StructType([
-    T.StructField(n, t) for n, t in [
-        ("icao24", T.StringType()), ("callsign", T.StringType()), ("origin_country", T.StringType()),
-        ("extracted_at", T.TimestampType()), ("velocity_kmh", T.DoubleType()), ("baro_altitude", T.DoubleType()),
-        ("alert_level", T.StringType()),
-    ]
-])
-
-
-def alert_feed(landed: DataFrame) -> DataFrame:
-    """Non-Normal alert rows of landed files (works on a stream or a batch)."""
-    raw = decode_states(parse_payloads(landed), distinct_per_file=True)
-    rows = with_speed_kmh(airborne(curate_rows(raw.select(*schemas.RAW_COLUMNS))))
-    return (
-        rows.withColumn("alert_level", alert_level())
-        .filter(F.col("alert_level") != F.lit(NORMAL_LABEL))
-        .select(*FEED_COLUMNS)
-    )
 
 
-def start_alert_feed(landed: DataFrame, feed: str, checkpoint: str, trigger: dict | None = None):
-    """Append the alert feed of a landing stream to Parquet at `feed`."""
-    trigger = trigger or {"processingTime": "600 seconds"}
-    return (
-        alert_feed(landed)
-        .writeStream.format("parquet")
-        .option("path", feed)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+def alert_feed(curated: DataFrame) -> DataFrame:
+    """The feed's rows: every airborne curated row whose label is not Normal."""
+    rows = with_speed_kmh(airborne(curated)).withColumn("alert_level", alert_level())
+    return rows.filter(F.col("alert_level") != F.lit(NORMAL_LABEL)).select(*schemas.ALERT_FEED.fieldNames())

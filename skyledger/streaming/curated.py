@@ -2,8 +2,8 @@
 extend trajectories and refresh the marts after each micro-batch.
 
 One streaming query parses each file once; its foreachBatch writes, in order:
-raw rows, curated rows, bad files, then (optionally) new trajectory points and
-the refreshed staging and marts.  Every write of micro-batch N goes to load
+raw rows, curated rows, bad files, then (optionally) alerts of the new rows, new
+trajectory points and the refreshed staging and marts.  Every write of micro-batch N goes to load
 `s<N>` with dynamic partition overwrite, so a batch replayed after a failure
 replaces its own output instead of adding to it; the query checkpoint makes the
 source resume exactly after the last committed batch.
@@ -30,6 +30,7 @@ from skyledger.plans.refresh import refresh_derived
 from skyledger.plans.track_loads import unseen_points
 from skyledger.sources.payloads import STATUS_OK, decode_states, parse_payloads
 from skyledger.sources.store import Warehouse
+from skyledger.streaming.alerts import alert_feed
 
 
 def batch_load_id(epoch_id: int) -> str:
@@ -61,6 +62,7 @@ class BatchWriter:
     wh: Warehouse
     tracks: Warehouse | None = None
     marts: bool = False
+    alerts: bool = False
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         load = batch_load_id(epoch_id)
@@ -74,6 +76,8 @@ class BatchWriter:
                 "file_name", "received_at", "snapshot_time", "status"
             )
             self.wh.append("quarantine", bad, load)
+            if self.alerts:
+                self.wh.append("alert_feed", alert_feed(curated), load)
             if self.tracks is not None:
                 self._extend_tracks(raw, load)
             if self.marts:
@@ -97,9 +101,10 @@ def start_landing_stream(
     tracks: Warehouse | None = None,
     marts: bool = False,
     trigger: dict | None = None,
+    alerts: bool = False,
 ):
     """Start the streaming query; `trigger` defaults to every 600 seconds."""
-    writer = landed.writeStream.foreachBatch(BatchWriter(wh, tracks, marts)).option(
+    writer = landed.writeStream.foreachBatch(BatchWriter(wh, tracks, marts, alerts)).option(
         "checkpointLocation", checkpoint
     )
     trigger = trigger or {"processingTime": "600 seconds"}

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from skyledger import jobs
-from skyledger.plans import ingest, refresh
+from skyledger.operators.tracks import track_key_audit
+from skyledger.plans import ingest, refresh, stored_tables
 from skyledger.sources import tables
 from skyledger.streaming.landing import landed_stream
 from tests.conftest import data_folder
@@ -75,3 +76,27 @@ def test_live_jobs_take_countries(spark):
     chosen = jobs.current_flights(spark, folder, [country])
     assert {r.origin_country for r in chosen.collect()} == {country}
     assert jobs.fleet_counts(spark, folder, [country]).first()[0] == chosen.count()
+
+
+def test_a_repair_of_track_keys_is_final_and_survives_a_failure(spark, monkeypatch):
+    folder = data_folder("odd")
+    wh = jobs.seeded_warehouse(spark, folder, "repair", raw=False)
+    stored = wh.read("tracks", columns=True)
+    timeless = stored.where("time_position is null").count()
+    points = stored.where("time_position is not null").select("icao24", "time_position").distinct().count()
+    real = wh.overwrite
+
+    def failing(name, *args):
+        if name == "tracks":
+            raise OSError("lost")
+        real(name, *args)
+
+    monkeypatch.setattr(wh, "overwrite", failing)
+    with pytest.raises(OSError):
+        stored_tables.repair_tracks(wh)
+    monkeypatch.setattr(wh, "overwrite", real)
+    repaired = sorted(map(str, stored_tables.repair_tracks(wh).collect()))
+    assert len(repaired) == points
+    assert track_key_audit(wh.read("tracks")).isEmpty()
+    assert sorted(map(str, stored_tables.repair_tracks(wh).collect())) == repaired
+    assert wh.read("unkeyed_tracks").count() == timeless
