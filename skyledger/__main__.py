@@ -16,6 +16,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from skyledger import schemas
+from skyledger.plans.curation import curate_dates
 from skyledger.plans.refresh import refresh_cycle
 from skyledger.sources.store import Warehouse
 from skyledger.streaming.curated import start_landing_stream
@@ -59,6 +60,8 @@ def main(argv=None) -> None:
         refresh_cycle(wh, landed_files(spark, args.landing)).show(truncate=False)
     else:
         wh = Warehouse(spark, args.warehouse, _bases(spark, args))
+        if args.archive and wh.read("curated").isEmpty():
+            curate_dates(wh)  # once, as the stream only adds the rows that the archive lacks
         query = start_landing_stream(
             landed_stream(spark, args.landing), wh, args.checkpoint,
             tracks=wh if args.tracks else None, marts=args.marts, trigger=_trigger(args), alerts=args.alerts,
