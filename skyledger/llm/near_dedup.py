@@ -7,11 +7,11 @@ samples that two bags share with a probability equal to their weighted Jaccard s
 bands of samples make buckets, and pairs from a bucket become links only after the weighted
 Jaccard similarity of their whole texts has been computed.
 
-Identical texts are one node.  A bucket never lists all of its pairs: its members are
-compared with the one that shares most buckets, and where they are not all connected then,
-with up to five more.  Buckets of up to seven texts are thereby settled completely.  In a
-larger one, a link is missed if neither of its texts leads any bucket that holds both and no
-chain of other links joins them.
+Identical texts are one node.  A bucket never lists all of its pairs: its members are first
+compared with the one that shares most buckets.  Where that leaves a bucket in parts, every
+text outside its largest part is compared with the texts of all other parts, in a large
+bucket by blocks of texts that only put out the links found.  So no link inside a bucket is
+missed that would join two groups.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.graph import components
@@ -33,7 +34,8 @@ BANDS, BAND_SAMPLES = 14, 5
 SLOT_BITS = 18
 RARE_SHARE = 0.02
 WEIGHT_FLOOR = 0.8
-MORE_LEADERS = 5
+PAIRED_TEXTS = 8
+BLOCK_BYTES = 1 << 18
 
 _HASH_BITS = 48
 _HASH_MASK = np.uint64(2**_HASH_BITS - 1)
@@ -148,8 +150,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     content = F.unhex(F.md5(F.coalesce(text_col, F.lit("")).cast("binary")))
     rows = docs.select(F.col(id_col).alias("id"), content.alias("content"), F.col(text_col).alias("text"))
     signed = stored(_sign(rows, weights), "signatures")
-    nodes = signed.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
+    nodes = signed.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first(F.struct("bands", "size")).alias("signed"))
+    nodes = stored(nodes.select("content", "id", "copies", "signed.*", F.monotonically_increasing_id().alias("node")), "distinct-texts")
     roots = _linked(rows, nodes, weights, similarity)
     known = nodes.select("content", "node", "id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = stored(known.where("copies > 1 or root <> node or is_linked"), "linked-texts")
@@ -177,9 +179,10 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
                 if len(full):
                     for k, hashes in zip(full, band_hashes(words, weights.value).view(np.int64)):
                         bands[row + k] = hashes
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["id", "content", "bands"])
+            sizes = pc.binary_length(batch.column(2)).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64())), sizes], names=["id", "content", "bands", "size"])
 
-    return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, content binary, bands array<bigint>")
+    return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, content binary, bands array<bigint>, size bigint")
 
 
 def _linked(rows: DataFrame, nodes: DataFrame, weights, similarity: float) -> DataFrame:
@@ -196,18 +199,67 @@ def _linked(rows: DataFrame, nodes: DataFrame, weights, similarity: float) -> Da
     links = stored(_verified(_pairs(members.join(leaders, "band")), texts, weights, similarity), "similar-pairs")
     roots = components(links)
 
-    rest = members.join(roots, "node", "left").select("band", "node", "degree", F.coalesce("root", "node").alias("root"))
-    split = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = stored(rest.join(stored(split.select("band"), "split-buckets"), "band"), "split-bucket-members")
-    first = leaders.join(rest.select("band", F.col("node").alias("leader"), F.col("root").alias("first_root")), ["band", "leader"])
-    apart = rest.join(stored(first.select("band", "first_root"), "first-leaders"), "band").where("root <> first_root")
-    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "node"))
-    more = apart.withColumn("place", place).where(F.col("place") <= MORE_LEADERS)
-    more = stored(more.select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root")), "more-leaders")
-    found = _verified(_pairs(rest.join(more, "band").where("root <> leader_root")), texts, weights, similarity)
+    rest = members.join(roots, "node", "left").join(nodes.select("node", "size"), "node")
+    rest = stored(rest.select("band", "node", "size", F.coalesce("root", "node").alias("root")), "bucket-members")
+    parts = rest.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    split = parts.groupBy("band").agg(F.sum("n").alias("texts"), F.sum("size").alias("all_size"), F.max(F.struct("n", "size", "root")).alias("main"))
+    split = stored(split.where("texts > main.n"), "split-buckets")
+    rest = stored(rest.join(split, "band").withColumn("apart", F.col("root") != F.col("main.root")), "split-bucket-members")
+    few = rest.where(F.col("texts") <= PAIRED_TEXTS)
+    asking = stored(few.where("apart").select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root")), "texts-apart")
+    found = _verified(_pairs(few.join(asking, "band").where("root <> leader_root")), texts, weights, similarity)
+    found = found.union(_linked_in_blocks(rest.where(F.col("texts") > PAIRED_TEXTS), texts, weights, similarity))
     return components(links.union(stored(found, "similar-pairs"))).withColumn("is_linked", F.lit(True))
 
 
+def _linked_in_blocks(rest: DataFrame, texts: DataFrame, weights, similarity: float) -> DataFrame:
+    """Links (a, b) between the parts of large buckets.
+
+    The texts outside the largest part and all texts are both dealt into blocks of about
+    BLOCK_BYTES, and one task compares two blocks at a time, whatever the size of the bucket.
+    """
+
+    def blocks(size: Column) -> Column:
+        return F.ceil((size + 1) / BLOCK_BYTES).cast("int")
+
+    asking, asked = blocks(F.col("all_size") - F.col("main.size")), blocks(F.col("all_size"))
+
+    def dealt(rows: DataFrame, own: Column, other: Column, asks: bool) -> DataFrame:
+        place, across = F.pmod(F.hash("node"), own), F.explode(F.sequence(F.lit(0), other - 1))
+        row, column = (place, across) if asks else (across, place)
+        return rows.select("band", row.alias("row"), column.alias("column"), "node", "root", F.lit(asks).alias("asks"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _links_of_block(block, weights.value, similarity)
+
+    both = dealt(rest.where("apart"), asking, asked, True).union(dealt(rest, asked, asking, False))
+    return both.join(texts, "node").groupBy("band", "row", "column").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _links_of_block(block: pa.Table, weights: np.ndarray, similarity: float) -> pa.Table:
+    """For each asking text, one similar text of every other part."""
+    sides = [block.filter(pc.equal(block["asks"], asks)) for asks in (True, False)]
+    (asking, asking_roots), (nodes, roots) = ((side["node"].to_numpy(), side["root"].to_numpy()) for side in sides)
+    (of, hashes, weight), (texts, all_hashes, all_weight) = (_bags_of(side["text"].combine_chunks(), weights) for side in sides)
+    totals, ends, links = np.bincount(texts, all_weight, len(nodes)), np.searchsorted(of, np.arange(len(asking) + 1)), []
+    for k, (start, end) in enumerate(zip(ends, ends[1:])):
+        place = np.minimum(np.searchsorted(hashes[start:end], all_hashes), end - start - 1) + start
+        hit = np.flatnonzero(hashes[place] == all_hashes)
+        shared = np.bincount(texts[hit], np.minimum(weight[place[hit]], all_weight[hit]), len(nodes))
+        near = np.flatnonzero((shared >= similarity * (weight[start:end].sum() + totals - shared)) & (roots != asking_roots[k]))
+        links += [(asking[k], nodes[near[first]]) for first in np.unique(roots[near], return_index=True)[1]]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _bags_of(column: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hash and weight of each distinct shingle, in order, for a column of texts."""
+    found = []
+    for row, _, data, offsets in slices(column):
+        keys, weight = _bags(find_words(data, offsets), weights)
+        found.append(((keys >> np.uint64(_HASH_BITS)).astype(np.int64) + row, keys & _HASH_MASK, weight))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.float32))
+
+
 def _pairs(led: DataFrame) -> DataFrame:
     """Distinct pairs of a bucket's member and leader, the smaller node last."""
     pairs = led.where("node <> leader")

@@ -133,6 +133,29 @@ def test_near_duplicates_group_edited_copies_only(spark, docs, empty):
     assert near_dedup.drop_near_duplicates(empty).count() == 0
 
 
+def test_a_long_chain_of_edits_is_one_group(spark):
+    words = sentence(9, 900).split(" ")
+    rows = [(k, " ".join(words[8 * k : 8 * k + 200])) for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == {0}
+
+
+def test_blocks_link_exactly_the_similar_texts_of_different_parts():
+    words = sentence(10, 400).split(" ")
+    texts = [" ".join(words[6 * k : 6 * k + 150]) for k in range(30)]
+    parts, weights = [k // 10 for k in range(30)], np.ones(2**near_dedup.SLOT_BITS, np.float32)
+    asking, asked = range(10, 30), range(30)
+    columns = {"asks": [True] * 20 + [False] * 30, "node": [*asking, *asked]}
+    columns |= {"root": [parts[k] for k in columns["node"]], "text": [texts[k] for k in columns["node"]]}
+    links = near_dedup._links_of_block(pa.table(columns), weights, 0.8).to_pylist()
+
+    def similar(a, b):
+        return near_dedup.weighted_jaccard(pa.array([texts[a]]), pa.array([texts[b]]), weights)[0] >= 0.8
+
+    expected = {(a, parts[b]) for a in asking for b in asked if parts[a] != parts[b] and similar(a, b)}
+    assert expected and {(r["a"], parts[r["b"]]) for r in links} == expected and all(similar(r["a"], r["b"]) for r in links)
+
+
 def test_weighted_jaccard_equals_set_similarity_at_equal_weights():
     a, b = LONG, " ".join(LONG.split(" ")[:250])
     first, second = ({tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (a.split(" "), b.split(" ")))
