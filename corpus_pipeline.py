@@ -20,8 +20,7 @@ from skyledger.session import scratch_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from all labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return quality.keep_good_texts(docs, quality.fit(quality.with_statistics(labelled), labels))
+    return quality.keep_good_texts(docs, quality.fit(quality.with_statistics(docs), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
