@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators.cleaning import curate
 from skyledger.operators.staging import stage
-from skyledger.sources.store import BATCH_LOAD, Warehouse
+from skyledger.sources.store import BATCH_LOAD, Warehouse, in_dates
 
 
 def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
     """Curate the raw rows of `dates` (all dates when None) and replace those dates only.
 
     Exactly repeated raw rows share their snapshot time and hence their date, so
-    de-duplicating date by date equals de-duplicating the whole archive.
+    de-duplicating date by date equals de-duplicating the whole archive.  Rows that a
+    stream has curated are among these raw rows, so its loads of the dates are replaced too.
     """
     if dates is not None and not dates:
         return
     raw = wh.read("raw", dates=dates)
+    loads = wh.read("curated", dates=dates).filter(F.col("load") != F.lit(BATCH_LOAD))
+    streamed = {r[0] for r in loads.select("snapshot_date").distinct().collect()}
+    if streamed:
+        shared = curate(wh.read("raw", dates=streamed).select(*schemas.RAW_COLUMNS))
+        wh.replace_all_loads("curated", shared, BATCH_LOAD, streamed)
+        raw = raw.filter(~F.coalesce(in_dates("snapshot_date", streamed), F.lit(False)))
     wh.replace_dates("curated", curate(raw.select(*schemas.RAW_COLUMNS)), BATCH_LOAD)
 
 

@@ -176,6 +176,16 @@ class Warehouse:
         """Rewrite the (date, load) partitions present in df, leaving other dates as they are."""
         self.append(name, df, load_id)
 
+    def replace_all_loads(self, name: str, df: DataFrame, load_id: str, dates: set) -> None:
+        """Rewrite each of `dates` as one load in place of all its loads; one job for each date."""
+        spec = TABLES[name]
+        rows = self._prepared(name, df, load_id)
+        for day in dates:
+            folder = f"{spec.date_column}={HIVE_NULL if day is None else day.isoformat()}"
+            part = rows.filter(in_dates(spec.date_column, {day})).drop(spec.date_column)
+            writer = part.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("load").parquet(f"{self.path(name)}/{folder}")
+
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Rewrite the date partitions present in df (dynamic partition overwrite)."""
         spec = TABLES[name]

@@ -71,10 +71,13 @@ class BatchWriter:
             raw = decode_states(parsed, keep=("file_name", "received_at"))
             self.wh.append("raw", raw, load)
             curated = curate(unseen_raw(self.wh, raw, load))
-            self.wh.append("curated", curated, load)
+            # A refresh between a failed batch and its replay has curated the batch's raw rows already.
+            if self.wh.read("cycle_log").filter(F.col("raw_load") == F.lit(load)).isEmpty():
+                self.wh.append("curated", curated, load)
+            known = self.wh.read("quarantine").filter(F.col("load") != F.lit(load)).select("file_name")
             bad = parsed.filter(F.col("status") != F.lit(STATUS_OK)).select(
                 "file_name", "received_at", "snapshot_time", "status"
-            )
+            ).join(known, "file_name", "left_anti")
             self.wh.append("quarantine", bad, load)
             if self.alerts:
                 self.wh.append("alert_feed", alert_feed(curated), load)

@@ -10,7 +10,9 @@ from skyledger import jobs
 from skyledger.operators.tracks import track_key_audit
 from skyledger.plans import ingest, refresh, stored_tables
 from skyledger.sources import tables
-from skyledger.streaming.landing import landed_stream
+from skyledger.sources.store import Warehouse
+from skyledger.streaming.curated import start_landing_stream
+from skyledger.streaming.landing import landed_files, landed_stream
 from tests.conftest import data_folder
 
 MARTS = ("staged", "flight_alerts", "country_traffic", "altitude_buckets", "quarantine")
@@ -70,6 +72,30 @@ def test_files_landed_weeks_late_are_read(spark, tmp_path):
     assert sorted(r.file_name for r in spark.read.parquet(seen).collect()) == ["late.json", "new.json"]
 
 
+@pytest.mark.parametrize("order", [("refresh", "stream"), ("stream", "refresh"), ("stream", "refresh", "stream")])
+def test_refresh_and_stream_share_a_warehouse(spark, tmp_path, order):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rows = spark.read.parquet(f"{data_folder('sf0.001')}/landed_payloads.parquet").dropDuplicates(["file_name"]).collect()
+    for row in rows[:12]:
+        (landing / row.file_name.replace("/", "-")).write_text(row.body)
+    tables_ = ("curated", "staged", "flight_alerts", "country_traffic", "quarantine")
+
+    def counts(wh) -> dict:
+        return {name: wh.read(name).count() for name in tables_}
+
+    alone = Warehouse(spark, str(tmp_path / "alone"))
+    refresh.refresh_cycle(alone, landed_files(spark, str(landing)))
+    shared = Warehouse(spark, str(tmp_path / "shared"))
+    for n, step in enumerate(order):
+        if step == "refresh":
+            refresh.refresh_cycle(shared, landed_files(spark, str(landing)))
+        else:
+            stream = landed_stream(spark, str(landing))
+            start_landing_stream(stream, shared, str(tmp_path / f"log{n}"), marts=True, trigger={"availableNow": True}).awaitTermination()
+        assert counts(shared) == counts(alone)
+
+
 def test_live_jobs_take_countries(spark):
     folder = data_folder("sf0.001")
     country = jobs.current_flights(spark, folder).where("origin_country is not null").first().origin_country
