@@ -6,6 +6,9 @@ surrogates in every document, so references stay intact, and since a permutation
 maps two values to one, different persons stay apart without any table of what was seen.
 First names known to a list are permuted within the names of their gender; where a
 permuted value could meet one from such a list, it is permuted again.
+
+Names are found after titles and by known first names.  Every word of a name found is then
+replaced wherever the same document has it again, so that short mentions stay linked.
 """
 
 from __future__ import annotations
@@ -29,14 +32,26 @@ NAMES = (
     ("Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
 )
 
+#: Words inside names that tell nothing about the person.
+PARTICLES = frozenset("af al bin da dal de del della den der di dos du el la las le los ten ter van vom von y zu zum zur".split())
+#: Words that end a name, and that are no name elsewhere even if a name has them.
+COMMON = frozenset(
+    "a and are as at be but by for from had has have he her his i if in is it my no not of on or our she so that the their then there"
+    " they this to was we were what when where which who will with you your"
+    " am auf aus bei das dem die ein eine er es hat ich im ist mit nicht oder sie und war wir".split()
+)
+TITLES = ("Mr", "Ms", "Dr", "Mrs", "Herr", "Frau")
+
 _PLACES = {c: (a, k) for a in ALPHABETS for k, c in enumerate(a)}
 _FOUND = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d))"
     r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w]))"
-    r"|(?P<name>(?<=\bMr\. |\bMs\. |\bDr\. )[^\W\d_]+(?: [^\W\d_]+)?|(?<=\bMrs\. |\bHerr |\bFrau )[^\W\d_]+(?: [^\W\d_]+)?)"
+    rf"|(?P<name>(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES)}|and|und|or|oder)\b)[^\W\d_]+"
+    rf"|\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_]))"
 )
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -75,17 +90,67 @@ def _digits(text: str, first: int, key: bytes, checked: bool = False) -> str:
     return "".join(next(new) if c.isdigit() else c for c in text)
 
 
-def _first_name(name: str, key: bytes) -> str:
+def _name_word(word: str, key: bytes) -> str:
+    """The surrogate of one word of a name, the same at every place in a name and in every case."""
+    plain = word.capitalize()
     for names in NAMES:
-        if name in names:
+        if plain in names:
             order = sorted(names, key=lambda n: hashlib.sha256(key + n.encode()).digest())
-            return order[(order.index(name) + 1) % len(names)]
-    changed = permute_text(name, key)
-    while any(changed in names for names in NAMES):
+            changed = order[(order.index(plain) + 1) % len(names)]
+            return changed.upper() if word.isupper() else changed.lower() if word.islower() else changed
+    changed = permute_text(word, key)
+    while any(changed.capitalize() in names for names in NAMES):
         changed = permute_text(changed, key)
     return changed
 
 
+def _may_name(word: str) -> bool:
+    """Whether a word is written like a name: with a capital, or in a script without capitals."""
+    return word[0].isupper() or word[0].lower() == word[0].upper()
+
+
+def _name_end(text: str, start: int) -> int:
+    """Where the name ends whose first word begins at `start`; in scripts without capitals, after three words at most."""
+    first = word = _LETTERS.match(text, start)
+    end, n_caseless = first.end(), 0
+    while True:
+        n_caseless += word[0].lower() == word[0].upper()
+        at = word.end() + (len(word[0]) == 1 and text.startswith(".", word.end()))
+        joined = text[at : at + 1] in ("-", "'", "’")
+        word = _LETTERS.match(text, at + 1) if joined or text[at : at + 1] in (" ", "\xa0") else None
+        if word is None or word[0] in TITLES or word[0].lower() in COMMON or n_caseless == 3:
+            return end
+        if _may_name(word[0]):
+            end = word.end()
+        elif first[0].islower() and first.end() == end and not joined:
+            return word.end()
+        elif word[0] not in PARTICLES:
+            return end
+
+
+def find_personal_data(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of all values in order, with every mention of a name that the text has elsewhere."""
+    found, at, known = [], 0, set()
+    while match := _FOUND.search(text, at):
+        start, at = match.span()
+        if match.lastgroup == "name":
+            at = _name_end(text, start)
+            words = (w for w in _LETTERS.findall(text[start:at]) if len(w) > 1 or ord(w) > 0x2E80)
+            known.update(w.lower() for w in words if _may_name(w) and w.lower() not in COMMON | PARTICLES)
+        found.append((start, at, match.lastgroup))
+    if not known:
+        return found
+    mentions, at = [], 0
+    for start, end, _ in [*found, (len(text), len(text), "")]:
+        for word in _LETTERS.finditer(text, at, start):
+            plain = word[0].lower()
+            genitive = plain not in known and plain.endswith("s") and plain[:-1] in known
+            if _may_name(word[0]) and (genitive or plain in known):
+                mentions.append((word.start(), word.end() - genitive, "name"))
+        at = end
+    return sorted(found + mentions)
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of one value; equal values in other notations get the same one."""
     key = hashlib.sha256(key + kind.encode()).digest()
@@ -99,8 +164,17 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return _digits(value, len(country[1]) if country else 0, key)
     if kind == "number":
         return _digits(value, 0, key, checked=True)
-    first, *last = value.split(" ")
-    return " ".join([_first_name(first, key), *(permute_text(n, key) for n in last)])
+    return _LETTERS.sub(lambda word: word[0] if word[0] in PARTICLES else _name_word(word[0], key), value)
+
+
+def replace_values(text: str, key: bytes) -> tuple[str, int]:
+    """The text with surrogates, and the number of values replaced."""
+    parts, at, n_replaced = [], 0, 0
+    for start, end, kind in find_personal_data(text):
+        changed = surrogate(kind, text[start:end], key)
+        parts += text[at:start], changed
+        at, n_replaced = end, n_replaced + (changed != text[start:end])
+    return "".join([*parts, text[at:]]), n_replaced
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -113,11 +187,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     at, secret = rows.columns.index(text_col), key.encode()
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def change(match: re.Match) -> str:
-            return surrogate(match.lastgroup, match[0], secret)
-
         for batch in batches:
-            done = [_FOUND.subn(change, text.as_py()) if text.is_valid else (None, 0) for text in batch.column(at)]
+            done = [replace_values(text.as_py(), secret) if text.is_valid else (None, 0) for text in batch.column(at)]
             columns = batch.columns
             columns[at] = pa.array([text for text, _ in done], batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in done], pa.int32())], names=[*batch.schema.names, "n_replaced"])

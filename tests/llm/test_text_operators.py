@@ -194,6 +194,16 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert found[1].text.split("Mrs. ")[1].split(" ")[0] in surrogates.NAMES[0]
 
 
+def test_every_mention_of_a_name_gets_the_same_surrogate():
+    text = "Berg left. Dr. Anna Berg Lindqvist wrote to Mr. and Mrs. Okafor; Berg's dog and OKAFOR agreed. Peter van Dahl saw Dahl on the berg."
+    found, n_replaced = surrogates.replace_values(text, b"k")
+    words = dict(zip(re.findall(r"\w+", text), re.findall(r"\w+", found)))
+    names = ("Berg", "Anna", "Lindqvist", "Okafor", "OKAFOR", "Peter", "Dahl")
+    assert n_replaced == 7 and all(name not in found for name in names)
+    expected = re.sub(r"\w+", lambda w: words[w[0]] if w[0] in names else w[0], text)
+    assert found == expected and words["OKAFOR"] == words["Okafor"].upper()
+
+
 def test_surrogates_are_a_permutation():
     assert len({surrogates.permute_text(f"{k:03d}", b"k") for k in range(1000)}) == 1000
 
