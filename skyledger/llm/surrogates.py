@@ -4,6 +4,7 @@ A surrogate comes from a keyed permutation of the characters that carry the valu
 stay digits, and letters stay letters of their script and case.  Equal values get equal
 surrogates in every document, so references stay intact, and since a permutation never
 maps two values to one, different persons stay apart without any table of what was seen.
+The permutation is a single cycle, so no value is its own surrogate.
 First names known to a list are permuted within the names of their gender; where a
 permuted value could meet one from such a list, it is permuted again.
 
@@ -15,7 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,28 +56,91 @@ _FOUND = re.compile(
     rf"|(?P<name>(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES)}|and|und|or|oder)\b)[^\W\d_]+"
     rf"|\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_]))"
 )
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """A keyed permutation of all sequences whose k-th value lies below the k-th size (a Feistel network)."""
+def _marks() -> str:
+    """The ranges of all combining marks, which stand inside words of many scripts."""
+    codes = [k for k in range(0x20000) if unicodedata.category(chr(k))[0] == "M"]
+    starts = [k for n, k in enumerate(codes) if not n or codes[n - 1] != k - 1]
+    ends = [k for n, k in enumerate(codes) if n + 1 == len(codes) or codes[n + 1] != k + 1]
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends))
+
+
+_LETTERS = re.compile(rf"[^\W\d_](?:[^\W\d_]|[{_marks()}])*")
+
+
+@lru_cache(maxsize=1)
+def _other_places() -> dict[str, tuple[str, int]]:
+    """Alphabets of all further letters and digits: those of one script and block that are alike in case and accents."""
+    groups = defaultdict(list)
+    for code in range(128, sys.maxunicode + 1):
+        c = chr(code)
+        if not c.isalnum() or c in _PLACES or _small(c) != c:
+            continue
+        if c.isdecimal():
+            groups["digits", code - unicodedata.decimal(c)].append(c)
+            continue
+        block = next((a for a, b in ((0x4E00, 0xA000), (0xAC00, 0xD7A4)) if a <= code < b), code >> 8)
+        cased = _small(c.upper()) == c != c.upper()
+        if not cased and unicodedata.category(c) in ("Ll", "Lu"):
+            block = code >> 12
+        groups[unicodedata.name(c, "").split(" ")[0], block, cased, unicodedata.decomposition(c) != ""].append(c)
+    alone = {cased: [g[0] for k, g in groups.items() if len(g) == 1 and (k[2:3] == (True,)) == cased] for cased in (True, False)}
+    alphabets = [*("".join(g) for g in groups.values() if len(g) > 1), *map("".join, alone.values())]
+    return {c: (a, k) for a in alphabets for k, c in enumerate(a)}
+
+
+def _small(c: str) -> str:
+    """The small form of a capital, where the two are single characters that give each other."""
+    small = c.lower()
+    return small if len(small) == 1 and small.upper() == c else c
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    return _PLACES.get(c) or (None if c.isascii() else _other_places().get(c))
+
+
+def _mixed(values: list[int], sizes: list[int], key: bytes, back: bool = False) -> list[int]:
+    """A keyed permutation of all sequences whose k-th value lies below the k-th size (a Feistel network), or its inverse."""
     values, half = list(values), len(values) // 2
-    for turn in range(8):
+    for turn in reversed(range(8)) if back else range(8):
         fixed, changed = (range(half), range(half, len(values))) if turn % 2 else (range(half, len(values)), range(half))
         seed = key + bytes([turn]) + repr((sizes, [values[k] for k in fixed])).encode()
         stream = hashlib.shake_256(seed).digest(4 * len(changed) or 1)
         for n, k in enumerate(changed):
-            values[k] = (values[k] + int.from_bytes(stream[4 * n : 4 * n + 4], "little")) % sizes[k]
+            step = int.from_bytes(stream[4 * n : 4 * n + 4], "little")
+            values[k] = (values[k] + (-step if back else step)) % sizes[k]
     return values
 
 
+@lru_cache(maxsize=256)
+def _cycle(size: int, key: bytes) -> list[int]:
+    """What follows each value below `size` in a keyed order of them all."""
+    order = sorted(range(size), key=lambda v: hashlib.sha256(key + v.to_bytes(4, "little")).digest())
+    after = dict(zip(order, order[1:] + order[:1]))
+    return [after[v] for v in range(size)]
+
+
+def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
+    """The next sequence in a keyed order of all sequences whose k-th value lies below the k-th size."""
+    if len(values) == 1:
+        return [_cycle(sizes[0], key)[values[0]]]
+    values = _mixed(values, sizes, key)
+    for k, size in enumerate(sizes):
+        values[k] = (values[k] + 1) % size
+        if values[k]:
+            break
+    return _mixed(values, sizes, key, back=True)
+
+
 def permute_text(text: str, key: bytes) -> str:
     """Permute letters and digits within their alphabets; other characters and the cases stay."""
-    places = [(k, *_PLACES[c]) for k, c in enumerate(text.lower()) if c in _PLACES] if len(text.lower()) == len(text) else []
+    small = [_small(c) for c in text]
+    places = [(k, *place) for k, c in enumerate(small) if (place := _place(c))]
     drawn = permute([v for _, _, v in places], [len(a) for _, a, _ in places], key)
     result = list(text)
     for (k, alphabet, _), value in zip(places, drawn):
-        result[k] = alphabet[value].upper() if text[k].isupper() else alphabet[value]
+        result[k] = alphabet[value] if small[k] == text[k] else alphabet[value].upper()
     return "".join(result)
 
 
@@ -82,12 +150,12 @@ def _luhn(digits: str) -> bool:
 
 def _digits(text: str, first: int, key: bytes, checked: bool = False) -> str:
     """Permute the digits from the `first` on as one number, whatever stands between them; card numbers keep their validity."""
-    digits = "".join(c for c in text if c.isdigit())
+    digits = "".join(c for c in text if c.isdecimal())
     changed = digits[:first] + permute_text(digits[first:], key)
     while checked and _luhn(changed) != _luhn(digits):
         changed = digits[:first] + permute_text(changed[first:], key)
     new = iter(changed)
-    return "".join(next(new) if c.isdigit() else c for c in text)
+    return "".join(next(new) if c.isdecimal() else c for c in text)
 
 
 def _name_word(word: str, key: bytes) -> str:
@@ -106,7 +174,7 @@ def _name_word(word: str, key: bytes) -> str:
 
 def _may_name(word: str) -> bool:
     """Whether a word is written like a name: with a capital, or in a script without capitals."""
-    return word[0].isupper() or word[0].lower() == word[0].upper()
+    return word[0] == word[0].title()
 
 
 def _name_end(text: str, start: int) -> int:
@@ -114,7 +182,7 @@ def _name_end(text: str, start: int) -> int:
     first = word = _LETTERS.match(text, start)
     end, n_caseless = first.end(), 0
     while True:
-        n_caseless += word[0].lower() == word[0].upper()
+        n_caseless += word[0][0].lower() == word[0][0].title()
         at = word.end() + (len(word[0]) == 1 and text.startswith(".", word.end()))
         joined = text[at : at + 1] in ("-", "'", "’")
         word = _LETTERS.match(text, at + 1) if joined or text[at : at + 1] in (" ", "\xa0") else None
@@ -158,7 +226,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         address, top = value.rsplit(".", 1)
         return f"{permute_text(address, key)}.{top}"
     if kind == "ip":
-        return ".".join(map(str, permute([int(v) for v in value.split(".")], [256] * 4, key)))
+        changed = ".".join(map(str, permute([int(v) for v in value.split(".")], [256] * 4, key)))
+        digit = next(c for c in reversed(value) if c.isdecimal())
+        return changed.translate({48 + k: ord(digit) - int(digit) + k for k in range(10)})
     if kind == "phone":
         country = re.match(r"\+(\d+)[ .(-]", value)
         return _digits(value, len(country[1]) if country else 0, key)

@@ -204,8 +204,25 @@ def test_every_mention_of_a_name_gets_the_same_surrogate():
     assert found == expected and words["OKAFOR"] == words["Okafor"].upper()
 
 
+def test_no_value_of_any_script_is_its_own_surrogate():
+    names = ["José Łukasz", "王", "王小明", "محمد علي", "דוד כהן", "राम कुमार", "สมชาย", "김민준", "Ωμέγα", "Ёлкин", "Weiß", "J", "ÉMILE", "さくら", "გიორგი"]
+    for name in names:
+        found, n_replaced = surrogates.replace_values(f"Dr. {name}, again {name}.", b"k")
+        first, again = found.removeprefix("Dr. ").removesuffix(".").split(", again ")
+        assert n_replaced and len(first) == len(name) and first != name and (first == again or len(name) == 1)
+        letters = [(a, b) for a, b in zip(name, first) if a.isalpha()]
+        assert all(a != b for a, b in zip(name.split(), first.split())) and all(a.isupper() == b.isupper() for a, b in letters)
+    for value in ("+٩٦٦ ٥٥ ١٢٣ ٤٥٦٧", "१२३४५६७८९०", "١٠.١.٢.٣"):
+        found, n_replaced = surrogates.replace_values(value, b"k")
+        assert n_replaced == 1 and found != value and not re.search("[0-9]", found)
+
+
 def test_surrogates_are_a_permutation():
-    assert len({surrogates.permute_text(f"{k:03d}", b"k") for k in range(1000)}) == 1000
+    for key in (b"k", b"other"):
+        for size in (1, 2, 3):
+            values = [f"{k:0{size}d}" for k in range(10**size)]
+            changed = [surrogates.permute_text(v, key) for v in values]
+            assert sorted(changed) == values and all(a != b for a, b in zip(values, changed))
 
 
 def test_token_codes_give_back_every_id():
