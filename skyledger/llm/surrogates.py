@@ -15,6 +15,7 @@ replaced wherever the same document has it again, so that short mentions stay li
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import sys
 import unicodedata
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-KINDS = ("email", "ip", "phone", "number", "name")
+KINDS = ("email", "iban", "ip", "ipv6", "phone", "number", "name")
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
 #: Common first names by gender, Latin and then Cyrillic.
@@ -47,14 +48,33 @@ COMMON = frozenset(
 )
 TITLES = ("Mr", "Ms", "Dr", "Mrs", "Herr", "Frau")
 
+#: Characters of an IBAN by country.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
 _PLACES = {c: (a, k) for a in ALPHABETS for k, c in enumerate(a)}
+_IBAN = "|".join(rf"(?:{'|'.join([c, c.lower()][k] for c in of.split() for k in (0, 1))})[0-9]{{2}}(?:[ -]?[0-9A-Za-z]){{{n - 4}}}" for n, of in IBAN_SIZES.items())
+_HEX = "[0-9A-Fa-f]{1,4}"
+#: All eight groups, or a gap and three groups, or a gap after a group that addresses in use begin with.
+_IPV6 = (
+    rf"(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX})+::(?:{_HEX}(?::{_HEX})*)?|{_HEX}::{_HEX}(?::{_HEX})+|::{_HEX}(?::{_HEX})+"
+    rf"|(?:[23][0-9A-Fa-f]{{3}}|[Ff][C-Fc-f][0-9A-Fa-f]{{2}})::(?:{_HEX})?"
+)
+#: The first check, which all kinds share, rules out most places at once.
 _FOUND = re.compile(
-    r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?:(?<!\w)|(?=\+))(?:(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    rf"|(?P<iban>(?=[A-Za-z]{{2}}[0-9]{{2}})(?:{_IBAN})(?!\w))"
+    rf"|(?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f]{{0,4}}:)(?:{_IPV6})(?![\w:]|\.\d))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d))"
+    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[.-]\d{4}(?!\d)"
+    r"|(?<![\w.])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w]|[ .-]\d)|(?<![\w.])(?=(?:\.?\d){9,15}(?![\w]|\.\d))0\d{1,4}(?:\.\d{2,8})+)"
     r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w]))"
     rf"|(?P<name>(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES)}|and|und|or|oder)\b)[^\W\d_]+"
-    rf"|\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_]))"
+    rf"|\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_])))"
 )
 
 
@@ -219,19 +239,44 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     return sorted(found + mentions)
 
 
+def _iban(value: str, key: bytes) -> str:
+    """Permute what follows the country and the check digits; these are made to be as right or wrong as they were."""
+
+    def due(account: str) -> int:
+        return 98 - int("".join(str(int(c, 36)) for c in account + value[:2] + "00" if c.isalnum())) % 97
+
+    account = permute_text(value[4:], key + value[:2].upper().encode())
+    return f"{value[:2]}{(due(account) + int(value[2:4]) - due(value[4:])) % 100:02d}{account}"
+
+
+def _ipv6(value: str, key: bytes) -> str:
+    """Permute the address, whatever its notation; the surrogate has all eight groups."""
+    try:
+        address = ipaddress.IPv6Address(value).packed
+    except ValueError:
+        return value
+    groups = permute([int.from_bytes(address[k : k + 2]) for k in range(0, 16, 2)], [65536] * 8, key)
+    changed = ":".join(f"{g:x}" for g in groups)
+    return changed.upper() if value.isupper() else changed
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of one value; equal values in other notations get the same one."""
     key = hashlib.sha256(key + kind.encode()).digest()
     if kind == "email":
         address, top = value.rsplit(".", 1)
         return f"{permute_text(address, key)}.{top}"
+    if kind == "iban":
+        return _iban(value, key)
+    if kind == "ipv6":
+        return _ipv6(value, key)
     if kind == "ip":
         changed = ".".join(map(str, permute([int(v) for v in value.split(".")], [256] * 4, key)))
         digit = next(c for c in reversed(value) if c.isdecimal())
         return changed.translate({48 + k: ord(digit) - int(digit) + k for k in range(10)})
     if kind == "phone":
-        country = re.match(r"\+(\d+)[ .(-]", value)
-        return _digits(value, len(country[1]) if country else 0, key)
+        country = re.match(r"\+(\d+)[ .(-]|(1)[ .-]", value)
+        return _digits(value, len(country[1] or country[2]) if country else 0, key)
     if kind == "number":
         return _digits(value, 0, key, checked=True)
     return _LETTERS.sub(lambda word: word[0] if word[0] in PARTICLES else _name_word(word[0], key), value)

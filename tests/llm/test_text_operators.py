@@ -6,6 +6,7 @@ All texts, names, numbers and keys here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import os
 import re
 from collections import defaultdict
@@ -217,6 +218,26 @@ def test_no_value_of_any_script_is_its_own_surrogate():
         assert n_replaced == 1 and found != value and not re.search("[0-9]", found)
 
 
+def test_accounts_dotted_phones_and_ipv6_keep_their_format():
+    def changed(value: str) -> str:
+        found, n_replaced = surrogates.replace_values(f"<{value}> and {value}.", b"k")
+        first, again = found[1:-1].split("> and ")
+        assert n_replaced == 2 and first == again != value
+        return first
+
+    for account in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"):
+        found = changed(account).replace(" ", "")
+        assert found[:2] == account[:2] and int("".join(str(int(c, 36)) for c in found[4:] + found[:4])) % 97 == 1
+    for phone in ("555.123.4567", "1.555.123.4567", "01.23.45.67.89", "(555) 123.4567"):
+        assert re.sub(r"\d", "0", changed(phone)) == re.sub(r"\d", "0", phone)
+    assert changed("555.123.4567").split(".") == changed("555-123-4567").split("-")
+    for address in ("2001:db8::1", "fe80::1ff:fe23:4567:890a", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "2a00:1450:4001::"):
+        assert ipaddress.IPv6Address(changed(address))
+    assert changed("2001:db8::1") == changed("2001:0db8:0:0:0:0:0:1")
+    plain = "At 12:30:45 on 12.05.2024, std::vector a[1::2] b[::2] of version 10.15.7 cost 123.456.789"
+    assert surrogates.replace_values(plain, b"k") == (plain, 0)
+
+
 def test_surrogates_are_a_permutation():
     for key in (b"k", b"other"):
         for size in (1, 2, 3):
