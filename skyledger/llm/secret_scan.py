@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 KINDS = ("assign", "access", "hex", "random")
-CHARS_PER_TOKEN = 2.2
+#: What random strings stay below.  Long compounds and words in capitals have short tokens too, so strings of letters only
+#: need fewer characters per token: the second limit is for small letters, the third for capitals.
+CHARS_PER_TOKEN = (2.2, 2.15, 2.0)
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -24,7 +26,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|(?=.*[a-z][A-Z].*[a-z][A-Z])")
+_LETTER = re.compile(r"[A-Za-z]")
+_MIXED = re.compile(r"(?=.*[0-9])|(?=.*[a-z][A-Z].*[a-z][A-Z])")
 #: How byte-level vocabularies of this family split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,11 +48,11 @@ def find_secrets(text: str, vocabulary) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     base = list(found)
     for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in base) or not _MIXED.match(m[0]):
+        if any(start < m.end() and m.start() < end for start, end, _ in base) or not _LETTER.search(m[0]):
             continue
         if _DIGEST.fullmatch(m[0]) or _UUID.fullmatch(m[0]):
             continue
-        if len(m[0]) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(m[0])):
+        if len(m[0]) < CHARS_PER_TOKEN[0 if _MIXED.match(m[0]) else 1 + m[0].isupper()] * len(vocabulary.encode_ordinary(m[0])):
             found.append((m.start(), m.end(), "random"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -9,6 +9,7 @@ import hashlib
 import ipaddress
 import os
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -183,6 +184,20 @@ def test_secrets_by_pattern_and_by_token_length(spark):
     assert found == {0: [("assign", 0, 19)], 1: [], 2: [("random", 4, 24)], 3: [], 4: [("access", 0, 22)]}
 
 
+def share_found(characters: str, length: int) -> float:
+    """Of 300 random strings, the share that counts as secret in a sentence."""
+    vocabulary = secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    draw = np.random.RandomState(length)
+    texts = [f"it is {''.join(draw.choice(list(characters), length))} now" for _ in range(300)]
+    return np.mean([secret_scan.find_secrets(t, vocabulary) == [(6, 6 + length, "random")] for t in texts])
+
+
+def test_random_strings_of_letters_only_are_secrets():
+    assert all(share_found(letters, n) > 0.9 for letters in (string.ascii_lowercase, string.ascii_uppercase) for n in (20, 30, 40))
+    words = "Rechtsschutzversicherungsgesellschaften GESCHWINDIGKEITSBEGRENZUNG MULTIPLE_CHOICE_ANSWER_KEY electroencephalographically /usr/share/documentation/examples ----------------------"
+    assert secret_scan.find_secrets(words, secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))) == []
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     text = "Write to ana.b7@mail.example.com or +1 (212) 555-0101, card 4111 1111 1111 1111, host 10.0.0.7. Mrs. Maria Lopez"
     docs = spark.createDataFrame([(1, text), (2, "ana.b7@mail.example.com"), (3, None)], "doc_id long, text string")
