@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary covers ordinary words and names with few tokens.  A random string
 falls apart into short pieces, so few characters per token mark keys and passwords of any
-format.  Digests of usual lengths and UUIDs are no secrets and are left out of that test.
+format.  Digests of usual lengths, UUIDs and times are no secrets and are left out of that
+test.
 """
 
 from __future__ import annotations
@@ -19,15 +20,19 @@ KINDS = ("assign", "access", "hex", "random")
 #: What random strings stay below.  Long compounds and words in capitals have short tokens too, so strings of letters only
 #: need fewer characters per token: the second limit is for small letters, the third for capitals.
 CHARS_PER_TOKEN = (2.2, 2.15, 2.0)
+#: The same limits for strings under 20 and under 16 characters: the fewer tokens, the more their length varies.
+SHORT_CHARS_PER_TOKEN = (1.8, 1.8, 1.8)
+SHORTEST_CHARS_PER_TOKEN = (1.8, 1.6, 1.6)
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _LETTER = re.compile(r"[A-Za-z]")
 _MIXED = re.compile(r"(?=.*[0-9])|(?=.*[a-z][A-Z].*[a-z][A-Z])")
+_TIME = re.compile(r"[12][0-9]{3}-?[0-9]{2}-?[0-9]{2}T[0-9-]*Z?")
 #: How byte-level vocabularies of this family split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,9 +55,10 @@ def find_secrets(text: str, vocabulary) -> list[tuple[int, int, str]]:
     for m in _CANDIDATE.finditer(text):
         if any(start < m.end() and m.start() < end for start, end, _ in base) or not _LETTER.search(m[0]):
             continue
-        if _DIGEST.fullmatch(m[0]) or _UUID.fullmatch(m[0]):
+        if _DIGEST.fullmatch(m[0]) or _UUID.fullmatch(m[0]) or _TIME.fullmatch(m[0]):
             continue
-        if len(m[0]) < CHARS_PER_TOKEN[0 if _MIXED.match(m[0]) else 1 + m[0].isupper()] * len(vocabulary.encode_ordinary(m[0])):
+        limits = SHORTEST_CHARS_PER_TOKEN if len(m[0]) < 16 else SHORT_CHARS_PER_TOKEN if len(m[0]) < 20 else CHARS_PER_TOKEN
+        if len(m[0]) < limits[0 if _MIXED.match(m[0]) else 1 + m[0].isupper()] * len(vocabulary.encode_ordinary(m[0])):
             found.append((m.start(), m.end(), "random"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 

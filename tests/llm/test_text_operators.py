@@ -198,6 +198,13 @@ def test_random_strings_of_letters_only_are_secrets():
     assert secret_scan.find_secrets(words, secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))) == []
 
 
+def test_short_random_strings_are_secrets():
+    assert all(share_found(string.ascii_letters + string.digits, n) > 0.95 for n in (12, 14, 16, 19))
+    assert share_found(string.ascii_uppercase, 16) > 0.9
+    words = "responsibility ADMINISTRATION przeciwdzialanie covid-19-vaccine 2024-01-15T10:30:00 chapter-12-notes 4111111111111111"
+    assert secret_scan.find_secrets(words, secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))) == []
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     text = "Write to ana.b7@mail.example.com or +1 (212) 555-0101, card 4111 1111 1111 1111, host 10.0.0.7. Mrs. Maria Lopez"
     docs = spark.createDataFrame([(1, text), (2, "ana.b7@mail.example.com"), (3, None)], "doc_id long, text string")
