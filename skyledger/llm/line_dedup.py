@@ -1,11 +1,12 @@
 """Delete runs of lines that an earlier document, or an earlier place, already has.
 
-Lines become numbers, and prefix doubling ranks the suffixes of the documents' number
-sequences: ranks of runs of n lines, taken in pairs, give the ranks of runs twice as long,
-in order.  Suffixes of equal rank are neighbours in the suffix array and share a prefix of
-that many lines, so each rank is one interval of common prefixes.  Doubling stops at the
-shortest run that counts: every longer repeated run consists of such runs, so their union
-is the union of all maximal repeated runs.  Of each interval the first copy stays.
+Lines become numbers, and the suffixes of the documents' number sequences are ranked by
+ever longer prefixes: the ranks of runs of n lines at two neighbouring places give the rank
+of the run one line longer, in order.  Suffixes of equal rank are neighbours in the suffix
+array and share a prefix of that many lines, so each rank is one interval of common
+prefixes.  Ranking stops at the number of lines from which every run counts: every longer
+repeated run consists of such runs, so their union is the union of all maximal repeated
+runs.  Shorter runs count if they have enough words.  Of each interval the first copy stays.
 
 Lines that occur once are dropped before the first ranking, since no repeated run has any.
 """
@@ -26,7 +27,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """All documents with later copies of line runs deleted, and n_dropped, the number of lines deleted.
 
-    A run counts from `min_lines` lines on, and a single line from `long_line_words` words on.
+    A run counts from `min_lines` lines on, and a shorter one, or a single line, from
+    `long_line_words` words on.
     Blank lines are no part of a run and always stay.  The first copy is the one of the
     smallest identifier (NULL first), then of the earliest line.  Rows that repeat both
     identifier and text count as one document.  A column named n_dropped is overwritten.
@@ -40,12 +42,11 @@ def drop_repeated_lines(
     rows = stored(rows, "lines")
     ranks = _ranked(rows.groupBy("code").count().where("count > 1").select("code"), ["code"])
     singles = stored(rows.join(ranks, "code").select("id", "content", "place", "line", "words", "rank").distinct(), "repeated-lines")
-    runs, length = singles.select("id", "content", "place", "rank"), 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        runs, length = _longer(runs, step), length + step
-    late = _later_copies(runs).select("id", "content", F.explode(F.sequence("place", F.col("place") + (min_lines - 1))).alias("place"))
-    late = late.union(_later_copies(singles.where(F.col("words") >= long_line_words)).select("id", "content", "place"))
+    runs = singles.select("id", "content", "place", "rank", "words", F.col("words").alias("last"))
+    late = _later_copies(runs if min_lines <= 1 else runs.where(F.col("words") >= long_line_words), 1)
+    for length in range(2, min_lines + 1):
+        runs = _longer(runs)
+        late = late.union(_later_copies(runs if length == min_lines else runs.where(F.col("words") >= long_line_words), length))
     places = singles.select("id", "content", "place", "line")
     same = [F.col("p.id").eqNullSafe(F.col("d.id")), F.col("p.content") == F.col("d.content")]
     dropped = late.distinct().alias("d").join(places.alias("p"), [*same, F.col("p.place") == F.col("d.place")]).select("p.id", "p.content", "p.line")
@@ -63,16 +64,20 @@ def _ranked(keys: DataFrame, columns: list[str]) -> DataFrame:
     return stored(keys.orderBy(*columns).withColumn("rank", F.monotonically_increasing_id()), "ranks")
 
 
-def _longer(runs: DataFrame, step: int) -> DataFrame:
-    """Rank runs that are `step` lines longer, by the ranks of the runs that begin at both ends; unrepeated ones go."""
-    ahead = runs.select(F.col("id").alias("_id"), F.col("content").alias("_content"), (F.col("place") - step).alias("_place"), F.col("rank").alias("then"))
+def _longer(runs: DataFrame) -> DataFrame:
+    """Rank runs that are one line longer, by the ranks of the runs that begin at both places; unrepeated ones go."""
+    ahead = runs.select(
+        F.col("id").alias("_id"), F.col("content").alias("_content"), (F.col("place") - 1).alias("_place"), F.col("rank").alias("then"), F.col("last").alias("_last")
+    )
     at = F.col("id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")) & (F.col("place") == F.col("_place"))
-    pairs = stored(runs.join(ahead, at).select("id", "content", "place", F.col("rank").alias("now"), "then"), "run-pairs")
+    words = (F.col("words") + F.col("_last")).alias("words")
+    pairs = stored(runs.join(ahead, at).select("id", "content", "place", F.col("rank").alias("now"), "then", words, F.col("_last").alias("last")), "run-pairs")
     ranks = _ranked(pairs.groupBy("now", "then").count().where("count > 1").select("now", "then"), ["now", "then"])
-    return stored(pairs.join(ranks, ["now", "then"]).select("id", "content", "place", "rank"), "runs")
+    return stored(pairs.join(ranks, ["now", "then"]).select("id", "content", "place", "rank", "words", "last"), "runs")
 
 
-def _later_copies(runs: DataFrame) -> DataFrame:
-    """The runs of each rank but the first."""
+def _later_copies(runs: DataFrame, length: int) -> DataFrame:
+    """The places of all lines in the runs of each rank but the first."""
     first = runs.groupBy("rank").agg(F.min(F.struct("id", "content", "place")).alias("first"))
-    return runs.join(stored(first, "first-copies"), "rank").where(~F.struct("id", "content", "place").eqNullSafe(F.col("first")))
+    late = runs.join(stored(first, "first-copies"), "rank").where(~F.struct("id", "content", "place").eqNullSafe(F.col("first")))
+    return late.select("id", "content", F.explode(F.sequence("place", F.col("place") + (length - 1))).alias("place"))

@@ -184,6 +184,16 @@ def test_secrets_by_pattern_and_by_token_length(spark):
     assert found == {0: [("assign", 0, 19)], 1: [], 2: [("random", 4, 24)], 3: [], 4: [("access", 0, 22)]}
 
 
+def test_two_repeated_lines_go_if_they_have_enough_words(spark):
+    first, second, short = sentence(21, 15), sentence(22, 10), sentence(23, 9)
+    rows = [(1, f"{first}\n{second}\nend\n{first}\n{short}"), (2, f"a\n{first}\n\n{second}\nb"), (3, f"{first}\n{short}\nc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("a\n\nb", 2), 3: (rows[2][1], 0)}
+    four = spark.createDataFrame([(k, f"{first}\nx\n{short}\ny{k}") for k in (1, 2)], "doc_id long, text string")
+    assert [r.n_dropped for r in line_dedup.drop_repeated_lines(four, min_lines=4).orderBy("doc_id").collect()] == [0, 3]
+
+
 def share_found(characters: str, length: int) -> float:
     """Of 300 random strings, the share that counts as secret in a sentence."""
     vocabulary = secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
