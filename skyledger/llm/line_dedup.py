@@ -30,7 +30,7 @@ def drop_repeated_lines(
     A run counts from `min_lines` lines on, and a shorter one, or a single line, from
     `long_line_words` words on.
     Blank lines are no part of a run and always stay.  The first copy is the one of the
-    smallest identifier (NULL first), then of the earliest line.  Rows that repeat both
+    smallest identifier (NULL first), then of the earliest line; copies that overlap it leave it whole.  Rows that repeat both
     identifier and text count as one document.  A column named n_dropped is overwritten.
     """
     key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content")]
@@ -77,7 +77,9 @@ def _longer(runs: DataFrame) -> DataFrame:
 
 
 def _later_copies(runs: DataFrame, length: int) -> DataFrame:
-    """The places of all lines in the runs of each rank but the first."""
+    """The places of all lines in the runs of each rank but the first, without those that the first has too."""
     first = runs.groupBy("rank").agg(F.min(F.struct("id", "content", "place")).alias("first"))
     late = runs.join(stored(first, "first-copies"), "rank").where(~F.struct("id", "content", "place").eqNullSafe(F.col("first")))
-    return late.select("id", "content", F.explode(F.sequence("place", F.col("place") + (length - 1))).alias("place"))
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content"))
+    start = F.when(same, F.greatest("place", F.col("first.place") + length)).otherwise(F.col("place"))
+    return late.select("id", "content", F.explode(F.sequence(start, F.col("place") + (length - 1))).alias("place"))

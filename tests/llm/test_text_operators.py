@@ -194,6 +194,12 @@ def test_two_repeated_lines_go_if_they_have_enough_words(spark):
     assert [r.n_dropped for r in line_dedup.drop_repeated_lines(four, min_lines=4).orderBy("doc_id").collect()] == [0, 3]
 
 
+def test_copies_that_overlap_the_first_leave_it_whole(spark):
+    docs = spark.createDataFrame([(1, "a\na\na\na"), (2, "b\nc\nb\nc\nb\nc"), (3, "a\na\na")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: "a\na\na", 2: "b\nc\nb", 3: ""}
+
+
 def share_found(characters: str, length: int) -> float:
     """Of 300 random strings, the share that counts as secret in a sentence."""
     vocabulary = secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
