@@ -3,8 +3,9 @@
 The windows of the benchmark (ten words; an item of fewer words is one window) go to the
 tasks as a sorted hash set together with their words.  Documents are scanned once, every
 window of words is looked up, and a hit counts only after its words have been compared.
-The set is broadcast in blocks of a bounded number of windows: a larger benchmark means
-more scans, never a larger broadcast.
+The set is broadcast in blocks of a bounded number of windows, where a window that several
+items share counts once for each: a larger benchmark means more scans, never a larger
+broadcast.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _HIT_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("it
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """One row per distinct window and item: hash, words (normalised text), length, item."""
+    """One row per distinct window and item: words (normalised text), length, item."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,8 +49,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS, id_col: st
                     yield pa.RecordBatch.from_pydict({"words": pa.array(texts, pa.binary()), "length": pa.array(lengths, pa.int32()), "item": pa.array(owners, pa.string())})
 
     rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col))
-    windows = rows.mapInArrow(cut, "words binary, length int, item string").distinct()
-    return windows.groupBy("words", "length").agg(F.collect_set("item").alias("items"))
+    return rows.mapInArrow(cut, "words binary, length int, item string").distinct()
 
 
 def _normalised(data: np.ndarray) -> bytes:
@@ -60,11 +60,12 @@ class WindowSet:
     """Sorted window hashes by length, with the words and items of each."""
 
     def __init__(self, rows: list) -> None:
-        by_length: dict[int, list] = {}
-        for words, length, items in rows:
-            by_length.setdefault(length, []).append((bytes(words), sorted(items) or [None]))
+        by_length: dict[int, dict[bytes, list]] = {}
+        for words, length, item in rows:
+            by_length.setdefault(length, {}).setdefault(bytes(words), []).append(item)
         self.lengths = {}
-        for length, windows in by_length.items():
+        for length, owners in by_length.items():
+            windows = list(owners.items())
             joined = pa.array([w.decode("utf-8", "replace") for w, _ in windows], pa.large_string())
             hashes = np.concatenate([find_words(data, offsets).windows(length)[0] for _, _, data, offsets in slices(joined)])
             order = np.argsort(hashes, kind="stable")
@@ -100,7 +101,7 @@ def mark_contamination(
     spark = docs.sparkSession
     marked = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "hits": F.lit(None).cast(HITS)})
     for block in range(max(1, blocks)):
-        part = windows.where(F.pmod(F.xxhash64("words"), F.lit(max(1, blocks))) == block)
+        part = windows.where(F.pmod(F.xxhash64("words", "item"), F.lit(max(1, blocks))) == block)
         known = spark.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()])
         marked = _scan(marked, known, text_col)
         if blocks > 1:

@@ -101,6 +101,15 @@ def test_contamination_matches_a_plain_search(spark, docs, block):
     assert rows.count() == len(ROWS)
 
 
+def test_items_that_share_a_window_are_spread_over_the_blocks(spark):
+    header = sentence(12, 10)
+    benchmark = spark.createDataFrame([(k, header) for k in range(60)], "item_id long, text string")
+    assert decontamination.benchmark_windows(benchmark).count() == 60
+    docs = spark.createDataFrame([(1, f"so {header} on")], "doc_id long, text string")
+    hits = decontamination.mark_contamination(docs, benchmark, block_windows=20).first().hits
+    assert sorted((h.start, h.end, int(h.item)) for h in hits) == [(1, 11, k) for k in range(60)]
+
+
 def test_cut_passages_leaves_the_rest_of_the_text(spark):
     passage = sentence(5, 20)
     docs = spark.createDataFrame([(1, f"Before, {shout(passage)}! After.")], "doc_id long, text string")
