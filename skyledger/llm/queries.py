@@ -15,6 +15,7 @@ from skyledger.llm import (
     mixing,
     near_dedup,
     quality,
+    repeated_passages,
     secret_scan,
     surrogates,
     token_store,
@@ -112,3 +113,9 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def line_copies_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the line runs that earlier documents already have."""
     return line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that stand anywhere else too, and what is left of it."""
+    left = repeated_passages.drop_repeated_passages(table(spark, folder, "documents"), length=200, keep_first=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
