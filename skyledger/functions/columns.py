@@ -51,6 +51,11 @@ def utc_date(seconds: int) -> dt.date:
     return dt.date(1970, 1, 1) + dt.timedelta(days=seconds // SECONDS_PER_DAY)
 
 
+def first_second(date: dt.date) -> int:
+    """The first epoch second of a UTC date."""
+    return (date - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY
+
+
 def track_key(icao24: Column, time_position: Column) -> Column:
     """Trajectory key '<icao24>_<time_position>' with an integer time; NULL if either is NULL."""
     return F.concat(icao24, F.lit("_"), time_position.cast("string"))

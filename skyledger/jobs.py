@@ -51,15 +51,26 @@ def stored_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return alert_rows(spark, folder)
+    """Overwrite the alerts mart; returns what it holds."""
+    wh, staged = new_warehouse(spark, "flight-alerts"), staged_rows(spark, folder)
+    with wh.together():
+        wh.overwrite("latest", curation.latest_counts(staged.filter("is_latest")))
+        wh.overwrite("flight_alerts", al.flight_alerts(staged, keep=("extracted_at", "time_position")))
+    return wh.read("flight_alerts", columns=True)
 
 
 def country_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.country_traffic(staged_rows(spark, folder))
+    """Overwrite the country-traffic mart; returns what it holds."""
+    wh = new_warehouse(spark, "country-traffic")
+    wh.overwrite("country_traffic", marts.country_traffic(staged_rows(spark, folder)))
+    return marts.in_traffic_order(wh.read("country_traffic", columns=True))
 
 
 def altitude_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.altitude_buckets(staged_rows(spark, folder))
+    """Overwrite the altitude-buckets mart; returns what it holds."""
+    wh = new_warehouse(spark, "altitude-buckets")
+    wh.overwrite("altitude_buckets", marts.altitude_buckets(staged_rows(spark, folder)))
+    return wh.read("altitude_buckets", columns=True).orderBy("altitude_range")
 
 
 def current_flights(spark: SparkSession, folder: str, countries=None) -> DataFrame:
@@ -250,7 +261,7 @@ def decode_states(spark: SparkSession, folder: str) -> DataFrame:
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every distinct landed file; files that are not ok go to the quarantine table."""
     wh = new_warehouse(spark, "validate")
-    checked = payloads.validate_payloads(payloads.distinct_files(tables.read_landed_payloads(spark, folder)))
+    checked = wh.spool(payloads.validate_payloads(payloads.distinct_files(tables.read_landed_payloads(spark, folder))), "validated")
     wh.append("quarantine", checked.filter(F.col("status") != F.lit(payloads.STATUS_OK)), "validate")
     return checked
 
@@ -268,8 +279,9 @@ def curate_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_flights(spark: SparkSession, folder: str) -> DataFrame:
     wh = seeded_warehouse(spark, folder, "stage", history=False)
-    curation.curate_dates(wh)
-    curation.refresh_staging(wh)
+    with wh.together():
+        curation.curate_dates(wh)
+        curation.remember_latest(wh, curation.refresh_staging(wh))
     return wh.read("staged", columns=True)
 
 

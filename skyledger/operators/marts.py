@@ -13,25 +13,42 @@ BUCKET_WIDTH_M = 2000
 TRAFFIC_KEYS = ["origin_country", "on_ground", "is_latest"]
 
 
-def traffic_counts(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Staged rows per (country, ground flag, newest flag), optionally per extra keys."""
-    return staged.groupBy(*by, *TRAFFIC_KEYS).agg(F.count(F.lit(1)).alias("num_flights"))
-
-
 def country_traffic(staged: DataFrame) -> DataFrame:
     """Staged rows per (country, ground flag, newest flag) and the group count per country.
 
     country_total_weight counts groups, not flights: the window runs over the
     grouped rows (at most six per country), so it never sees the raw volume.
     """
-    return country_traffic_from_counts(traffic_counts(staged))
+    return _weighted(staged.groupBy(*TRAFFIC_KEYS).agg(F.count(F.lit(1)).alias("num_flights")))
+
 
+def ground_counts(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows per (country, ground flag) and extra keys, whatever second is the newest."""
+    return staged.groupBy(*by, "origin_country", "on_ground").agg(F.count(F.lit(1)).alias("num_flights"))
 
-def country_traffic_from_counts(counts: DataFrame) -> DataFrame:
-    """country_traffic from partial counts (e.g. per day), summed per group first."""
-    grouped = counts.groupBy(*TRAFFIC_KEYS).agg(F.sum("num_flights").cast("bigint").alias("num_flights"))
+
+def country_traffic_from_counts(counts: DataFrame, latest: DataFrame) -> DataFrame:
+    """country_traffic from the counts of all rows and those of the newest second's rows.
+
+    The newest second's rows are taken off the other rows of their country and ground flag,
+    so the counts of older dates never change when a newer second arrives.
+    """
+    def flagged(rows: DataFrame, newest: bool, sign: int) -> DataFrame:
+        return rows.select("origin_country", "on_ground", F.lit(newest).alias("is_latest"), (F.col("num_flights") * sign).alias("n"))
+
+    parts = flagged(counts, False, 1).union(flagged(latest, False, -1)).union(flagged(latest, True, 1))
+    total = parts.groupBy(*TRAFFIC_KEYS).agg(F.sum("n").cast("bigint").alias("num_flights"))
+    return _weighted(total.filter(F.col("num_flights") > 0))
+
+
+def _weighted(grouped: DataFrame) -> DataFrame:
     per_country = Window.partitionBy("origin_country")
-    return grouped.withColumn("country_total_weight", F.count(F.lit(1)).over(per_country)).orderBy(
+    return in_traffic_order(grouped.withColumn("country_total_weight", F.count(F.lit(1)).over(per_country)))
+
+
+def in_traffic_order(traffic: DataFrame) -> DataFrame:
+    """Countries with most groups first."""
+    return traffic.orderBy(
         F.desc_nulls_last("country_total_weight"),
         F.asc_nulls_last("origin_country"),
         F.desc_nulls_last("on_ground"),

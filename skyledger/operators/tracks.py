@@ -19,7 +19,7 @@ PATH_SLICE_SECONDS = 3600
 
 
 def track_points(
-    staged: DataFrame, first_by: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()
+    staged: DataFrame, first_by: tuple[str, ...] = (), partition_by: tuple[str, ...] = (), keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One trajectory point per (aircraft, position second) from staged rows with a callsign.
 
@@ -28,8 +28,8 @@ def track_points(
     NULLs last.  `first_by` names columns that take precedence over that order
     (a stream orders by landing time and file first).  `partition_by` names
     columns that split the rule into independent groups (one point per key per
-    snapshot, say) and are kept in the output.  A NULL time_position gives no
-    key and no point.
+    snapshot, say) and are kept in the output, as are the `keep` columns.  A NULL
+    time_position gives no key and no point.
     """
     keyed = staged.filter(F.col("callsign").isNotNull() & F.col("time_position").isNotNull()).withColumn(
         "track_id", track_key(F.col("icao24"), F.col("time_position"))
@@ -45,7 +45,7 @@ def track_points(
     return (
         keyed.withColumn("_rank", F.row_number().over(first))
         .filter(F.col("_rank") == 1)
-        .select(*schemas.TRACK_COLUMNS, *partition_by)
+        .select(*schemas.TRACK_COLUMNS, *partition_by, *keep)
     )
 
 

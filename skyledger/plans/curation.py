@@ -1,19 +1,21 @@
 """Curate raw dates into the curated table and keep staging in step with it.
 
-Both steps work date by date.  Curated rows of a date depend only on that
-date's raw rows, and raw rows are only ever added, so the newest position time
-can only grow: a refresh rewrites staging for the dates with new curated rows
-plus, when the newest second moves, the dates that held the old newest rows.
+Both steps work date by date: curated rows of a date depend only on that date's raw rows,
+and staged rows only on their own curated row.  Whether a row is of the newest second is
+worked out on reading, so a newer second rewrites no older date.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions import epoch_date
 from skyledger.operators.cleaning import curate
-from skyledger.operators.staging import stage
-from skyledger.sources.store import BATCH_LOAD, Warehouse, in_dates
+from skyledger.operators.marts import ground_counts
+from skyledger.operators.staging import with_speed_kmh
+from skyledger.sources.store import Warehouse, in_dates
 
 
 def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
@@ -21,54 +23,42 @@ def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
 
     Exactly repeated raw rows share their snapshot time and hence their date, so
     de-duplicating date by date equals de-duplicating the whole archive.  Rows that a
-    stream has curated are among these raw rows, so its loads of the dates are replaced too.
+    stream has curated are among these raw rows, and are replaced with the rest of their date.
     """
     if dates is not None and not dates:
         return
-    raw = wh.read("raw", dates=dates)
-    loads = wh.read("curated", dates=dates).filter(F.col("load") != F.lit(BATCH_LOAD))
-    streamed = {r[0] for r in loads.select("snapshot_date").distinct().collect()}
-    if streamed:
-        shared = curate(wh.read("raw", dates=streamed).select(*schemas.RAW_COLUMNS))
-        wh.replace_all_loads("curated", shared, BATCH_LOAD, streamed)
-        raw = raw.filter(~F.coalesce(in_dates("snapshot_date", streamed), F.lit(False)))
-    wh.replace_dates("curated", curate(raw.select(*schemas.RAW_COLUMNS)), BATCH_LOAD)
+    curated = curate(wh.read("raw", dates=dates).select(*schemas.RAW_COLUMNS))
+    if dates is None:
+        wh.overwrite("curated", curated)
+    else:
+        wh.replace_dates("curated", curated, dates)
 
 
 def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
-    """Bring staging in step with curated; returns the dates rewritten (None: all).
+    """Stage the `changed` curated dates again; returns the dates rewritten (None: all)."""
+    if changed is None or not wh.exists("staged"):
+        wh.overwrite("staged", with_speed_kmh(wh.read("curated")))
+        return None
+    if changed:
+        wh.replace_dates("staged", with_speed_kmh(wh.read("curated", dates=changed)), changed)
+    return changed
 
-    `changed` names the curated dates rewritten since the last refresh; None
-    rebuilds staging from all curated rows, as does a missing record of the newest
-    second.  Call `remember_latest` once everything made from staging is complete:
-    until then, a repeated refresh corrects the same dates again.
-    """
-    def curated(dates=None):
-        return wh.read("curated", dates=dates).select(*schemas.CURATED_COLUMNS, "snapshot_date")
 
-    if changed is None or not wh.exists("staged") or not wh.exists("latest"):
-        wh.overwrite("staged", stage(curated()))
-        return None
-    if not changed:
-        return set()
-    held = wh.read("latest").collect()
-    previous = max((t for t, _ in held if t is not None), default=None)
-    candidate = curated(changed).agg(F.max("time_position")).collect()[0][0]
-    newest = max((t for t in (previous, candidate) if t is not None), default=None)
-    affected = set(changed)
-    if newest != previous:
-        affected |= {d for _, d in held}
-    rows = curated(affected)
-    wh.replace_partitions("staged", stage(rows, F.lit(newest).cast("bigint")))
-    return affected
+def latest_counts(newest: DataFrame) -> DataFrame:
+    """The newest second's staged rows counted by date, country and ground flag."""
+    dated = newest.withColumn("snapshot_date", epoch_date(F.unix_seconds("extracted_at")))
+    return ground_counts(dated, by=("time_position", "snapshot_date"))
 
 
 def remember_latest(wh: Warehouse, affected: set | None) -> None:
-    """Store the newest second and the dates holding it (a handful of rows) after a refresh of `affected` dates."""
+    """Count the rows of the newest second by date, country and ground flag, after `affected` dates were staged."""
+    if affected is not None and not affected:
+        return
+    staged = wh.read("staged", dates=affected)
+    newest = staged.filter(F.col("time_position") == staged.agg(F.max("time_position")).scalar())
+    counts = latest_counts(newest)
     if affected is not None:
-        if not affected:
-            return
-        affected = affected | {d for _, d in wh.read("latest").collect()}
-    flagged = wh.read("staged", dates=affected).filter(F.col("is_latest"))
-    pairs = flagged.select("time_position", "snapshot_date").distinct().collect()
-    wh.overwrite("latest", wh.spark.createDataFrame(sorted(map(tuple, pairs), key=str), schemas.LATEST))
+        others = wh.read("latest").filter(~F.coalesce(in_dates("snapshot_date", affected), F.lit(False)))
+        counts = wh.spool(others.unionByName(counts), "latest-seconds")
+        counts = counts.filter(F.col("time_position") == counts.agg(F.max("time_position")).scalar())
+    wh.overwrite("latest", counts)

@@ -2,12 +2,14 @@
 
 ingest -> curate the pending dates -> bring staging in step -> refresh the three
 marts -> append new trajectory points -> mark the raw loads done -> report row
-counts.  A raw load stays pending until a cycle finishes, so a cycle stopped by
+counts.  Curated rows, staging and marts go live together, when all of them are written:
+readers see the tables of the last complete cycle until then, also if a cycle fails.  A raw
+load stays pending until a cycle finishes, so a cycle stopped by
 a failure is completed by the next one; every step is safe to repeat.  A second
-cycle on the same landed files writes nothing new and reports the same counts.
+cycle on the same landed files parses and writes nothing new and reports the same counts.
 
 Work grows with the new data, not with history: curation, staging and the
-alerts mart are rewritten for the affected dates only, and the two aggregate
+alerts mart are rewritten for the dates with new rows only, and the two aggregate
 marts are summed from small per-date partial counts.
 """
 
@@ -23,7 +25,7 @@ from skyledger.operators.marts import (
     altitude_buckets_from_sums,
     bucket_sums,
     country_traffic_from_counts,
-    traffic_counts,
+    ground_counts,
 )
 from skyledger.operators.tracks import track_points
 from skyledger.plans.curation import curate_dates, refresh_staging, remember_latest
@@ -40,26 +42,30 @@ COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructFiel
 def refresh_marts(wh: Warehouse, affected: set | None = None) -> None:
     """Rewrite the alerts mart and per-date partial counts for `affected` dates (None: all),
     then overwrite country traffic and altitude buckets from the partial counts."""
-    staged = wh.read("staged")
+    if affected is not None and not affected and wh.exists("altitude_buckets"):
+        return
+    staged = wh.read("staged", dates=affected)
     date = ("snapshot_date",)
-    if affected is None:
-        wh.overwrite("flight_alerts", flight_alerts(staged, keep=date))
-        wh.overwrite("traffic_by_date", traffic_counts(staged, by=date))
-        wh.overwrite("buckets_by_date", bucket_sums(staged, by=date))
-    elif affected:
-        part = wh.read("staged", dates=affected)
-        wh.replace_partitions("flight_alerts", flight_alerts(part, keep=date))
-        wh.replace_partitions("traffic_by_date", traffic_counts(part, by=date))
-        wh.replace_partitions("buckets_by_date", bucket_sums(part, by=date))
-    wh.overwrite("country_traffic", country_traffic_from_counts(wh.read("traffic_by_date")))
+    parts = {
+        "flight_alerts": flight_alerts(staged, keep=(*date, "time_position")),
+        "traffic_by_date": ground_counts(staged, by=date),
+        "buckets_by_date": bucket_sums(staged, by=date),
+    }
+    for name, rows in parts.items():
+        if affected is None:
+            wh.overwrite(name, rows)
+        else:
+            wh.replace_dates(name, rows, affected)
+    wh.overwrite("country_traffic", country_traffic_from_counts(wh.read("traffic_by_date"), wh.read("latest")))
     wh.overwrite("altitude_buckets", altitude_buckets_from_sums(wh.read("buckets_by_date")))
 
 
 def refresh_derived(wh: Warehouse, changed: set | None = None) -> set | None:
-    """Bring staging and the marts in step with the `changed` curated dates; safe to repeat after a failure."""
-    affected = refresh_staging(wh, changed)
-    refresh_marts(wh, affected)
-    remember_latest(wh, affected)
+    """Bring staging and the marts in step with the `changed` curated dates; they go live together."""
+    with wh.together():
+        affected = refresh_staging(wh, changed)
+        remember_latest(wh, affected)
+        refresh_marts(wh, affected)
     return affected
 
 
@@ -77,10 +83,10 @@ def pending_raw(wh: Warehouse) -> tuple[set, set]:
     dates only until the first cycle over it has finished.
     """
     log = wh.read("cycle_log").select(F.col("raw_load").alias("load"))
-    stored = Warehouse(wh.spark, wh.root).read("raw")
+    stored = wh.read("raw", base=False)
     pairs = stored.select("load", "snapshot_date").distinct().join(log, "load", "left_anti").collect()
     loads, dates = {load for load, _ in pairs}, {d for _, d in pairs}
-    if "raw" in wh.bases and log.filter(F.col("load") == F.lit(BASE_LOAD)).isEmpty():
+    if wh.has_base("raw") and log.filter(F.col("load") == F.lit(BASE_LOAD)).isEmpty():
         base = wh.read("raw").filter(F.col("load") == F.lit(BASE_LOAD))
         loads.add(BASE_LOAD)
         dates |= {r[0] for r in base.select("snapshot_date").distinct().collect()}
@@ -88,13 +94,17 @@ def pending_raw(wh: Warehouse) -> tuple[set, set]:
 
 
 def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Run one cycle over the landed files (`schemas.LANDED`); returns each table's row count."""
     load_id = load_id or new_load_id()
+    wh.reload()
     ingest_payloads(wh, landed, load_id)
     loads, dates = pending_raw(wh)
-    curate_dates(wh, dates)
-    affected = refresh_derived(wh, dates)
-    new_rows = wh.read("staged", dates=None if affected is None else dates)
-    append_tracks(wh, track_points(new_rows.select(*schemas.STAGED_COLUMNS)), load_id)
+    if loads or not wh.exists("altitude_buckets"):
+        with wh.together():
+            curate_dates(wh, dates)
+            affected = refresh_derived(wh, dates)
+        new_rows = wh.read("staged", dates=None if affected is None else dates)
+        append_tracks(wh, track_points(new_rows), load_id)
     if loads:
         done = wh.spark.createDataFrame([(x,) for x in sorted(loads)], schemas.CYCLE_LOG)
         wh.append("cycle_log", done, load_id)

@@ -82,21 +82,14 @@ def keyed_once(tracks: DataFrame) -> DataFrame:
 def repair_tracks(wh: Warehouse) -> DataFrame:
     """Replace the stored trajectory table by its rows under valid keys, each once; returns the new table.
 
-    Rows without a position time go to `unkeyed_tracks`.  The repaired rows are complete on
-    disk before the table is replaced, and `track_repair` says so until that is done: a
-    repair cut off in between is finished by the next one.  A history read in place is
-    part of the table from then on, so it must no longer be given to this warehouse.
+    Rows without a position time go to `unkeyed_tracks`.  The repaired table is complete
+    before it takes the old one's place, so a repair cut off in between changes nothing.  A
+    history read in place is part of the new table, and no longer counts from then on.
     """
-    spool = f"{wh.root}/_spool/repaired-tracks"
-    if wh.read("track_repair").isEmpty():
-        stored = wh.read("tracks", columns=True)
-        keyed_once(stored).write.mode("overwrite").parquet(spool)
-        lost = stored.filter(F.col("time_position").isNull()).exceptAll(wh.read("unkeyed_tracks", columns=True))
-        wh.append("unkeyed_tracks", wh.spool(lost, "unkeyed-tracks"), "repair", replace=False)
-        wh.overwrite("track_repair", wh.spark.createDataFrame([(spool,)], schemas.TRACK_REPAIR))
-    wh.overwrite("tracks", wh.spark.read.schema(schemas.TRACKS).parquet(spool), "repaired")
-    wh.overwrite("track_repair", wh.spark.createDataFrame([], schemas.TRACK_REPAIR))
-    wh.bases.pop("tracks", None)
+    stored = wh.read("tracks", columns=True)
+    lost = stored.filter(F.col("time_position").isNull()).exceptAll(wh.read("unkeyed_tracks", columns=True))
+    wh.append("unkeyed_tracks", wh.spool(lost, "unkeyed-tracks"), "repair", replace=False)
+    wh.overwrite("tracks", keyed_once(stored), "repaired")
     return wh.read("tracks", columns=True)
 
 

@@ -20,6 +20,21 @@ from skyledger.session import new_load_id
 from skyledger.sources.store import Warehouse, key_date
 
 
+def stored_keys(wh: Warehouse, dates: set, exclude_load: str | None = None) -> DataFrame:
+    """(key_date, track_id) of the stored points whose keys are of `dates`, read through those dates only.
+
+    The keys of a history kept in place, which has no partitions of its own, are written
+    once as an index by key date (`track_keys`), so later loads do not scan that history.
+    """
+    stored = wh.read("tracks", dates=dates, base=False).filter(~F.col("load").eqNullSafe(F.lit(exclude_load)))
+    keys = stored.select("key_date", "track_id")
+    if wh.has_base("tracks"):
+        if not wh.exists("track_keys"):
+            wh.overwrite("track_keys", wh.bases["tracks"].select("track_id").filter(F.col("track_id").isNotNull()))
+        keys = keys.union(wh.read("track_keys", dates=dates).select("key_date", "track_id"))
+    return keys.filter(F.col("track_id").isNotNull())
+
+
 def unseen_points(
     wh: Warehouse, points: DataFrame, exclude_load: str | None = None, dates: set | None = None
 ) -> DataFrame:
@@ -31,11 +46,30 @@ def unseen_points(
     points = points.withColumn("key_date", key_date(F.col("track_id")))
     if dates is None:
         dates = {r[0] for r in points.select("key_date").distinct().collect()}
-    stored = wh.read("tracks", dates=dates)
-    if exclude_load is not None:
-        stored = stored.filter(F.col("load") != F.lit(exclude_load))
-    keys = stored.select("key_date", "track_id").filter(F.col("track_id").isNotNull())
-    return points.join(keys, ["key_date", "track_id"], "left_anti").select(*schemas.TRACK_COLUMNS)
+    return points.join(stored_keys(wh, dates, exclude_load), ["key_date", "track_id"], "left_anti").drop("key_date")
+
+
+def take_earlier_files(wh: Warehouse, points: DataFrame, load_id: str) -> None:
+    """Give stored points the values of a file that was received before the one they came from.
+
+    Files received at the same time may reach a stream in either order, or late.  `points`
+    carry received_at and file_name; a stored point of another load whose file comes later
+    in that order takes the new values and stays where it is.  Only the loads and dates with
+    such points are rewritten.
+    """
+    points = points.withColumn("key_date", key_date(F.col("track_id")))
+    dates = {r[0] for r in points.select("key_date").distinct().collect()}
+    stored = wh.read("tracks", dates=dates, base=False).filter((F.col("load") != F.lit(load_id)) & F.col("file_name").isNotNull())
+    columns = [*schemas.TRACK_COLUMNS, "received_at", "file_name"]
+    new = points.select("key_date", "track_id", F.struct(*columns).alias("new"))
+    pairs = stored.join(new, ["key_date", "track_id"]).filter(F.struct("new.received_at", "new.file_name") < F.struct("received_at", "file_name"))
+    earlier = wh.spool(pairs.select("key_date", "load", "track_id", "new"), "earlier-points")
+    for load in sorted(r[0] for r in earlier.select("load").distinct().collect()):
+        changes = earlier.filter(F.col("load") == F.lit(load)).select("key_date", "track_id", "new")
+        touched = {r[0] for r in changes.select("key_date").distinct().collect()}
+        rows = wh.read("tracks", dates=touched, base=False).filter(F.col("load") == F.lit(load)).join(changes, ["key_date", "track_id"], "left")
+        rows = rows.select(*[F.when(F.col("new").isNull(), F.col(c)).otherwise(F.col(f"new.{c}")).alias(c) for c in columns])
+        wh.append("tracks", wh.spool(rows, "corrected-points"), load)
 
 
 def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None) -> DataFrame:

@@ -76,10 +76,9 @@ ALTITUDE_BUCKETS = _struct([
     ("avg_velocity_in_range", T.DoubleType()),
 ])
 
-TRAFFIC_COUNTS = _struct([
+GROUND_COUNTS = _struct([
     ("origin_country", T.StringType()),
     ("on_ground", T.BooleanType()),
-    ("is_latest", T.BooleanType()),
     ("num_flights", T.LongType()),
 ])
 
@@ -134,13 +133,25 @@ ALERT_FEED = _struct([
     ("alert_level", T.StringType()),
 ])
 
-TRACK_REPAIR = _struct([
-    ("rows_at", T.StringType()),
-])
-
+# The rows of the newest position second, counted by date, country and ground flag.
 LATEST = _struct([
     ("time_position", T.LongType()),
     ("snapshot_date", T.DateType()),
+    ("origin_country", T.StringType()),
+    ("on_ground", T.BooleanType()),
+    ("num_flights", T.LongType()),
+])
+
+# The live versions of the rewritten tables, with the dates that each one holds.
+VERSIONS = _struct([
+    ("sequence", T.LongType()),
+    ("table_name", T.StringType()),
+    ("version", T.StringType()),
+    ("dates", T.ArrayType(T.DateType())),
+])
+
+TRACK_KEYS = _struct([
+    ("track_id", T.StringType()),
 ])
 
 CYCLE_LOG = _struct([

@@ -4,9 +4,10 @@ extend trajectories and refresh the marts after each micro-batch.
 One streaming query parses each file once; its foreachBatch writes, in order:
 raw rows, curated rows, bad files, then (optionally) alerts of the new rows, new
 trajectory points and the refreshed staging and marts.  Every write of micro-batch N goes to load
-`s<N>` with dynamic partition overwrite, so a batch replayed after a failure
+`s<N>`, so a batch replayed after a failure
 replaces its own output instead of adding to it; the query checkpoint makes the
-source resume exactly after the last committed batch.
+source resume exactly after the last committed batch.  Files that were handled before, by
+the stream or by a batch refresh, are left out before they are parsed.
 
 Exactly repeated raw rows count once across the whole stream: a batch's rows
 are de-duplicated among themselves and against raw rows of earlier loads with
@@ -26,9 +27,10 @@ from skyledger.functions import epoch_date
 from skyledger.operators.cleaning import curate
 from skyledger.operators.staging import with_speed_kmh
 from skyledger.operators.tracks import track_points
+from skyledger.plans.ingest import quarantined, unhandled_files
 from skyledger.plans.refresh import refresh_derived
-from skyledger.plans.track_loads import unseen_points
-from skyledger.sources.payloads import STATUS_OK, decode_states, parse_payloads
+from skyledger.plans.track_loads import take_earlier_files, unseen_points
+from skyledger.sources.payloads import decode_states, parse_payloads
 from skyledger.sources.store import Warehouse
 from skyledger.streaming.alerts import alert_feed
 
@@ -66,19 +68,17 @@ class BatchWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         load = batch_load_id(epoch_id)
-        parsed = parse_payloads(batch).persist()
+        for wh in {id(w): w for w in (self.wh, self.tracks) if w is not None}.values():
+            wh.reload()
+        parsed = parse_payloads(unhandled_files(self.wh, batch, load)).persist()
         try:
             raw = decode_states(parsed, keep=("file_name", "received_at"))
             self.wh.append("raw", raw, load)
             curated = curate(unseen_raw(self.wh, raw, load))
             # A refresh between a failed batch and its replay has curated the batch's raw rows already.
             if self.wh.read("cycle_log").filter(F.col("raw_load") == F.lit(load)).isEmpty():
-                self.wh.append("curated", curated, load)
-            known = self.wh.read("quarantine").filter(F.col("load") != F.lit(load)).select("file_name")
-            bad = parsed.filter(F.col("status") != F.lit(STATUS_OK)).select(
-                "file_name", "received_at", "snapshot_time", "status"
-            ).join(known, "file_name", "left_anti")
-            self.wh.append("quarantine", bad, load)
+                self.wh.add_rows("curated", curated, load)
+            self.wh.append("quarantine", quarantined(self.wh, parsed, load), load)
             if self.alerts:
                 self.wh.append("alert_feed", alert_feed(curated), load)
             if self.tracks is not None:
@@ -86,15 +86,17 @@ class BatchWriter:
             if self.marts:
                 changed = {r[0] for r in raw.select(epoch_date(F.col("snapshot_time"))).distinct().collect()}
                 refresh_derived(self.wh, changed)
+            self.wh.append("ingest_log", parsed, load)
         finally:
             parsed.unpersist()
 
     def _extend_tracks(self, raw: DataFrame, load: str) -> None:
-        """Append the batch's unseen points; a key in several files keeps the first file's row."""
+        """Append the batch's unseen points; a key in several files keeps the row of the file received first."""
         lineage = ("received_at", "file_name")
         rows = with_speed_kmh(curate(raw, keep=lineage))
-        points = track_points(rows, first_by=lineage)
+        points = self.tracks.spool(track_points(rows, first_by=lineage, keep=lineage), "points")
         self.tracks.append("tracks", unseen_points(self.tracks, points, exclude_load=load), load)
+        take_earlier_files(self.tracks, points, load)
 
 
 def start_landing_stream(
