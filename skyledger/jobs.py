@@ -16,7 +16,8 @@ from skyledger.operators import alerts as al
 from skyledger.operators import encounters, flights, incidents, marts, reports, selection, serving, tracks
 from skyledger.operators.cleaning import curate, curate_rows, newest_position_time
 from skyledger.operators.staging import stage, with_speed_kmh
-from skyledger.plans import curation, ingest, refresh, stored_tables, track_loads, views
+from skyledger.plans import archive, curation, ingest, refresh, stored_tables, track_loads, views
+from skyledger.plans import sql_reports as reports_sql
 from skyledger.session import scratch_folder
 from skyledger.sources import payloads, tables
 from skyledger.sources.store import Warehouse
@@ -300,18 +301,31 @@ def refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
 
 
+def refreshed_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    """A warehouse over the folder's tables after one refresh cycle."""
+    wh = seeded_warehouse(spark, folder, purpose)
+    refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
+    return wh
+
+
 def check_models(spark: SparkSession, folder: str) -> DataFrame:
     """Run a refresh, then the data tests over the tables it stored."""
-    wh = seeded_warehouse(spark, folder, "check-models")
-    refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
-    return stored_tables.check_models(wh)
+    return stored_tables.check_models(refreshed_warehouse(spark, folder, "check-models"))
 
 
 def live_board(spark: SparkSession, folder: str, countries=None) -> DataFrame:
     """Run a refresh, then answer all panels of the live view from the tables it stored."""
-    wh = seeded_warehouse(spark, folder, "live-board")
-    refresh.refresh_cycle(wh, tables.read_landed_payloads(spark, folder))
-    return stored_tables.live_board(wh, countries)
+    return stored_tables.live_board(refreshed_warehouse(spark, folder, "live-board"), countries)
+
+
+def sql_reports(spark: SparkSession, folder: str, statements: dict[str, str] | None = None) -> DataFrame:
+    """Run a refresh, then answer SQL reports, the usual four or the caller's own, from the tables it stored."""
+    return reports_sql.sql_reports(refreshed_warehouse(spark, folder, "sql-reports"), statements)
+
+
+def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the raw archive into few files without repeated rows."""
+    return archive.compact_archive(seeded_warehouse(spark, folder, "compact-archive", history=False))
 
 
 def repair_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,16 +334,14 @@ def repair_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the input tables and derived marts as views; report each view's row count via SQL."""
+    """Run a refresh, register the input and stored tables as views, and count each view's rows through SQL."""
     inputs = {
         "state_vectors": tables.read_state_vectors(spark, folder),
         "landed_payloads": tables.read_landed_payloads(spark, folder),
         "track_history": tables.read_track_history(spark, folder),
         "track_requests": tables.read_track_requests(spark, folder),
     }
-    names = views.register_views(
-        spark, {**inputs, **views.derived_views(staged_rows(spark, folder), stored_tracks(spark, folder))}
-    )
+    names = views.register_views(spark, inputs | views.warehouse_views(refreshed_warehouse(spark, folder, "sql-views")))
     union = " union all ".join(f"select '{n}' as view_name, count(*) as row_count from {n}" for n in names)
     return views.run_sql(spark, union)
 

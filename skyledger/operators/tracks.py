@@ -110,26 +110,33 @@ def trajectory(tracks: DataFrame, callsign: str | Column) -> DataFrame:
     )
 
 
+def _last_points(tracks: DataFrame, *figures: Column) -> DataFrame:
+    """Each callsign's last point, with `figures` over all its points.
+
+    One hash aggregation finds the figures and the last time; only the points of that time
+    are then put in order.  A NULL time comes last, so it counts as the largest number.
+    """
+    timed = _named(tracks).withColumn("_time", F.coalesce("time_position", F.lit(2**63 - 1)))
+    newest = timed.groupBy("callsign").agg(F.max("_time").alias("_time"), *figures)
+    last = Window.partitionBy("callsign").orderBy(point_order().desc())
+    ranked = timed.join(newest, ["callsign", "_time"]).withColumn("_rank", F.row_number().over(last))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank", "_time")
+
+
 def track_profile(tracks: DataFrame) -> DataFrame:
-    """Per callsign in one grouped pass: points, last point's altitude and speed, centre."""
-    last = F.max_by(F.struct("baro_altitude", "velocity_kmh"), point_order())
-    return (
-        _named(tracks)
-        .groupBy("callsign")
-        .agg(
-            F.count(F.lit(1)).alias("points"),
-            last.alias("_last"),
-            F.avg("latitude").alias("center_latitude"),
-            F.avg("longitude").alias("center_longitude"),
-        )
-        .select(
-            "callsign",
-            "points",
-            F.col("_last.baro_altitude").try_cast("bigint").alias("last_altitude"),
-            F.round(F.col("_last.velocity_kmh"), 1).alias("last_speed_kmh"),
-            "center_latitude",
-            "center_longitude",
-        )
+    """Per callsign: points, last point's altitude and speed, centre."""
+    return _last_points(
+        tracks,
+        F.count(F.lit(1)).alias("points"),
+        F.avg("latitude").alias("center_latitude"),
+        F.avg("longitude").alias("center_longitude"),
+    ).select(
+        "callsign",
+        "points",
+        F.col("baro_altitude").try_cast("bigint").alias("last_altitude"),
+        F.round(F.col("velocity_kmh"), 1).alias("last_speed_kmh"),
+        "center_latitude",
+        "center_longitude",
     )
 
 
@@ -182,13 +189,7 @@ def track_paths(tracks: DataFrame, slice_seconds: int = PATH_SLICE_SECONDS) -> D
 
 def track_last_position(tracks: DataFrame) -> DataFrame:
     """Per callsign: its newest point, the whole row, even when some values are NULL."""
-    cols = [c for c in schemas.TRACK_COLUMNS if c != "callsign"]
-    return (
-        _named(tracks)
-        .groupBy("callsign")
-        .agg(F.max_by(F.struct(*cols), point_order()).alias("_last"))
-        .select("callsign", *[F.col(f"_last.{c}").alias(c) for c in cols])
-    )
+    return _last_points(tracks).select("callsign", *[c for c in schemas.TRACK_COLUMNS if c != "callsign"])
 
 
 def track_key_audit(stored: DataFrame) -> DataFrame:

@@ -75,9 +75,10 @@ select * from (
 )
 """
 
-_REFRESHED = f"with raw_source as ({_ALL_RAW}),\n{_TRACKS_AFTER.lstrip()}"
+# The tables after one refresh: staged rows and trajectory points.
+REFRESHED_CTE = f"with raw_source as ({_ALL_RAW}),\n{_TRACKS_AFTER.lstrip()}"
 
-CHECK_MODELS_SQL = _REFRESHED + """
+CHECK_MODELS_SQL = REFRESHED_CTE + """
 select 'tracks' as model, 'key_not_null' as test, (select count(*) from tracks where track_id is null) as failures
 union all select 'tracks', 'key_unique', (select count(*) from tracks where track_id in (
     select track_id from tracks where track_id is not null group by track_id having count(*) > 1))
@@ -90,7 +91,7 @@ union all select 'country_traffic', 'total', 0
 union all select 'altitude_buckets', 'total', 0
 """
 
-LIVE_BOARD_SQL = _REFRESHED + f""",
+LIVE_BOARD_SQL = REFRESHED_CTE + f""",
 live as (select *, {ALERT_LEVEL_SQL} from staged where is_latest),
 ranked as (
     select origin_country, count(*) as n, row_number() over (order by count(*) desc, origin_country) as place
@@ -130,10 +131,11 @@ labelled as (
 select * from labelled where alert_level <> 'Normal'
 """
 
-SQL_VIEWS_SQL = POINTS_CTE + """,
+SQL_VIEWS_SQL = REFRESHED_CTE + """,
 alerts as (select * from staged where on_ground = false)
 select * from (
     select 'current_flights' as view_name, (select count(*) from staged where is_latest) as row_count
+    union all select 'curated_flights', (select count(*) from curated)
     union all select 'fct_altitude_buckets',
         (select count(distinct floor(baro_altitude / 2000)) from staged where baro_altitude is not null)
     union all select 'fct_country_traffic',
