@@ -1,7 +1,7 @@
 """Command line: run a refresh cycle or the landing stream.
 
     python -m skyledger refresh --landing L --warehouse W [--archive A] [--history H]
-    python -m skyledger stream  --landing L --warehouse W --checkpoint C [--tracks] [--marts] [--alerts] [--every S | --once]
+    python -m skyledger stream  --landing L --warehouse W --checkpoint C [--tracks] [--marts] [--alerts] [--positions] [--every S | --once]
 
 Launched with spark-submit, the session takes its settings from the cluster;
 spark.checkpoint.dir must name a folder shared by all executors.  --archive and
@@ -52,6 +52,7 @@ def main(argv=None) -> None:
     stream.add_argument("--tracks", action="store_true")
     stream.add_argument("--marts", action="store_true")
     stream.add_argument("--alerts", action="store_true")
+    stream.add_argument("--positions", action="store_true")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"skyledger-{args.command}").getOrCreate()
@@ -64,7 +65,7 @@ def main(argv=None) -> None:
             curate_dates(wh)  # once, as the stream only adds the rows that the archive lacks
         query = start_landing_stream(
             landed_stream(spark, args.landing), wh, args.checkpoint,
-            tracks=wh if args.tracks else None, marts=args.marts, trigger=_trigger(args), alerts=args.alerts,
+            tracks=wh if args.tracks else None, marts=args.marts, trigger=_trigger(args), alerts=args.alerts, positions=args.positions,
         )
         query.awaitTermination()
 

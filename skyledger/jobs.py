@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import alerts as al
-from skyledger.operators import encounters, flights, incidents, marts, reports, selection, serving, tracks
+from skyledger.operators import encounters, flights, incidents, marts, replay, reports, selection, serving, tiles, tracks
 from skyledger.operators.cleaning import curate, curate_rows, newest_position_time
 from skyledger.operators.staging import stage, with_speed_kmh
 from skyledger.plans import archive, curation, ingest, refresh, stored_tables, track_loads, views
@@ -145,6 +145,10 @@ def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.alert_incidents(staged_rows(spark, folder))
 
 
+def traffic_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    return tiles.traffic_tiles(staged_rows(spark, folder))
+
+
 def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.close_encounters(staged_rows(spark, folder))
 
@@ -195,6 +199,15 @@ def flight_legs(spark: SparkSession, folder: str) -> DataFrame:
     return flights.flight_legs(stored_tracks(spark, folder))
 
 
+def traffic_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.traffic_replay(stored_tracks(spark, folder))
+
+
+def clean_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sound points of all flights apart from the erroneous ones; returns both, marked."""
+    return track_loads.clean_tracks(new_warehouse(spark, "clean-tracks"), stored_tracks(spark, folder))
+
+
 def track_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.track_key_audit(tables.read_track_history(spark, folder))
 

@@ -12,9 +12,10 @@ from skyledger.operators.tracks import POINTS_CTE
 MAX_GAP_SECONDS = 1800
 
 
-def flight_legs(tracks: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFrame:
-    """One row per flight: points of one aircraft and callsign at most `max_gap_s` seconds apart.
+def flight_points(tracks: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFrame:
+    """The points of all flights: number of the flight, seconds and km since its point before.
 
+    A flight ends where an aircraft with a callsign is silent for more than `max_gap_s` seconds.
     Rows of one second are one point, the smallest by latitude, longitude and altitude
     (NULLs last).  They are combined on the map side first, so the ordered pass over an
     aircraft and callsign has at most one row for each second, however often rows repeat.
@@ -24,20 +25,27 @@ def flight_legs(tracks: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFram
         tracks.filter(F.col("time_position").isNotNull())
         .groupBy("icao24", "callsign", "time_position")
         .agg(F.min(F.struct(*order)).alias("p"))
-        .select("icao24", "callsign", "time_position", "p.latitude", "p.longitude", nan_to_null(F.col("p.baro_altitude")).alias("altitude"))
+        .select("icao24", "callsign", "time_position", "p.latitude", "p.longitude", "p.baro_altitude")
     )
     track = Window.partitionBy("icao24", "callsign").orderBy("time_position")
     before = {c: F.lag(c).over(track) for c in ("time_position", "latitude", "longitude")}
-    starts = F.coalesce(F.col("time_position") - before["time_position"] > max_gap_s, F.lit(True))
+    silent = F.col("time_position") - before["time_position"]
+    starts = F.coalesce(silent > max_gap_s, F.lit(True))
     flown = great_circle_km(before["latitude"], before["longitude"], F.col("latitude"), F.col("longitude"))
-    steps = points.withColumns({"starts": starts, "flown": flown}).withColumn("flight", F.count_if("starts").over(track))
+    steps = points.withColumns({"starts": starts, "seconds": silent, "flown": flown}).withColumn("flight", F.count_if("starts").over(track))
+    return steps.withColumns({c: F.when(~F.col("starts"), F.col(c)) for c in ("seconds", "flown")})
+
+
+def flight_legs(tracks: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFrame:
+    """One row per flight (see `flight_points`): its ends, points, greatest altitude and distance flown."""
+    steps = flight_points(tracks, max_gap_s).withColumn("altitude", nan_to_null(F.col("baro_altitude")))
     place = F.struct("time_position", "latitude", "longitude")
     flights = steps.groupBy("icao24", "callsign", "flight").agg(
         F.min(place).alias("first"),
         F.max(place).alias("last"),
         F.count(F.lit(1)).alias("points"),
         F.max("altitude").alias("max_altitude"),
-        F.coalesce(F.sum(F.when(~F.col("starts"), F.col("flown"))), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(F.sum("flown"), F.lit(0.0)).alias("distance_km"),
     )
     return flights.select(
         "icao24",
@@ -54,8 +62,8 @@ def flight_legs(tracks: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFram
     )
 
 
-# DuckDB SQL stating the same flights.
-FLIGHT_LEGS_SQL = POINTS_CTE + f""",
+# DuckDB SQL stating the points of all flights, each with the number of its flight.
+FLIGHT_SECONDS_CTE = POINTS_CTE + f""",
 seconds as (
     select * from tracks where time_position is not null
     qualify row_number() over (partition by icao24, callsign, time_position
@@ -73,6 +81,10 @@ marked as (
 numbered as (
     select *, count_if(starts) over (partition by icao24, callsign order by time_position) as flight from marked
 )
+"""
+
+# DuckDB SQL stating the same flights.
+FLIGHT_LEGS_SQL = FLIGHT_SECONDS_CTE + """
 select icao24, callsign, min(time_position) as start_time, max(time_position) as end_time, count(*) as points,
     arg_min_null(latitude, time_position) as start_latitude, arg_min_null(longitude, time_position) as start_longitude,
     arg_max_null(latitude, time_position) as end_latitude, arg_max_null(longitude, time_position) as end_longitude,

@@ -30,6 +30,7 @@ from skyledger.operators.marts import (
 from skyledger.operators.tracks import track_points
 from skyledger.plans.curation import curate_dates, refresh_staging, remember_latest
 from skyledger.plans.ingest import ingest_payloads
+from skyledger.plans.positions import update_positions
 from skyledger.plans.track_loads import append_tracks
 from skyledger.session import new_load_id
 from skyledger.sources.store import BASE_LOAD, Warehouse
@@ -103,6 +104,8 @@ def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None)
         with wh.together():
             curate_dates(wh, dates)
             affected = refresh_derived(wh, dates)
+            if wh.exists("positions"):
+                update_positions(wh, wh.read("curated", dates=dates))
         new_rows = wh.read("staged", dates=None if affected is None else dates)
         append_tracks(wh, track_points(new_rows), load_id)
     if loads:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger import schemas
+from skyledger.operators.flights import flight_points
+from skyledger.operators.track_errors import MAX_KMH, mark_errors, with_jumps
 from skyledger.operators.tracks import track_points
 from skyledger.functions import epoch_date
 from skyledger.session import new_load_id
@@ -85,6 +87,20 @@ def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None)
     return wh.load("tracks", load_id)
 
 
+def clean_tracks(wh: Warehouse, tracks: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
+    """Store the sound points of all flights as `clean_tracks` and the others as `track_errors`; returns both, marked.
+
+    The tracks themselves stay as they are.
+    """
+    points = wh.spool(with_jumps(flight_points(tracks), max_kmh), "flight-points")
+    marked = wh.spool(mark_errors(points, max_kmh), "marked-points").withColumn("key_date", epoch_date(F.col("time_position")))
+    with wh.together():
+        wh.overwrite("clean_tracks", marked.filter(~F.col("is_error")))
+        wh.overwrite("track_errors", marked.filter("is_error"))
+    parts = [wh.read(name, columns=True).withColumn("is_error", F.lit(wrong)) for name, wrong in (("clean_tracks", False), ("track_errors", True))]
+    return parts[0].union(parts[1])
+
+
 def import_tracks(wh: Warehouse, stored: DataFrame, load_id: str = "import") -> None:
     """Bring an existing trajectory table into the warehouse layout, rows unchanged."""
     wh.append("tracks", stored, load_id)

@@ -103,6 +103,29 @@ TRACK_FIELDS = [
 TRACKS = _struct(TRACK_FIELDS)
 TRACK_COLUMNS = [n for n, _ in TRACK_FIELDS]
 
+FLIGHT_POINTS = _struct([
+    ("icao24", T.StringType()),
+    ("callsign", T.StringType()),
+    ("time_position", T.LongType()),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+])
+
+# The newest known position of every aircraft.
+POSITIONS = _struct([
+    ("icao24", T.StringType()),
+    ("callsign", T.StringType()),
+    ("origin_country", T.StringType()),
+    ("time_position", T.LongType()),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+    ("baro_altitude", T.DoubleType()),
+    ("velocity_kmh", T.DoubleType()),
+    ("true_track", T.DoubleType()),
+    ("on_ground", T.BooleanType()),
+    ("extracted_at", T.TimestampType()),
+])
+
 LANDED = _struct([
     ("file_name", T.StringType()),
     ("received_at", T.TimestampType()),

@@ -107,6 +107,9 @@ TABLES: dict[str, TableSpec] = {
     "buckets_by_date": TableSpec(schemas.BUCKET_SUMS, "snapshot_date", loads=False),
     "country_traffic": TableSpec(schemas.COUNTRY_TRAFFIC, loads=False),
     "altitude_buckets": TableSpec(schemas.ALTITUDE_BUCKETS, loads=False),
+    "positions": TableSpec(schemas.POSITIONS, loads=False),
+    "clean_tracks": TableSpec(schemas.FLIGHT_POINTS, "key_date", loads=False),
+    "track_errors": TableSpec(schemas.FLIGHT_POINTS, "key_date", loads=False),
     "track_keys": TableSpec(schemas.TRACK_KEYS, "key_date", loads=False),
 }
 

@@ -2,7 +2,7 @@
 extend trajectories and refresh the marts after each micro-batch.
 
 One streaming query parses each file once; its foreachBatch writes, in order:
-raw rows, curated rows, bad files, then (optionally) alerts of the new rows, new
+raw rows, curated rows, bad files, then (optionally) alerts of the new rows, newest positions, new
 trajectory points and the refreshed staging and marts.  Every write of micro-batch N goes to load
 `s<N>`, so a batch replayed after a failure
 replaces its own output instead of adding to it; the query checkpoint makes the
@@ -28,6 +28,7 @@ from skyledger.operators.cleaning import curate
 from skyledger.operators.staging import with_speed_kmh
 from skyledger.operators.tracks import track_points
 from skyledger.plans.ingest import quarantined, unhandled_files
+from skyledger.plans.positions import update_positions
 from skyledger.plans.refresh import refresh_derived
 from skyledger.plans.track_loads import take_earlier_files, unseen_points
 from skyledger.sources.payloads import decode_states, parse_payloads
@@ -65,6 +66,7 @@ class BatchWriter:
     tracks: Warehouse | None = None
     marts: bool = False
     alerts: bool = False
+    positions: bool = False
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         load = batch_load_id(epoch_id)
@@ -81,6 +83,8 @@ class BatchWriter:
             self.wh.append("quarantine", quarantined(self.wh, parsed, load), load)
             if self.alerts:
                 self.wh.append("alert_feed", alert_feed(curated), load)
+            if self.positions:
+                update_positions(self.wh, curated)
             if self.tracks is not None:
                 self._extend_tracks(raw, load)
             if self.marts:
@@ -107,9 +111,10 @@ def start_landing_stream(
     marts: bool = False,
     trigger: dict | None = None,
     alerts: bool = False,
+    positions: bool = False,
 ):
     """Start the streaming query; `trigger` defaults to every 600 seconds."""
-    writer = landed.writeStream.foreachBatch(BatchWriter(wh, tracks, marts, alerts)).option(
+    writer = landed.writeStream.foreachBatch(BatchWriter(wh, tracks, marts, alerts, positions)).option(
         "checkpointLocation", checkpoint
     )
     trigger = trigger or {"processingTime": "600 seconds"}

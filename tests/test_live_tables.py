@@ -12,7 +12,7 @@ from skyledger.functions import epoch_date
 from skyledger.operators.cleaning import curate
 from skyledger.operators.staging import with_speed_kmh
 from skyledger.operators.tracks import track_points
-from skyledger.plans import ingest, refresh, track_loads
+from skyledger.plans import archive, ingest, refresh, sql_reports, track_loads
 from skyledger.session import scratch_folder
 from skyledger.sources.store import Warehouse
 from skyledger.streaming.curated import BatchWriter
@@ -99,3 +99,36 @@ def test_a_point_comes_from_the_file_received_first(spark, first):
         write(landed(spark, files[name]), epoch)
     assert [r.velocity_kmh for r in wh.read("tracks").collect()] == [36.0]
     assert wh.read("curated").count() == 2
+
+
+def test_compaction_keeps_every_distinct_row_and_needs_no_new_cycle(spark):
+    no_files = spark.createDataFrame([], schemas.LANDED)
+    wh = warehouse(spark, "t-compact")
+    for load, rows in enumerate((GOLDEN, GOLDEN[:4], days_later(GOLDEN, 1))):
+        ingest.import_raw(wh, raw_frame(spark, rows), f"load{load}")
+    refresh.refresh_cycle(wh, no_files)
+    curated = wh.read("curated", columns=True).collect()
+    first = sorted(archive.compact_archive(wh).collect())
+    assert [tuple(r)[1:] for r in first] == [(2, 15, 11, 1), (2, 11, 11, 1)]
+    assert [(r.rows_before, r.rows_after) for r in archive.compact_archive(wh).collect()] == [(11, 11)] * 2
+    assert refresh.pending_raw(wh) == (set(), set())
+    refresh.refresh_cycle(wh, no_files)
+    assert_same_rows(wh.read("curated", columns=True).collect(), curated)
+
+
+def test_a_failing_report_stops_no_other(spark):
+    wh = warehouse(spark, "t-reports")
+    ingest.import_raw(wh, raw_frame(spark, GOLDEN))
+    refresh.refresh_cycle(wh, spark.createDataFrame([], schemas.LANDED))
+    asked = {
+        "typo": "select nothing from stg_flights",
+        "late": "select raise_error(callsign) from stg_flights",
+        "none": "select * from stg_flights where false",
+        "fine": "select icao24 as a, count(*) as a, max(on_ground) as g from stg_flights group by 1 order by 1 desc limit 2",
+    }
+    got = {}
+    for report, *cell in sql_reports.sql_reports(wh, asked).collect():
+        got.setdefault(report, []).append(tuple(cell))
+    assert [c[:2] for c in got["typo"] + got["late"]] == [(0, "error")] * 2 and all(c[2] for c in got["typo"] + got["late"])
+    assert got["none"] == [(0, "empty", None, None)]
+    assert got["fine"] == [(1, "a", "a00008", None), (1, "a", None, 1.0), (1, "g", "false", None), (2, "a", "a00007", None), (2, "a", None, 1.0), (2, "g", "false", None)]
