@@ -41,7 +41,7 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     classes = _CLASS[data]
     shares = np.bincount(text + classes, minlength=n * _CLASSES).reshape(n, _CLASSES) / np.maximum(sizes, 1)[:, None]
     marks = (classes >= 7) & (classes < 9)
-    paired = np.flatnonzero(marks[1:] & marks[:-1])
+    paired = np.flatnonzero(marks[1:] & marks[:-1] & (text[1:] == text[:-1]))
     doubled = np.bincount(text[paired] // _CLASSES, minlength=n) / np.maximum(sizes, 1)
     words = find_words(data, offsets)
     counts = np.maximum(words.counts, 1)
