@@ -2,8 +2,8 @@
 
 A byte-pair vocabulary covers ordinary words and names with few tokens.  A random string
 falls apart into short pieces, so few characters per token mark keys and passwords of any
-format.  Digests of usual lengths, UUIDs and times are no secrets and are left out of that
-test.
+format.  Digests of usual lengths, UUIDs, times and paths of words and dates are no secrets
+and are left out of that test.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
+_INTEGRITY = re.compile(r"sha(?:256|384|512)-[A-Za-z0-9+/]+=*")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _LETTER = re.compile(r"[A-Za-z]")
 _MIXED = re.compile(r"(?=.*[0-9])|(?=.*[a-z][A-Z].*[a-z][A-Z])")
@@ -46,16 +47,26 @@ def _vocabulary(path: str):
     return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_path(string: str) -> bool:
+    """Whether a string with slashes has only words and numbers of up to four digits between its separators."""
+    parts = re.split("[/_=-]+", string)
+    return "/" in string and len(parts) > 2 and all(p.isdigit() and len(p) < 5 or p.isalpha() and p[1:].islower() or len(p) < 2 for p in parts)
+
+
 def find_secrets(text: str, vocabulary) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets in characters, by start and then in the order of KINDS."""
     found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6] if "=" in text or ":" in text else []
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    base = list(found)
+    base, passed, reached = sorted(found), 0, 0
     for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in base) or not _LETTER.search(m[0]):
+        # Both lists are in order: of the spans that begin before this string ends, the farthest end tells.
+        while passed < len(base) and base[passed][0] < m.end():
+            reached = max(reached, base[passed][1])
+            passed += 1
+        if reached > m.start() or not _LETTER.search(m[0]):
             continue
-        if _DIGEST.fullmatch(m[0]) or _UUID.fullmatch(m[0]) or _TIME.fullmatch(m[0]):
+        if any(known.fullmatch(m[0]) for known in (_DIGEST, _INTEGRITY, _UUID, _TIME)) or _is_path(m[0]):
             continue
         limits = SHORTEST_CHARS_PER_TOKEN if len(m[0]) < 16 else SHORT_CHARS_PER_TOKEN if len(m[0]) < 20 else CHARS_PER_TOKEN
         if len(m[0]) < limits[0 if _MIXED.match(m[0]) else 1 + m[0].isupper()] * len(vocabulary.encode_ordinary(m[0])):
