@@ -65,23 +65,34 @@ def _counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return totals[1], totals[0]
 
 
-def fit(docs: DataFrame, confirmed: DataFrame, prior: float, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray | None:
+def fit(
+    docs: DataFrame,
+    confirmed: DataFrame,
+    prior: float,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    most_confirmed: int | None = MOST_CONFIRMED,
+    most_unlabelled: int | None = MOST_UNLABELLED,
+) -> np.ndarray | None:
     """Weights by slot, the last one the constant; None without confirmed texts.
 
     `confirmed` holds the ids of texts known to be toxic, `docs` the texts that may be learned
-    from, and `prior` is the share of toxic ones among these.  At most about MOST_CONFIRMED and
-    MOST_UNLABELLED texts are used, drawn by a hash of their ids; that bounds the driver's work.
+    from, and `prior` is the share of toxic ones among these.  At most about `most_confirmed` and
+    `most_unlabelled` texts are used, drawn by a hash of their ids; that bounds the driver's
+    work.  None uses all of them.
     """
     ids = docs.select(F.col(id_col).alias("id")).where("id is not null").distinct()
     toxic = confirmed.select(F.col(confirmed.columns[0]).alias("id")).distinct().withColumn("confirmed", F.lit(True))
 
-    def drawn(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    def drawn(rows: DataFrame, most: int | None, seed: int) -> DataFrame:
+        if most is None:
+            return rows
         share = min(1.0, most / max(1, rows.count()))
         return rows.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
-    sampled = drawn(toxic, MOST_CONFIRMED, 1).union(drawn(ids, MOST_UNLABELLED, 2).withColumn("confirmed", F.lit(False)))
+    sampled = drawn(toxic, most_confirmed, 1).union(drawn(ids, most_unlabelled, 2).withColumn("confirmed", F.lit(False)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = stored(texts.join(F.broadcast(sampled), "id").select("text", "confirmed"), "toxicity-sample")
+    sample = stored(texts.join(sampled if None in (most_confirmed, most_unlabelled) else F.broadcast(sampled), "id").select("text", "confirmed"), "toxicity-sample")
     sizes = {c: n for c, n in sample.groupBy("confirmed").count().collect()}
     if not sizes.get(True) or not sizes.get(False):
         return None
