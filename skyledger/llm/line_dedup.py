@@ -13,8 +13,13 @@ Lines that occur once are dropped before the first ranking, since no repeated ru
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.llm.storage import stored
 
@@ -50,13 +55,30 @@ def drop_repeated_lines(
     places = singles.select("id", "content", "place", "line")
     same = [F.col("p.id").eqNullSafe(F.col("d.id")), F.col("p.content") == F.col("d.content")]
     dropped = late.distinct().alias("d").join(places.alias("p"), [*same, F.col("p.place") == F.col("d.place")]).select("p.id", "p.content", "p.line")
-    dropped = stored(dropped.groupBy("id", "content").agg(F.collect_set("line").alias("_dropped")), "dropped-lines")
+    dropped = stored(dropped.groupBy("id", "content").agg(F.collect_set("line").alias("gone")), "dropped-lines")
     # This list grows with the corpus, so it is never broadcast.
-    dropped = dropped.select(F.col("id").alias("_id"), F.col("content").alias("_content"), "_dropped")
-    joined = docs.join(dropped.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_content")), "left")
-    kept = F.array_join(F.filter(F.transform(F.split(text_col, "\n"), lambda l, k: F.when(~F.array_contains("_dropped", k), l)), lambda l: l.isNotNull()), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
-    return joined.withColumns({text_col: text, "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0))}).drop("_id", "_content", "_dropped")
+    mark = f"dropped_{uuid4().hex}"
+    dropped = dropped.select(F.struct("id", "content").alias(mark), F.col("gone").alias(f"{mark}_lines"))
+    joined = docs.join(dropped.hint("merge"), F.col(id_col).eqNullSafe(F.col(f"{mark}.id")) & (F.xxhash64(text_col) == F.col(f"{mark}.content")), "left")
+    marked = joined.drop(mark, "n_dropped")
+    schema = T.StructType([f for f in marked.schema if f.name != f"{mark}_lines"] + [T.StructField("n_dropped", T.IntegerType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gone = batch.column(f"{mark}_lines").to_pylist()
+            texts = [_without(text.as_py(), lines) if lines else text.as_py() for text, lines in zip(batch.column(text_col), gone)]
+            columns = {n: batch.column(n) for n in batch.schema.names if n != f"{mark}_lines"}
+            columns[text_col] = pa.array(texts, batch.column(text_col).type)
+            columns["n_dropped"] = pa.array([len(lines or ()) for lines in gone], pa.int32())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return marked.mapInArrow(cut, schema)
+
+
+def _without(text: str, lines: list[int]) -> str:
+    """The text without the lines of these numbers."""
+    gone = set(lines)
+    return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
 
 
 def _ranked(keys: DataFrame, columns: list[str]) -> DataFrame:

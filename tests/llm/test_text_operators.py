@@ -335,3 +335,22 @@ def test_toxicity_learns_from_confirmed_and_unlabelled_texts(spark):
     scores = {r.doc_id: r.score for r in toxicity.score_texts(docs, toxicity.fit(docs.where("doc_id < 700"), confirmed, 0.2)).collect()}
     assert np.mean([(scores[k] >= 0.5) == (k % 5 == 0) for k in range(700, 1000)]) > 0.95
     assert toxicity.fit(docs, confirmed.limit(0), 0.2) is None
+
+
+def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
+    def described(*texts):
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        return quality.text_statistics(data, np.cumsum([0, *(len(t.encode()) for t in texts)]))
+
+    assert (described("Hi!", "!next one", "")[0] == described("Hi!")[0]).all()
+
+
+def test_known_digests_and_paths_are_no_secrets_and_spans_are_walked_once():
+    """All digests are made up."""
+    vocabulary = secret_scan._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    draw = np.random.RandomState(3)
+    digest = "".join(draw.choice(list(string.ascii_letters + string.digits), 43)) + "="
+    assert secret_scan.find_secrets(f'integrity="sha256-{digest}" /2019/03/12/how-to-build-a-shed/', vocabulary) == []
+    assert [s[2] for s in secret_scan.find_secrets(f"see {digest}", vocabulary)] == ["random"]
+    hashes = " ".join("".join(draw.choice(list("0123456789abcdef"), 30)) for _ in range(20_000))
+    assert len(secret_scan.find_secrets(hashes, vocabulary)) == 20_000
