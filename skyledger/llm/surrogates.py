@@ -46,6 +46,8 @@ COMMON = frozenset(
     " they this to was we were what when where which who will with you your"
     " am auf aus bei das dem die ein eine er es hat ich im ist mit nicht oder sie und war wir".split()
 )
+#: Offices that follow a title without being a name.
+OFFICES = ("Ambassador", "Chairman", "Chairwoman", "Chancellor", "Chair", "Governor", "Judge", "Justice", "Mayor", "Minister", "President", "Secretary", "Senator", "Speaker", "Bundeskanzler", "Bundeskanzlerin", "Bundespräsident", "Bürgermeister", "Bürgermeisterin", "Kollege", "Kollegin", "Ministerin", "Präsident", "Präsidentin", "Vorsitzende", "Vorsitzender")
 TITLES = ("Mr", "Ms", "Dr", "Mrs", "Herr", "Frau")
 
 #: Characters of an IBAN by country.
@@ -64,16 +66,19 @@ _IPV6 = (
     rf"(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX})+::(?:{_HEX}(?::{_HEX})*)?|{_HEX}::{_HEX}(?::{_HEX})+|::{_HEX}(?::{_HEX})+"
     rf"|(?:[23][0-9A-Fa-f]{{3}}|[Ff][C-Fc-f][0-9A-Fa-f]{{2}})::(?:{_HEX})?"
 )
+#: Dates, with the hour if one follows; they are no numbers of persons or accounts.
+_DATE = r"(?:(?:1[89]|20)\d\d(?P<mark>[-/.])[01]?\d(?P=mark)[0-3]?\d|[0-3]?\d(?P<point>[-/.])[01]?\d(?P=point)(?:1[89]|20)\d\d)(?:[ T]+[0-2]?\d:[0-5]\d(?::[0-5]\d)?)?(?![\w]|[ -]\d)"
 #: The first check, which all kinds share, rules out most places at once.
 _FOUND = re.compile(
-    r"(?:(?<!\w)|(?=\+))(?:(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    rf"(?:(?<!\w)|(?=\+))(?:(?P<date>{_DATE})"
+    r"|(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     rf"|(?P<iban>(?=[A-Za-z]{{2}}[0-9]{{2}})(?:{_IBAN})(?!\w))"
     rf"|(?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f]{{0,4}}:)(?:{_IPV6})(?![\w:]|\.\d))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[.-]\d{4}(?!\d)"
     r"|(?<![\w.])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w]|[ .-]\d)|(?<![\w.])(?=(?:\.?\d){9,15}(?![\w]|\.\d))0\d{1,4}(?:\.\d{2,8})+)"
     r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w]))"
-    rf"|(?P<name>(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES)}|and|und|or|oder)\b)[^\W\d_]+"
+    rf"|(?P<name>(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES + OFFICES)}|and|und|or|oder)\b)[^\W\d_]+"
     rf"|\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_])))"
 )
 
@@ -221,6 +226,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     found, at, known = [], 0, set()
     while match := _FOUND.search(text, at):
         start, at = match.span()
+        if match.lastgroup == "date":
+            continue
         if match.lastgroup == "name":
             at = _name_end(text, start)
             words = (w for w in _LETTERS.findall(text[start:at]) if len(w) > 1 or ord(w) > 0x2E80)

@@ -354,3 +354,9 @@ def test_known_digests_and_paths_are_no_secrets_and_spans_are_walked_once():
     assert [s[2] for s in secret_scan.find_secrets(f"see {digest}", vocabulary)] == ["random"]
     hashes = " ".join("".join(draw.choice(list("0123456789abcdef"), 30)) for _ in range(20_000))
     assert len(secret_scan.find_secrets(hashes, vocabulary)) == 20_000
+
+
+def test_dates_hours_and_offices_stay():
+    plain = "On 2024-01-15 10:30, 15.01.2024 at 9:05 and 3/4/2021 12:00:59 Mr. President spoke; the President left 2024-01-16."
+    assert surrogates.replace_values(plain, b"k") == (plain, 0)
+    assert surrogates.replace_values("Card 2014-1234 5678 9012, born 2001-02-03 10:00, Dr. President and Dr. Okafor.", b"k")[1] == 2
