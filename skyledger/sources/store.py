@@ -293,9 +293,9 @@ class Warehouse:
         return out
 
     def _write(self, name: str, df: DataFrame, load_id: str | None, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-        """Write rows, those of one date close together, so that the number of files follows their size."""
+        """Write rows, those of one date close together, so that the number of files follows their size; small additions as they are."""
         spec, rows = TABLES[name], self._prepared(name, df, load_id)
-        if spec.date_column:
+        if spec.date_column and mode == "overwrite":
             rows = rows.hint("rebalance", F.col(spec.date_column))
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         (writer.partitionBy(*spec.partitions) if spec.partitions else writer).parquet(path)
