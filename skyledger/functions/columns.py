@@ -46,11 +46,6 @@ def label_number(c: Column, digits: int) -> Column:
     return F.format_string("%.1f", F.round(c, digits))
 
 
-def utc_date(seconds: int) -> dt.date:
-    """The same UTC date as epoch_date, for a value already on the driver."""
-    return dt.date(1970, 1, 1) + dt.timedelta(days=seconds // SECONDS_PER_DAY)
-
-
 def first_second(date: dt.date) -> int:
     """The first epoch second of a UTC date."""
     return (date - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY

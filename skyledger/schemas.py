@@ -29,9 +29,6 @@ STATE_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 
 
-STATE_FIELDS_NAMES = [n for n, _ in STATE_FIELDS]
-
-
 def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
