@@ -8,8 +8,10 @@ The permutation is a single cycle, so no value is its own surrogate.
 First names known to a list are permuted within the names of their gender; where a
 permuted value could meet one from such a list, it is permuted again.
 
-Names are found after titles and by known first names.  Every word of a name found is then
-replaced wherever the same document has it again, so that short mentions stay linked.
+Names are found after titles, by known first names, and where capitalised words follow each
+other of which one is hardly ever written small: how common each word is in small letters,
+or after an article, is counted over the whole corpus.  Every word of a name found is then replaced
+wherever the same document has it again, so that short mentions stay linked.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ import re
 import sys
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from skyledger.llm.storage import stored
+
 KINDS = ("email", "iban", "ip", "ipv6", "phone", "number", "name")
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
@@ -48,6 +53,20 @@ COMMON = frozenset(
 )
 #: Offices that follow a title without being a name.
 OFFICES = ("Ambassador", "Chairman", "Chairwoman", "Chancellor", "Chair", "Governor", "Judge", "Justice", "Mayor", "Minister", "President", "Secretary", "Senator", "Speaker", "Bundeskanzler", "Bundeskanzlerin", "Bundespräsident", "Bürgermeister", "Bürgermeisterin", "Kollege", "Kollegin", "Ministerin", "Präsident", "Präsidentin", "Vorsitzende", "Vorsitzender")
+#: Articles and other words after which a capitalised word is a noun or the name of a thing.
+ARTICLES = "the a an this that these those our their its der die das den dem des ein eine einen einem einer eines kein keine im am zum zur vom le la les un une des du au aux el los las una del".split()
+#: Words before names of places.
+BEFORE_PLACES = frozenset("in at near across throughout bei nach à en dans vers hacia".split())
+#: Capitalised words that make a name one of a place, an organisation or a day.
+THINGS = frozenset(
+    "new san santa saint st north south east west upper lower great mount lake river fort cape port city county street road avenue square park bridge island islands"
+    " university college school institute museum church hospital airport station company corporation corp inc ltd llc gmbh ag group bank press times union party league club"
+    " foundation society association committee council court act license"
+    " january february march april june july august september october november december monday tuesday wednesday thursday friday saturday sunday"
+    " januar februar märz mai juni juli oktober dezember montag dienstag mittwoch donnerstag freitag samstag sonntag".split()
+)
+#: A word counts as common from this share of all words that are written small or follow an article.
+COMMON_SHARE = 1e-6
 TITLES = ("Mr", "Ms", "Dr", "Mrs", "Herr", "Frau")
 
 #: Characters of an IBAN by country.
@@ -83,15 +102,21 @@ _FOUND = re.compile(
 )
 
 
-def _marks() -> str:
-    """The ranges of all combining marks, which stand inside words of many scripts."""
-    codes = [k for k in range(0x20000) if unicodedata.category(chr(k))[0] == "M"]
+def _ranges(chosen: Callable[[str], bool]) -> str:
+    """The ranges of all characters chosen, as a regular expression states them."""
+    codes = [k for k in range(0x20000) if chosen(unicodedata.category(chr(k)))]
     starts = [k for n, k in enumerate(codes) if not n or codes[n - 1] != k - 1]
     ends = [k for n, k in enumerate(codes) if n + 1 == len(codes) or codes[n + 1] != k + 1]
     return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends))
 
 
-_LETTERS = re.compile(rf"[^\W\d_](?:[^\W\d_]|[{_marks()}])*")
+#: Combining marks stand inside words of many scripts.
+_LETTERS = re.compile(rf"[^\W\d_](?:[^\W\d_]|[{_ranges(lambda c: c[0] == "M")}])*")
+_CAPITAL = f"[{_ranges(lambda c: c == 'Lu')}]"
+_NAME_WORD = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+"
+#: Two to four capitalised words in a row, with initials or particles between them.
+_FULL_NAME = re.compile(rf"(?<![\w'’-]){_NAME_WORD}(?:(?: {_CAPITAL}\.)*(?: (?:{'|'.join(sorted(PARTICLES))}))*[ -]{_NAME_WORD}){{1,3}}(?![\w-])")
+_LAST_WORD = re.compile(r"([^\W\d_]+) $")
 
 
 @lru_cache(maxsize=1)
@@ -221,8 +246,28 @@ def _name_end(text: str, start: int) -> int:
             return end
 
 
-def find_personal_data(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all values in order, with every mention of a name that the text has elsewhere."""
+def _full_names(text: str, start: int, end: int, common: Container[str]) -> Iterator[tuple[int, int]]:
+    """Where names of several words stand between two places of a text, told by the words around and by rare ones in them."""
+    for match in _FULL_NAME.finditer(text, start, end):
+        at, words = match.start(), list(_LETTERS.finditer(text, *match.span()))
+        before = _LAST_WORD.search(text, max(0, at - 30), at)
+        # The first word of a sentence has a capital in any case.
+        while words and (words[0][0].lower() in COMMON or not before and words[0][0].lower() in common):
+            before = words.pop(0)
+        plain = [w[0].lower() for w in words]
+        if len(set(plain) - PARTICLES) < 2 or any(w in THINGS or w in COMMON for w in plain) or any(w[0].isupper() and len(w[0]) > 1 for w in words):
+            continue
+        if before and (before[0].strip().lower() in BEFORE_PLACES or before[0].strip().lower() in ARTICLES):
+            continue
+        if any(w not in common and w not in PARTICLES for w in plain):
+            yield words[0].start(), words[-1].end()
+
+
+def find_personal_data(text: str, common: Container[str] | None = None) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of all values in order, with every mention of a name that the text has elsewhere.
+
+    Names without a title or a known first name are only looked for if the `common` words are given.
+    """
     found, at, known = [], 0, set()
     while match := _FOUND.search(text, at):
         start, at = match.span()
@@ -233,6 +278,11 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
             words = (w for w in _LETTERS.findall(text[start:at]) if len(w) > 1 or ord(w) > 0x2E80)
             known.update(w.lower() for w in words if _may_name(w) and w.lower() not in COMMON | PARTICLES)
         found.append((start, at, match.lastgroup))
+    if common is not None:
+        gaps = zip([0, *(end for _, end, _ in found)], [*(start for start, _, _ in found), len(text)])
+        names = [name for gap in gaps for name in _full_names(text, *gap, common)]
+        known.update(w.lower() for start, end in names for w in _LETTERS.findall(text[start:end]) if len(w) > 1 and _may_name(w) and w.lower() not in common)
+        found = sorted([*found, *((start, end, "name") for start, end in names)])
     if not known:
         return found
     mentions, at = [], 0
@@ -289,16 +339,28 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _LETTERS.sub(lambda word: word[0] if word[0] in PARTICLES else _name_word(word[0], key), value)
 
 
-def replace_values(text: str, key: bytes) -> tuple[str, int]:
+def replace_values(text: str, key: bytes, common: Container[str] | None = None) -> tuple[str, int]:
     """The text with surrogates, and the number of values replaced."""
     parts, at, n_replaced = [], 0, 0
-    for start, end, kind in find_personal_data(text):
+    for start, end, kind in find_personal_data(text, common):
         changed = surrogate(kind, text[start:end], key)
         parts += text[at:start], changed
         at, n_replaced = end, n_replaced + (changed != text[start:end])
     return "".join([*parts, text[at:]]), n_replaced
 
 
+def common_words(docs: DataFrame, text_col: str = "text") -> frozenset[str]:
+    """Words that the corpus often writes small or puts after an article, so that a capital alone makes no name of them.
+
+    Each has at least COMMON_SHARE of all such places, so there are at most 1 / COMMON_SHARE of them.
+    """
+    small = F.regexp_extract_all(text_col, F.lit(r"(?<![\p{L}\p{M}])\p{Ll}[\p{L}\p{M}]*"), F.lit(0))
+    after = F.regexp_extract_all(text_col, F.lit(rf"(?<![\p{{L}}\p{{M}}])(?i:{'|'.join(ARTICLES)}) (\p{{Lu}}[\p{{L}}\p{{M}}]*)"), F.lit(1))
+    counts = stored(docs.select(F.explode(F.concat(small, after)).alias("word")).groupBy(F.lower("word").alias("word")).count(), "word-counts")
+    least = (counts.agg(F.sum("count")).first()[0] or 0) * COMMON_SHARE
+    return frozenset(r.word for r in counts.where(F.col("count") >= least).select("word").toLocalIterator())
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """All documents with surrogates in their texts, and n_replaced, the number of values replaced.
 
@@ -307,10 +369,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     rows = docs.drop("n_replaced")
     at, secret = rows.columns.index(text_col), key.encode()
+    common = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [replace_values(text.as_py(), secret) if text.is_valid else (None, 0) for text in batch.column(at)]
+            done = [replace_values(text.as_py(), secret, common.value) if text.is_valid else (None, 0) for text in batch.column(at)]
             columns = batch.columns
             columns[at] = pa.array([text for text, _ in done], batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in done], pa.int32())], names=[*batch.schema.names, "n_replaced"])
