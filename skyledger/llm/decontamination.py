@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -87,30 +88,35 @@ class WindowSet:
 
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, text_col: str = "text", block_windows: int = BLOCK_WINDOWS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    size: int = WINDOW_WORDS,
+    text_col: str = "text",
+    block_windows: int = BLOCK_WINDOWS,
+    added: tuple[str, str] = ("n_words", "hits"),
 ) -> DataFrame:
-    """Add n_words and hits, the word intervals [start, end) that match a benchmark item, each with its item.
+    """Add n_words and hits, or columns of the two names given in `added`: the word intervals [start, end) that match a benchmark item, each with its item.
 
     Matches of one item that overlap or touch are one interval.  NULL and empty texts have
     no words and no hits, as have all texts if the benchmark has no words.  Items without
-    an identifier still match; their intervals carry a NULL item.  Columns of
+    an identifier still match; their intervals carry a NULL item.  Columns that have
     these two names are replaced; all others stay, and so does every row.
     """
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     blocks = -(-windows.count() // block_windows)
     spark = docs.sparkSession
-    marked = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "hits": F.lit(None).cast(HITS)})
+    marked = docs.withColumns({added[0]: F.lit(0).cast("bigint"), added[1]: F.lit(None).cast(HITS)})
     for block in range(max(1, blocks)):
         part = windows.where(F.pmod(F.xxhash64("words", "item"), F.lit(max(1, blocks))) == block)
         known = spark.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()])
-        marked = _scan(marked, known, text_col)
+        marked = _scan(marked, known, text_col, added)
         if blocks > 1:
             marked = stored(marked, "benchmark-hits")
     return marked
 
 
-def _scan(docs: DataFrame, known, text_col: str) -> DataFrame:
-    at, n_words, hits = (docs.columns.index(c) for c in (text_col, "n_words", "hits"))
+def _scan(docs: DataFrame, known, text_col: str, added: tuple[str, str]) -> DataFrame:
+    at, n_words, hits = (docs.columns.index(c) for c in (text_col, *added))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = WindowSet(known.value)
@@ -142,9 +148,16 @@ def _merged(hits: list[dict] | None) -> list[dict]:
     return whole
 
 
+def _new_names() -> tuple[str, str]:
+    """Names for two helper columns that no table has."""
+    mark = uuid4().hex
+    return f"n_words_{mark}", f"hits_{mark}"
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, text_col: str = "text") -> DataFrame:
     """The documents without any benchmark window, with their own columns."""
-    return mark_contamination(docs, benchmark, size, text_col).where(F.size("hits") == 0).select(docs.columns)
+    added = _new_names()
+    return mark_contamination(docs, benchmark, size, text_col, added=added).where(F.size(added[1]) == 0).select(docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, text_col: str = "text") -> DataFrame:
@@ -160,7 +173,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
     at = docs.columns.index(text_col)
-    return mark_contamination(docs, benchmark, size, text_col).select(*docs.columns, F.col("hits").alias("_hits")).mapInArrow(cut, docs.schema)
+    added = _new_names()
+    return mark_contamination(docs, benchmark, size, text_col, added=added).select(*docs.columns, added[1]).mapInArrow(cut, docs.schema)
 
 
 def _without(text: str, hits: list[dict]) -> str:

@@ -79,21 +79,43 @@ def mix_sources(
     one key and are taken or left together.  Columns with these names are replaced.
     """
     added = ("size", "source_size", "target", "epochs")
+    mixed = _taken(docs, quality, seed, id_col, text_col, source_col, shares, budget_ratio, max_epochs)
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def sample_mix(
+    docs: DataFrame,
+    quality: Column | None = None,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    shares: tuple = SHARES,
+    budget_ratio: float = BUDGET_RATIO,
+    max_epochs: float = MAX_EPOCHS,
+) -> DataFrame:
+    """The mix itself: each document as often as `mix_sources` takes it, with its own columns whatever their names."""
+    mixed = _taken(docs, quality, seed, id_col, text_col, source_col, shares, budget_ratio, max_epochs)
+    return mixed.where("epochs > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select("row.*")
+
+
+def _taken(
+    docs: DataFrame, quality: Column | None, seed: int, id_col: str, text_col: str, source_col: str, shares: tuple, budget_ratio: float, max_epochs: float
+) -> DataFrame:
+    """(row, size, source_size, target, epochs) of all documents; `row` holds their own columns, so no names can clash."""
     u = (F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text_col)).bitwiseAND(F.lit(2**52 - 1)) + F.lit(0.5)) / F.lit(float(2**52))
     weight = F.greatest(text_quality(text_col) if quality is None else quality, F.lit(1e-6))
     key = F.pow(u, 1 / weight)  # falls as -ln(u) / weight rises, and lies between 0 and 1
-    sized = docs.select(
-        *[c for c in docs.columns if c not in added], word_count(text_col).alias("size"), (1 - key).alias("_key"), F.col(source_col).alias("_source")
-    )
-    keys = stored(sized.select(F.col("_source").alias("source"), "size", F.col("_key").alias("key")), "mixing-keys")
+    sized = docs.select(F.struct("*").alias("row"), word_count(text_col).alias("size"), (1 - key).alias("key"), F.col(source_col).alias("source"))
+    keys = stored(sized.select("source", "size", "key"), "mixing-keys")
     per_source = keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = stored(source_targets(per_source, shares, budget_ratio, max_epochs), "mixing-targets")
     cuts = _few(stored(_cut_keys(keys, targets), "mixing-cuts")).select(
-        F.col("source").alias("_cut_source"), "source_size", "target", F.col("whole").alias("_whole"), F.col("cut").alias("_cut")
+        F.col("source").alias("name"), "source_size", "target", "whole", "cut"
     )
-    taken = F.col("_whole") + F.when((F.col("size") > 0) & (F.col("_key") < F.col("_cut")), 1).otherwise(0)
-    mixed = sized.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")))
-    return mixed.withColumn("epochs", taken.cast("int")).drop("_source", "_cut_source", "_key", "_whole", "_cut")
+    taken = F.col("whole") + F.when((F.col("size") > 0) & (F.col("key") < F.col("cut")), 1).otherwise(0)
+    mixed = sized.join(cuts, F.col("source").eqNullSafe(F.col("name")))
+    return mixed.select("row", "size", "source_size", "target", taken.cast("int").alias("epochs"))
 
 
 def _few(sources: DataFrame) -> DataFrame:

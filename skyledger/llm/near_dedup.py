@@ -17,6 +17,7 @@ missed that would join two groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -287,8 +288,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, similarity: float) ->
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each class, with its own columns; of rows equal in identifier and text, one stays."""
     classes = stored(near_duplicate_classes(docs, similarity, id_col, text_col), "near-duplicate-classes")
-    key = [F.col(id_col).alias("_id"), F.col("text_md5").alias("_md5")]
-    same = F.col("_id").eqNullSafe(F.col(id_col)) & (F.col("_md5") == F.md5(F.coalesce(text_col, F.lit("")).cast("binary")))
+    mark = uuid4().hex
+    key = [F.col(id_col).alias(f"id_{mark}"), F.col("text_md5").alias(f"md5_{mark}")]
+    same = F.col(f"id_{mark}").eqNullSafe(F.col(id_col)) & (F.col(f"md5_{mark}") == F.md5(F.coalesce(text_col, F.lit("")).cast("binary")))
     kept = docs.join(classes.where("not kept").select(key), same, "left_anti")
     repeated = stored(classes.where("kept and class_size > 1").groupBy(key).count().where("count > 1").drop("count"), "repeated-rows")
     if repeated.isEmpty():
