@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or sample the documents of each source up to its share of the mix."""
-    return mixing.repeat_epochs(mixing.mix_sources(docs), docs.columns)
+    return mixing.sample_mix(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
