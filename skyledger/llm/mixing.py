@@ -153,8 +153,3 @@ def _cut_keys(keys: DataFrame, targets: DataFrame) -> DataFrame:
     # The key of the first document left out; the band's end if all of the band is taken.
     cut = F.when(F.col("budget") <= 0, F.lit(0.0)).otherwise(F.coalesce("out", (F.col("end_band") + 1) / F.col("bands"), F.lit(2.0)))
     return cuts.withColumn("cut", cut).select("source", "source_size", "target", "whole", "cut")
-
-
-def repeat_epochs(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix as rows: each document as often as it is taken, none for those left out."""
-    return mixed.where("epochs > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select(columns)

@@ -131,7 +131,7 @@ def test_mix_fills_targets_and_repeats_itself(spark):
     sums = mixed.selectExpr("source", "target", "size * epochs as taken").groupBy("source", "target").sum("taken").collect()
     assert all(abs(taken - target) <= 7 for _, target, taken in sums)
     assert sorted(mixed.collect()) == sorted(mixing.mix_sources(docs.repartition(3)).collect())
-    assert mixing.repeat_epochs(mixed, docs.columns).count() == mixed.groupBy().sum("epochs").first()[0]
+    assert mixing.sample_mix(docs).count() == mixed.groupBy().sum("epochs").first()[0]
 
 
 def test_near_duplicates_group_edited_copies_only(spark, docs, empty):
