@@ -8,6 +8,7 @@ addressable codes after Brisaboa, Ladra and Navarro).
 
 A store is a folder of two Parquet tables that any Spark path can hold: `tokens` has one
 row for each document and `parts` the number of tokens before each part of the order.
+The codes are written as they are, without compression, so that reading one token never unpacks others.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from skyledger.llm.textscan import slices
 CACHED_WORDS = 400_000
 ENCODED_BYTES = 6 << 20
 BLOCK_BYTES = 64
+#: Tokens of one stretch of the store; positions meet only the documents that reach into their own stretch.
+STRETCH = 1 << 14
 
 LEVELS = "array<struct<chunks:binary,more:binary,ranks:binary>>"
 _LEVEL_TYPE = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
@@ -185,7 +188,7 @@ def write_tokens(
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     encoded = ordered.mapInArrow(encode, f"doc_id {id_type}, part int, start_in_part bigint, n_tokens bigint, levels {LEVELS}")
-    encoded.write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    encoded.write.option("compression", "none").parquet(f"{folder}/tokens")
     spark = docs.sparkSession
     totals = spark.read.parquet(f"{folder}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     first, parts = 0, []
@@ -201,6 +204,29 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.join(F.broadcast(parts), "part").select("doc_id", (F.col("first") + F.col("start_in_part")).alias("start"), "n_tokens", "levels")
 
 
+def tokens_at(positions: DataFrame, folder: str, position_col: str = "position") -> DataFrame:
+    """(position, doc_id, token) for positions counted over all tokens of a store, without decoding any document.
+
+    Repeated positions give repeated rows; NULL, negative ones and those past the end give none.
+    """
+    spark = positions.sparkSession
+    wanted = positions.select(F.col(position_col).cast("bigint").alias("position")).where("position >= 0")
+    wanted = wanted.withColumn("stretch", F.floor(F.col("position") / STRETCH))
+    ends = read_tokens(spark, folder).where("n_tokens > 0").withColumn("end", F.col("start") + F.col("n_tokens"))
+    reach = F.sequence(F.floor(F.col("start") / STRETCH), F.floor((F.col("end") - 1) / STRETCH))
+    # The codes stay out of the join that finds the documents, and only those found are read.
+    holders = wanted.join(ends.select("start", "end", F.explode(reach).alias("stretch")), "stretch").where("position >= start and position < end")
+    found = holders.select("position", "start").join(ends.select("start", "doc_id", "levels"), "start").select("position", "start", "doc_id", "levels")
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.subtract(batch.column(0), batch.column(1)).to_pylist()
+            tokens = [token_at(levels.as_py(), k) for levels, k in zip(batch.column(3), places)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(tokens, pa.int64())], names=["position", "doc_id", "token"])
+
+    return found.mapInArrow(look, f"position bigint, doc_id {ends.schema['doc_id'].dataType.simpleString()}, token bigint")
+
+
 def token_checksums(tokens: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and the CRC-32 of the decoded ids as little-endian 32-bit integers."""
     import zlib

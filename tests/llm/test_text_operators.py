@@ -203,6 +203,30 @@ def test_two_repeated_lines_go_if_they_have_enough_words(spark):
     assert [r.n_dropped for r in line_dedup.drop_repeated_lines(four, min_lines=4).orderBy("doc_id").collect()] == [0, 3]
 
 
+def without_later_copies(docs: list[list[str]], min_lines: int) -> list[list[str]]:
+    """Compare every place with every earlier one, and delete what the whole common run covers outside its first copy."""
+    places = [(d, k) for d, lines in enumerate(docs) for k in range(len(lines))]
+    gone = set()
+    for n, (d, k) in enumerate(places):
+        for e, j in places[:n]:
+            length = 0
+            while k + length < len(docs[d]) and j + length < len(docs[e]) and docs[d][k + length] == docs[e][j + length]:
+                length += 1
+            if length >= min_lines:
+                gone |= {(d, k + i) for i in range(length) if d != e or k + i >= j + length}
+    return [[line for k, line in enumerate(lines) if (d, k) not in gone] for d, lines in enumerate(docs)]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_repeated_lines_match_a_search_for_whole_common_runs(spark, min_lines):
+    draw = np.random.RandomState(min_lines)
+    docs = [[str(draw.randint(10**6)) if draw.rand() < 0.15 else "abcdef"[draw.randint(6)] for _ in range(draw.randint(1, 30))] for _ in range(30)]
+    docs += [docs[3], docs[4] + docs[5], docs[6][4:]]
+    table = spark.createDataFrame([(k, "\n".join(lines)) for k, lines in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table, min_lines=min_lines).collect()}
+    assert [found[k] for k in range(len(docs))] == ["\n".join(lines) for lines in without_later_copies(docs, min_lines)]
+
+
 def test_copies_that_overlap_the_first_leave_it_whole(spark):
     docs = spark.createDataFrame([(1, "a\na\na\na"), (2, "b\nc\nb\nc\nb\nc"), (3, "a\na\na")], "doc_id long, text string")
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
@@ -317,6 +341,20 @@ def test_token_store_equals_encoding_whole_texts(spark, docs, tmp_path):
     assert [r.doc_id for r in rows] == [None, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9, 20]
 
 
+def test_single_tokens_are_read_without_decoding_documents(spark, docs, empty, tmp_path, monkeypatch):
+    path, store = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path / "store")
+    token_store.write_tokens(docs, store, path, end_id=2, words_apart=True)
+    rows = token_store.read_tokens(spark, store).orderBy("start").collect()
+    expected = [(r.doc_id, int(token)) for r in rows for token in token_store.unpack([level.asDict() for level in r.levels])]
+    asked = [*range(0, len(expected), 97), 0, len(expected) - 1]
+    positions = spark.createDataFrame([(k,) for k in [*asked, None, -1, len(expected)]], "position long")
+    monkeypatch.setattr(token_store, "unpack", None)
+    found = sorted((r.position, r.doc_id, r.token) for r in token_store.tokens_at(positions, store).collect())
+    assert found == sorted((k, *expected[k]) for k in asked)
+    token_store.write_tokens(empty, str(tmp_path / "none"), path)
+    assert token_store.tokens_at(positions, str(tmp_path / "none")).collect() == []
+
+
 def test_quality_learns_to_tell_junk_from_prose(spark, empty):
     texts = [(k, sentence(k, 60) if k % 2 else " ".join([sentence(k, 2) + "!!"] * 30)) for k in range(400)]
     docs = spark.createDataFrame([*texts, (500, None), (501, "")], "doc_id long, text string")
