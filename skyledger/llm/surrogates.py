@@ -102,9 +102,9 @@ _FOUND = re.compile(
 )
 
 
-def _ranges(chosen: Callable[[str], bool]) -> str:
+def _ranges(chosen: Callable[[str], bool], end: int = 0x20000) -> str:
     """The ranges of all characters chosen, as a regular expression states them."""
-    codes = [k for k in range(0x20000) if chosen(unicodedata.category(chr(k)))]
+    codes = [k for k in range(end) if chosen(unicodedata.category(chr(k)))]
     starts = [k for n, k in enumerate(codes) if not n or codes[n - 1] != k - 1]
     ends = [k for n, k in enumerate(codes) if n + 1 == len(codes) or codes[n + 1] != k + 1]
     return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends))
@@ -112,10 +112,12 @@ def _ranges(chosen: Callable[[str], bool]) -> str:
 
 #: Combining marks stand inside words of many scripts.
 _LETTERS = re.compile(rf"[^\W\d_](?:[^\W\d_]|[{_ranges(lambda c: c[0] == "M")}])*")
-_CAPITAL = f"[{_ranges(lambda c: c == 'Lu')}]"
+#: Classes of characters under 0x10000 are looked up in a table; longer ones are walked range by range.
+_CAPITAL = f"[{_ranges(lambda c: c == 'Lu', 0x10000)}]"
 _NAME_WORD = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+"
 #: Two to four capitalised words in a row, with initials or particles between them.
-_FULL_NAME = re.compile(rf"(?<![\w'’-]){_NAME_WORD}(?:(?: {_CAPITAL}\.)*(?: (?:{'|'.join(sorted(PARTICLES))}))*[ -]{_NAME_WORD}){{1,3}}(?![\w-])")
+#: It begins with the capital, which rules out most places at once, and looks back from there.
+_FULL_NAME = re.compile(rf"{_CAPITAL}(?<![\w'’-].)(?:['’]{_CAPITAL})?[^\W\d_]+(?:(?: {_CAPITAL}\.)*(?: (?:{'|'.join(sorted(PARTICLES))}))*[ -]{_NAME_WORD}){{1,3}}(?![\w-])")
 _LAST_WORD = re.compile(r"([^\W\d_]+) $")
 
 
