@@ -9,9 +9,14 @@ Jaccard similarity of their whole texts has been computed.
 
 Identical texts are one node.  A bucket never lists all of its pairs: its members are first
 compared with the one that shares most buckets.  Where that leaves a bucket in parts, every
-text outside its largest part is compared with the texts of all other parts, in a large
-bucket by blocks of texts that only put out the links found.  So no link inside a bucket is
-missed that would join two groups.
+text outside its largest part is compared with the texts of all other parts.
+
+In a large bucket that would be quadratic for pages made from one template, which meet by
+what they have in common but are not similar.  There a prefix filter (Chaudhuri et al., 2006)
+comes first: two similar texts share at least one of the shingles that come first in each
+when the rarest are put first, so only texts that share such a shingle are compared.  Texts
+that still are many to one shingle are compared by blocks that only put out the links found.
+So no link inside a bucket is missed that would join two groups.
 """
 
 from __future__ import annotations
@@ -36,6 +41,7 @@ SLOT_BITS = 18
 RARE_SHARE = 0.02
 WEIGHT_FLOOR = 0.8
 PAIRED_TEXTS = 8
+RARITY_BITS = 20
 BLOCK_BYTES = 1 << 18
 
 _HASH_BITS = 48
@@ -59,25 +65,27 @@ def shingle_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     The table has a fixed size.  A slot counts the documents of all its shingles; unless a
     frequent one is among them, that stays far below the share where the factor begins to fall.
     """
+    found, total = _slot_counts(docs.select(text_col), SLOT_BITS)
+    return np.clip(np.log(max(1, total) / np.maximum(found, 1)) / np.log(1 / RARE_SHARE), WEIGHT_FLOOR, 1).astype(np.float32)
+
+
+def _slot_counts(texts: DataFrame, bits: int) -> tuple[np.ndarray, int]:
+    """In how many texts each of 2**bits hash slots has a shingle, and the number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, texts = np.zeros(2**SLOT_BITS, np.int64), 0
+        totals, rows = np.zeros(2**bits, np.int64), 0
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
-                keys = _bag_keys(find_words(data, offsets))
-                slots = np.unique(keys >> np.uint64(_HASH_BITS - SLOT_BITS)) & np.uint64(2**SLOT_BITS - 1)
-                totals += np.bincount(slots.astype(np.int64), minlength=2**SLOT_BITS)
-                texts += len(offsets) - 1
+                slots = np.unique(_bag_keys(find_words(data, offsets)) >> np.uint64(_HASH_BITS - bits)) & np.uint64(2**bits - 1)
+                np.add.at(totals, slots.astype(np.int64), 1)
+                rows += len(offsets) - 1
         full = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"slot": pa.array(np.append(full, -1), pa.int32()), "docs": pa.array(np.append(totals[full], texts), pa.int64())})
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(np.append(full, -1), pa.int32()), "docs": pa.array(np.append(totals[full], rows), pa.int64())})
 
-    counted = docs.select(text_col).mapInArrow(count, "slot int, docs bigint").groupBy("slot").agg(F.sum("docs").alias("docs"))
-    rows = counted.toPandas()
-    found = np.ones(2**SLOT_BITS)
-    known = rows[rows["slot"] >= 0]
+    counted = texts.mapInArrow(count, "slot int, docs bigint").groupBy("slot").agg(F.sum("docs").alias("docs")).toPandas()
+    found, known = np.zeros(2**bits, np.int64), counted[counted["slot"] >= 0]
     found[known["slot"].to_numpy()] = known["docs"].to_numpy()
-    total = max(1, int(rows.loc[rows["slot"] < 0, "docs"].sum()))
-    return np.clip(np.log(total / found) / np.log(1 / RARE_SHARE), WEIGHT_FLOOR, 1).astype(np.float32)
+    return found, int(counted.loc[counted["slot"] < 0, "docs"].sum())
 
 
 def _bag_keys(words: Words) -> np.ndarray:
@@ -202,15 +210,66 @@ def _linked(rows: DataFrame, nodes: DataFrame, weights, similarity: float) -> Da
 
     rest = members.join(roots, "node", "left").join(nodes.select("node", "size"), "node")
     rest = stored(rest.select("band", "node", "size", F.coalesce("root", "node").alias("root")), "bucket-members")
-    parts = rest.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    rest = _in_parts(rest)
+    few, many = rest.where(F.col("texts") <= PAIRED_TEXTS), rest.where(F.col("texts") > PAIRED_TEXTS)
+    found = _verified(_pairs_across(few), texts, weights, similarity)
+    rare = _in_parts(_by_rare_shingle(many.groupBy("node").agg(F.first("root").alias("root"), F.first("size").alias("size")), texts, weights, similarity))
+    found = found.union(_verified(_pairs_across(rare.where(F.col("texts") <= PAIRED_TEXTS)), texts, weights, similarity))
+    alike = stored(rare.where(F.col("texts") > PAIRED_TEXTS).select("node").distinct(), "texts-alike")
+    many = _in_parts(many.select("band", "node", "size", "root").join(alike, "node", "left_semi"))
+    found = found.union(_linked_in_blocks(many, texts, weights, similarity))
+    return components(links.union(stored(found, "similar-pairs"))).withColumn("is_linked", F.lit(True))
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """The members (band, node, size, root) of buckets with several roots, and whether they are apart from the largest part."""
+    parts = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     split = parts.groupBy("band").agg(F.sum("n").alias("texts"), F.sum("size").alias("all_size"), F.max(F.struct("n", "size", "root")).alias("main"))
     split = stored(split.where("texts > main.n"), "split-buckets")
-    rest = stored(rest.join(split, "band").withColumn("apart", F.col("root") != F.col("main.root")), "split-bucket-members")
-    few = rest.where(F.col("texts") <= PAIRED_TEXTS)
+    return stored(members.join(split, "band").withColumn("apart", F.col("root") != F.col("main.root")), "split-bucket-members")
+
+
+def _pairs_across(few: DataFrame) -> DataFrame:
+    """Pairs of texts from different parts of small buckets."""
     asking = stored(few.where("apart").select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root")), "texts-apart")
-    found = _verified(_pairs(few.join(asking, "band").where("root <> leader_root")), texts, weights, similarity)
-    found = found.union(_linked_in_blocks(rest.where(F.col("texts") > PAIRED_TEXTS), texts, weights, similarity))
-    return components(links.union(stored(found, "similar-pairs"))).withColumn("is_linked", F.lit(True))
+    return _pairs(few.join(asking, "band").where("root <> leader_root"))
+
+
+def _by_rare_shingle(nodes: DataFrame, texts: DataFrame, weights, similarity: float) -> DataFrame:
+    """Put the texts of nodes (node, root, size) into a bucket for each shingle of their prefix.
+
+    How rare a shingle is gets counted in a table of fixed size.  Slots that several shingles
+    share only make the order less sharp; similar texts meet in any order.
+    """
+    read = stored(nodes.join(texts, "node").select("text", "node", "root", "size"), "texts-of-large-buckets")
+    counts = read.sparkSession.sparkContext.broadcast(_slot_counts(read.select("text"), RARITY_BITS)[0].astype(np.int32))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in slices(batch.column(0)):
+                of, hashes = rare_prefixes(find_words(data, offsets), weights.value, counts.value, similarity)
+                own = batch.select([1, 2, 3]).take(pa.array(of + row))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), *own.columns], names=["band", "node", "root", "size"])
+
+    return stored(read.mapInArrow(spread, "band bigint, node bigint, root bigint, size bigint"), "rare-shingles")
+
+
+def rare_prefixes(words: Words, weights: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of the shingles that come before the last `similarity` of each text's weight, rarest first.
+
+    Two texts as similar as that share this much of the weight of either, so the first
+    shingle they share cannot lie behind the prefix of any.
+    """
+    keys, weight = _bags(words, weights)
+    texts, hashes = (keys >> np.uint64(_HASH_BITS)).astype(np.int64), keys & _HASH_MASK
+    bits = len(counts).bit_length() - 1
+    order = np.lexsort((hashes, counts[(hashes >> np.uint64(_HASH_BITS - bits)).astype(np.int64)], texts))
+    weight = weight[order].astype(np.float64)
+    totals = np.bincount(texts, weight, len(words.first) - 1)
+    ends = np.cumsum(totals)
+    left = ends[texts] - (np.cumsum(weight) - weight)
+    prefix = np.flatnonzero(left >= totals[texts] * similarity - 1e-4)
+    return texts[prefix], hashes[order][prefix]
 
 
 def _linked_in_blocks(rest: DataFrame, texts: DataFrame, weights, similarity: float) -> DataFrame:
