@@ -80,6 +80,7 @@ IBAN_SIZES = {
 _PLACES = {c: (a, k) for a in ALPHABETS for k, c in enumerate(a)}
 _IBAN = "|".join(rf"(?:{'|'.join([c, c.lower()][k] for c in of.split() for k in (0, 1))})[0-9]{{2}}(?:[ -]?[0-9A-Za-z]){{{n - 4}}}" for n, of in IBAN_SIZES.items())
 _HEX = "[0-9A-Fa-f]{1,4}"
+_DIGIT = re.compile(r"\d")
 #: All eight groups, or a gap and three groups, or a gap after a group that addresses in use begin with.
 _IPV6 = (
     rf"(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX})+::(?:{_HEX}(?::{_HEX})*)?|{_HEX}::{_HEX}(?::{_HEX})+|::{_HEX}(?::{_HEX})+"
@@ -87,19 +88,36 @@ _IPV6 = (
 )
 #: Dates, with the hour if one follows; they are no numbers of persons or accounts.
 _DATE = r"(?:(?:1[89]|20)\d\d(?P<mark>[-/.])[01]?\d(?P=mark)[0-3]?\d|[0-3]?\d(?P<point>[-/.])[01]?\d(?P=point)(?:1[89]|20)\d\d)(?:[ T]+[0-2]?\d:[0-5]\d(?::[0-5]\d)?)?(?![\w]|[ -]\d)"
-#: The first check, which all kinds share, rules out most places at once.
-_FOUND = re.compile(
-    rf"(?:(?<!\w)|(?=\+))(?:(?P<date>{_DATE})"
-    r"|(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    rf"|(?P<iban>(?=[A-Za-z]{{2}}[0-9]{{2}})(?:{_IBAN})(?!\w))"
-    rf"|(?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f]{{0,4}}:)(?:{_IPV6})(?![\w:]|\.\d))"
-    r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
+#: Patterns in order of precedence.  Each begins with what rules out most places at once.
+_PATTERNS = {
+    "date": rf"(?=\d)(?P<date>{_DATE})",
+    "email": r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)",
+    "iban": rf"(?P<iban>(?=[A-Za-z]{{2}}[0-9]{{2}})(?:{_IBAN})(?!\w))",
+    "ipv6": rf"(?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f]{{0,4}}:)(?:{_IPV6})(?![\w:]|\.\d))",
+    "numeric": r"(?=[\d+(])(?:(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[.-]\d{4}(?!\d)"
     r"|(?<![\w.])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w]|[ .-]\d)|(?<![\w.])(?=(?:\.?\d){9,15}(?![\w]|\.\d))0\d{1,4}(?:\.\d{2,8})+)"
-    r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w]))"
-    rf"|(?P<name>(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES + OFFICES)}|and|und|or|oder)\b)[^\W\d_]+"
-    rf"|\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_])))"
-)
+    r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w])))",
+    "name": rf"(?P<name>(?<=[.ru] )(?:(?<=\bMr\. |\bMs\. |\bDr\. )|(?<=\bMrs\. |\bHerr |\bFrau ))(?!(?:{'|'.join(TITLES + OFFICES)}|and|und|or|oder)\b)[^\W\d_]+"
+    rf"|(?=[{''.join(sorted({n[0] for names in NAMES for n in names}))}])"
+    rf"\b(?:{'|'.join(form for names in NAMES for n in names for form in (n, n.upper()))})(?![^\W_]))",
+}
+
+
+@lru_cache
+def _values(*left_out: str) -> re.Pattern:
+    """Find values of all kinds but some; the first check, which they share, rules out places inside words."""
+    return re.compile(rf"(?:(?<!\w)|(?=\+))(?:{'|'.join(p for kind, p in _PATTERNS.items() if kind not in left_out)})")
+
+
+def _values_for(text: str) -> re.Pattern:
+    """The cheapest pattern that finds all values of this text: most texts have no sign that every address needs."""
+    left_out = ["email"] if "@" not in text else []
+    if "::" not in text and text.count(":") < 7:
+        left_out.append("ipv6")
+    if not _DIGIT.search(text):
+        left_out += "date", "iban", "numeric"
+    return _values(*left_out)
 
 
 def _ranges(chosen: Callable[[str], bool], end: int = 0x20000) -> str:
@@ -270,8 +288,8 @@ def find_personal_data(text: str, common: Container[str] | None = None) -> list[
 
     Names without a title or a known first name are only looked for if the `common` words are given.
     """
-    found, at, known = [], 0, set()
-    while match := _FOUND.search(text, at):
+    found, at, known, values = [], 0, set(), _values_for(text)
+    while match := values.search(text, at):
         start, at = match.span()
         if match.lastgroup == "date":
             continue

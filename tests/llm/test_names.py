@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from skyledger.llm import surrogates
 
 FIRST = "Liam Olivia Noah Ximena Mateo Aisha Kofi Yuki Priya Sven Ingrid Tomasz Zofia Rahul Chloé Étienne Björn Nkechi Dmitri Leila".split()
@@ -47,3 +49,13 @@ def test_common_words_are_counted_over_the_corpus(spark):
 def test_an_empty_table_stays_empty(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, n_replaced string")
     assert surrogates.replace_personal_data(docs, "k").collect() == []
+
+
+def test_patterns_left_out_for_a_text_would_find_nothing_in_it():
+    """Each text is put together from made-up values and signs."""
+    signs = ["Mr. ", "Dr. Anna ", "EMMA", "Иван ", "a@b.co", "@", "::1", "2001:db8::1", "1:2:3:4:5:6:7:8", ":", "10.0.0.7", "(212) 555-0101", "2024-01-15 10:30", "٣٤٥٦٧٨٩٠١٢", " ", ".", "word", "7"]
+    draw = random.Random(1)
+    for _ in range(3000):
+        text = "".join(draw.choices(signs, k=draw.randint(1, 6)))
+        found, every = ([(m.span(), m.lastgroup) for m in pattern.finditer(text)] for pattern in (surrogates._values_for(text), surrogates._values()))
+        assert found == every
