@@ -19,36 +19,59 @@ from skyledger.operators.track_errors import MAX_KMH, mark_errors, with_jumps
 from skyledger.operators.tracks import track_points
 from skyledger.functions import epoch_date
 from skyledger.session import new_load_id
-from skyledger.sources.store import Warehouse, key_date
+from skyledger.sources.store import Warehouse, key_date, key_time
 
 
-def stored_keys(wh: Warehouse, dates: set, exclude_load: str | None = None) -> DataFrame:
+def index_keys(wh: Warehouse) -> None:
+    """Write the keys of a history kept in place as `track_keys`, by date and in order of time."""
+    keys = wh.bases["tracks"].select("track_id").filter(F.col("track_id").isNotNull())
+    keys = keys.withColumn("key_date", key_date(F.col("track_id"))).withColumn("_time", key_time(F.col("track_id")))
+    ordered = keys.repartitionByRange("key_date", "_time").sortWithinPartitions("key_date", "_time")
+    wh.overwrite("track_keys", ordered, gathered=True)
+
+
+def stored_keys(
+    wh: Warehouse, dates: set, exclude_load: str | None = None, seconds: list[tuple[int, int]] | None = None
+) -> DataFrame:
     """(key_date, track_id) of the stored points whose keys are of `dates`, read through those dates only.
 
     The keys of a history kept in place, which has no partitions of its own, are written
     once as an index by key date (`track_keys`), so later loads do not scan that history.
+    With `seconds`, only keys whose time lies in one of these ranges are wanted, and a scan
+    skips the parts of a day that have none.  Files from before `key_second` was stored are read whole.
     """
     stored = wh.read("tracks", dates=dates, base=False).filter(~F.col("load").eqNullSafe(F.lit(exclude_load)))
-    keys = stored.select("key_date", "track_id")
+    keys = stored.select("key_date", "track_id", "key_second")
     if wh.has_base("tracks"):
         if not wh.exists("track_keys"):
-            wh.overwrite("track_keys", wh.bases["tracks"].select("track_id").filter(F.col("track_id").isNotNull()))
-        keys = keys.union(wh.read("track_keys", dates=dates).select("key_date", "track_id"))
-    return keys.filter(F.col("track_id").isNotNull())
+            index_keys(wh)
+        keys = keys.union(wh.read("track_keys", dates=dates).select("key_date", "track_id", "key_second"))
+    if seconds is not None:
+        wanted = F.col("key_second").isNull()
+        for first, last in seconds:
+            wanted = wanted | F.col("key_second").between(first, last)
+        keys = keys.filter(wanted)
+    return keys.filter(F.col("track_id").isNotNull()).select("key_date", "track_id")
 
 
 def unseen_points(
-    wh: Warehouse, points: DataFrame, exclude_load: str | None = None, dates: set | None = None
+    wh: Warehouse,
+    points: DataFrame,
+    exclude_load: str | None = None,
+    dates: set | None = None,
+    seconds: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Points (one per key) whose key the stored table lacks, read through their key dates only.
 
     `exclude_load` ignores one load's own rows (a retried load must not block
-    itself); `dates` may pass the key dates when the caller knows them.
+    itself); `dates` and `seconds` may pass the dates and the ranges of time of the keys when
+    the caller knows them.
     """
     points = points.withColumn("key_date", key_date(F.col("track_id")))
     if dates is None:
         dates = {r[0] for r in points.select("key_date").distinct().collect()}
-    return points.join(stored_keys(wh, dates, exclude_load), ["key_date", "track_id"], "left_anti").drop("key_date")
+    keys = stored_keys(wh, dates, exclude_load, seconds)
+    return points.join(keys, ["key_date", "track_id"], "left_anti").drop("key_date")
 
 
 def take_earlier_files(wh: Warehouse, points: DataFrame, load_id: str) -> None:
@@ -117,7 +140,8 @@ def replay_track_loads(wh: Warehouse, staged: DataFrame, prefix: str | None = No
     key) and spooled partitioned by snapshot time, so each step reads one small
     partition folder and runs one anti-join and one plain append (each step's
     load name is used once; rerunning the replay appends only what is still
-    missing).  Returns all appended points.
+    missing).  A step compares its points with stored keys of the same minutes only, so
+    its work follows the snapshot's size and not the day's.  Returns all appended points.
     """
     prefix = prefix or f"replay-{new_load_id()}"
     spool = f"{wh.root}/_spool/replay"
@@ -125,16 +149,17 @@ def replay_track_loads(wh: Warehouse, staged: DataFrame, prefix: str | None = No
         staged.select(*schemas.STAGED_COLUMNS).withColumn("_snapshot", F.unix_seconds("extracted_at")),
         partition_by=("_snapshot",),
     )
-    points.withColumn("_day", epoch_date(F.col("time_position"))).write.mode("overwrite").partitionBy(
-        "_snapshot", "_day"
-    ).parquet(spool)
-    plan: dict[int, set] = {}
+    dated = points.withColumn("_day", epoch_date(F.col("time_position"))).hint("rebalance", F.col("_snapshot"))
+    dated.write.mode("overwrite").partitionBy("_snapshot", "_day").parquet(spool)
+    plan: dict[int, dict] = {}
     layout = wh.spark.read.schema(
         schemas.with_fields(schemas.TRACKS, [("_snapshot", T.LongType()), ("_day", T.DateType())])
     ).parquet(spool)
-    for snap, day in layout.select("_snapshot", "_day").distinct().collect():
-        plan.setdefault(snap, set()).add(day)
+    spans = layout.groupBy("_snapshot", "_day").agg(F.min("time_position"), F.max("time_position"))
+    for snap, day, first, last in spans.collect():
+        plan.setdefault(snap, {})[day] = (first, last)
     for t in sorted(plan):
         step = wh.spark.read.schema(schemas.TRACKS).parquet(f"{spool}/_snapshot={t}")
-        wh.append("tracks", unseen_points(wh, step, dates=plan[t]), prefix, replace=False)
+        new = unseen_points(wh, step, dates=set(plan[t]), seconds=list(plan[t].values()))
+        wh.append("tracks", new, prefix, replace=False)
     return wh.load("tracks", prefix)

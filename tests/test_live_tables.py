@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import epoch_date
 from skyledger.operators.cleaning import curate
-from skyledger.operators.staging import with_speed_kmh
+from skyledger.operators.staging import stage, with_speed_kmh
 from skyledger.operators.tracks import track_points
 from skyledger.plans import archive, ingest, refresh, sql_reports, track_loads
 from skyledger.session import scratch_folder
@@ -132,3 +132,21 @@ def test_a_failing_report_stops_no_other(spark):
     assert [c[:2] for c in got["typo"] + got["late"]] == [(0, "error")] * 2 and all(c[2] for c in got["typo"] + got["late"])
     assert got["none"] == [(0, "empty", None, None)]
     assert got["fine"] == [(1, "a", "a00008", None), (1, "a", None, 1.0), (1, "g", "false", None), (2, "a", "a00007", None), (2, "a", None, 1.0), (2, "g", "false", None)]
+
+
+def test_a_step_of_a_replay_reads_the_stored_keys_of_its_own_minutes_only(spark, monkeypatch):
+    history = spark.createDataFrame([(f"a{i}_{T1 + i * 600}",) for i in range(100)] + [(f"f_{T1 + 600}.0",), (None,), ("old",)], "track_id string")
+    wh = Warehouse(spark, scratch_folder(spark, "t-minutes"), {"tracks": history})
+    read, stored_keys = [], track_loads.stored_keys
+
+    def counted(*args):
+        keys = stored_keys(*args)
+        read.append(keys.count())
+        return keys
+
+    monkeypatch.setattr(track_loads, "stored_keys", counted)
+    staged = stage(curate(raw_frame(spark)))
+    assert track_loads.replay_track_loads(wh, staged).count() == track_points(staged).count()
+    # The first step finds one old key of its second; the next one finds two more, and the three points of the first step.
+    assert read == [1, 6]
+    assert track_loads.replay_track_loads(wh, staged).isEmpty()
