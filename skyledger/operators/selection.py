@@ -11,6 +11,8 @@ number of live rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from skyledger.functions import band
 from skyledger.operators.tracks import selected_callsign, track_profile
 
 
+# Requests answered by one task where an answer lists rows.
+REQUESTS_PER_PART = 2000
+
+
 def selection_keys(requests: DataFrame) -> DataFrame:
     """(request_id, all, country) rows: one per distinct named country, or one with all=true.
 
@@ -100,14 +106,20 @@ def dashboard_by_selection(requests: DataFrame, current: DataFrame) -> DataFrame
 
 
 def active_alerts_by_selection(requests: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per request: every active alert row under its selection, repeated rows kept."""
+    """Per request: every active alert row under its selection, repeated rows kept.
+
+    About half of all requests name no country and share one key, and each gets every alert.  So the
+    requests are dealt out evenly, in as many parts as their number asks for, and the active
+    alerts, far fewer than the answers, are sent to all of them.
+    """
     live = alerts.filter(F.col("is_latest") & (F.col("alert_level") != F.lit(NORMAL_LABEL))).select(
         "callsign", "origin_country", "alert_level", "velocity_kmh"
     )
     keyed = live.filter(F.col("origin_country").isNotNull()).select(
         F.lit(False).alias("all"), F.col("origin_country").alias("country"), "*"
     ).unionByName(live.select(F.lit(True).alias("all"), F.lit(None).cast("string").alias("country"), "*"))
-    return _join_selection(selection_keys(requests), keyed).select(
+    parts = math.ceil(requests.count() / REQUESTS_PER_PART) or 1
+    return _join_selection(selection_keys(requests).repartition(parts, "request_id", "country"), F.broadcast(keyed)).select(
         "request_id", "callsign", "origin_country", "alert_level", "velocity_kmh"
     )
 

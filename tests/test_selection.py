@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import alerts, selection, serving, tracks
@@ -91,3 +92,13 @@ def test_views_take_bound_parameters(spark, frames):
     assert rows[0][0] == 2
     rows = views.run_sql(spark, "select count(*) from stg_flights where origin_country = :c", c="x' or '1'='1").collect()
     assert rows[0][0] == 0
+
+
+def test_answers_to_requests_without_countries_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(selection, "REQUESTS_PER_PART", 10)
+    requests = spark.range(100).select(F.col("id").alias("request_id"), F.lit(None).cast("array<string>").alias("countries"))
+    columns = "callsign string, origin_country string, alert_level string, velocity_kmh double, is_latest boolean"
+    alerts = spark.createDataFrame([(f"C{i}", "Spain", "Velocidad inusual", 1300.0, True) for i in range(20)], columns)
+    answers = selection.active_alerts_by_selection(requests, alerts)
+    sizes = [r["count"] for r in answers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) > 5 and max(sizes) <= 600
