@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.staging import STAGED_CTE
@@ -18,11 +18,28 @@ def tile_number(share: Column, zoom: int) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit((1 << zoom) - 1), F.floor(share * (1 << zoom)))).cast("int")
 
 
+def quadkey(x: Column, y: Column, zoom: int) -> Column:
+    """The bits of a tile's column and row in turn: two more for each zoom, after those of the larger tile around it."""
+    key = F.lit(0).cast("bigint")
+    for bit in range(zoom):
+        for c, place in ((x, 2 * bit), (y, 2 * bit + 1)):
+            key = key + F.shiftleft(F.shiftright(c, bit).bitwiseAND(F.lit(1)).cast("bigint"), place)
+    return key
+
+
+def shared_zooms(key: Column, other: Column, max_zoom: int) -> Column:
+    """At how many zooms, from 0 on, two deepest tiles lie in the same tile; none without the other."""
+    same = [(F.shiftright(key, 2 * up) == F.shiftright(other, 2 * up)).cast("int") for up in range(max_zoom + 1)]
+    return F.coalesce(sum(same[1:], same[0]), F.lit(0))
+
+
 def traffic_tiles(staged: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """Observations, airborne ones and distinct aircraft per tile, for zooms 0 to `max_zoom`.
 
-    Rows are first counted per aircraft and tile of the deepest zoom; only these counts are
-    added up for the other zooms, so the one tile of zoom 0 never sees all rows.
+    Rows are first counted per aircraft and tile of the deepest zoom, and an aircraft's tiles are put
+    in the order of their quadkeys, in which the tiles inside any larger tile follow one another.  So an
+    aircraft is new to exactly those of a tile's larger tiles that the tile before doesn't share, and
+    the other zooms are added up from counts per deepest tile, however many aircraft there are.
     """
     latitude = F.radians(F.greatest(F.lit(-MAX_LATITUDE), F.least(F.lit(MAX_LATITUDE), F.col("latitude"))))
     height = (1 - F.log(F.tan(latitude) + 1 / F.cos(latitude)) / math.pi) / 2
@@ -31,11 +48,15 @@ def traffic_tiles(staged: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
         tile_number((F.col("longitude") + 180) / 360, max_zoom).alias("x"), tile_number(height, max_zoom).alias("y"),
     )
     deepest = placed.groupBy("icao24", "x", "y").agg(F.count(F.lit(1)).alias("n"), F.count_if("flying").alias("flying"))
-    zooms = deepest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    key = quadkey(F.col("x"), F.col("y"), max_zoom)
+    before = F.lag("key").over(Window.partitionBy("icao24").orderBy("key"))
+    ordered = deepest.withColumn("key", key).withColumn("shared", shared_zooms(F.col("key"), before, max_zoom))
+    tiles = ordered.groupBy("x", "y", "shared").agg(F.sum("n").alias("n"), F.sum("flying").alias("flying"), F.count("icao24").alias("aircraft"))
+    zooms = tiles.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
     up = [F.expr(f"shiftright({c}, {max_zoom} - zoom)").alias(c) for c in ("x", "y")]
-    aircraft = zooms.select("zoom", *up, "icao24", "n", "flying").groupBy("zoom", "x", "y", "icao24").agg(F.sum("n").alias("n"), F.sum("flying").alias("flying"))
-    return aircraft.groupBy("zoom", "x", "y").agg(
-        F.sum("n").alias("observations"), F.sum("flying").alias("airborne"), F.count("icao24").alias("aircraft")
+    new = F.when(F.col("zoom") >= F.col("shared"), F.col("aircraft")).otherwise(0).alias("aircraft")
+    return zooms.select("zoom", *up, "n", "flying", new).groupBy("zoom", "x", "y").agg(
+        F.sum("n").alias("observations"), F.sum("flying").alias("airborne"), F.sum("aircraft").alias("aircraft")
     )
 
 
