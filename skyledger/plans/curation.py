@@ -12,35 +12,41 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import epoch_date
-from skyledger.operators.cleaning import curate
+from skyledger.operators.cleaning import curate, require_position
 from skyledger.operators.marts import ground_counts
 from skyledger.operators.staging import with_speed_kmh
 from skyledger.sources.store import Warehouse, in_dates
 
 
+def by_time(raw: DataFrame) -> DataFrame:
+    """Raw rows with a position, divided by ranges of snapshot time and aircraft, so that equal rows lie together."""
+    return require_position(raw.select(*schemas.RAW_COLUMNS)).repartitionByRange("snapshot_time", "icao24")
+
+
 def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
     """Curate the raw rows of `dates` (all dates when None) and replace those dates only.
 
     Exactly repeated raw rows share their snapshot time and hence their date, so
     de-duplicating date by date equals de-duplicating the whole archive.  Rows that a
     stream has curated are among these raw rows, and are replaced with the rest of their date.
+    Rows are moved once: ranges of time hold all copies of a row, and few dates each.
     """
     if dates is not None and not dates:
         return
-    curated = curate(wh.read("raw", dates=dates).select(*schemas.RAW_COLUMNS))
+    curated = curate(by_time(wh.read("raw", dates=dates)))
     if dates is None:
-        wh.overwrite("curated", curated)
+        wh.overwrite("curated", curated, gathered=True)
     else:
-        wh.replace_dates("curated", curated, dates)
+        wh.replace_dates("curated", curated, dates, gathered=True)
 
 
 def refresh_staging(wh: Warehouse, changed: set | None = None) -> set | None:
     """Stage the `changed` curated dates again; returns the dates rewritten (None: all)."""
     if changed is None or not wh.exists("staged"):
-        wh.overwrite("staged", with_speed_kmh(wh.read("curated")))
+        wh.overwrite("staged", with_speed_kmh(wh.read("curated")), gathered=True)
         return None
     if changed:
-        wh.replace_dates("staged", with_speed_kmh(wh.read("curated", dates=changed)), changed)
+        wh.replace_dates("staged", with_speed_kmh(wh.read("curated", dates=changed)), changed, gathered=True)
     return changed
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger import schemas
+from skyledger.functions import epoch_date
 from skyledger.operators.alerts import flight_alerts
 from skyledger.operators.marts import (
     altitude_buckets_from_sums,
@@ -53,10 +54,11 @@ def refresh_marts(wh: Warehouse, affected: set | None = None) -> None:
         "buckets_by_date": bucket_sums(staged, by=date),
     }
     for name, rows in parts.items():
+        gathered = name == "flight_alerts"
         if affected is None:
-            wh.overwrite(name, rows)
+            wh.overwrite(name, rows, gathered=gathered)
         else:
-            wh.replace_dates(name, rows, affected)
+            wh.replace_dates(name, rows, affected, gathered=gathered)
     wh.overwrite("country_traffic", country_traffic_from_counts(wh.read("traffic_by_date"), wh.read("latest")))
     wh.overwrite("altitude_buckets", altitude_buckets_from_sums(wh.read("buckets_by_date")))
 
@@ -107,7 +109,8 @@ def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None)
             if wh.exists("positions"):
                 update_positions(wh, wh.read("curated", dates=dates))
         new_rows = wh.read("staged", dates=None if affected is None else dates)
-        append_tracks(wh, track_points(new_rows), load_id)
+        days = {r[0] for r in new_rows.select(epoch_date(F.col("time_position"))).distinct().collect()}
+        append_tracks(wh, track_points(new_rows), load_id, days)
     if loads:
         done = wh.spark.createDataFrame([(x,) for x in sorted(loads)], schemas.CYCLE_LOG)
         wh.append("cycle_log", done, load_id)

@@ -67,11 +67,10 @@ def unseen_points(
     itself); `dates` and `seconds` may pass the dates and the ranges of time of the keys when
     the caller knows them.
     """
-    points = points.withColumn("key_date", key_date(F.col("track_id")))
     if dates is None:
-        dates = {r[0] for r in points.select("key_date").distinct().collect()}
-    keys = stored_keys(wh, dates, exclude_load, seconds)
-    return points.join(keys, ["key_date", "track_id"], "left_anti").drop("key_date")
+        dates = {r[0] for r in points.select(key_date(F.col("track_id"))).distinct().collect()}
+    # A key implies its date; joined by key alone, points that were just grouped by key stay where they are.
+    return points.join(stored_keys(wh, dates, exclude_load, seconds).select("track_id"), "track_id", "left_anti")
 
 
 def take_earlier_files(wh: Warehouse, points: DataFrame, load_id: str) -> None:
@@ -97,16 +96,18 @@ def take_earlier_files(wh: Warehouse, points: DataFrame, load_id: str) -> None:
         wh.append("tracks", wh.spool(rows, "corrected-points"), load)
 
 
-def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None) -> DataFrame:
+def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None, dates: set | None = None) -> DataFrame:
     """Append the points (one per key, `schemas.TRACKS`) whose key is not stored; return them.
 
-    The points are spooled first so that the day list, the anti-join and the
-    write all see one computation of them.  Rerunning a load id replaces
-    that load's own files, and a fresh rerun appends nothing.
+    `dates` may pass days that include all key dates.  Without them the points are spooled first,
+    so that the day list, the anti-join and the write all see one computation of them.
+    Rerunning a load id replaces that load's own files, and a fresh rerun appends nothing.
     """
     load_id = load_id or new_load_id()
-    fixed = wh.spool(points.select(*schemas.TRACK_COLUMNS), "points")
-    wh.append("tracks", unseen_points(wh, fixed, exclude_load=load_id), load_id)
+    points = points.select(*schemas.TRACK_COLUMNS)
+    if dates is None:
+        points = wh.spool(points, "points")
+    wh.append("tracks", unseen_points(wh, points, load_id, dates), load_id)
     return wh.load("tracks", load_id)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.alerts import flight_alerts
+from skyledger.operators.marts import altitude_buckets, country_traffic
 from skyledger.operators.serving import current_flights
 from skyledger.sources.store import Warehouse
 
@@ -29,6 +31,18 @@ def warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def derived_views(staged: DataFrame, tracks: DataFrame) -> dict[str, DataFrame]:
+    """Staging, marts and trajectories worked out from staged rows, without a warehouse, under the same view names."""
+    return {
+        "stg_flights": staged,
+        "fct_flight_alerts": flight_alerts(staged),
+        "fct_country_traffic": country_traffic(staged),
+        "fct_altitude_buckets": altitude_buckets(staged),
+        "fct_flight_tracks": tracks,
+        "current_flights": current_flights(staged),
+    }
+
+
 def run_sql(spark: SparkSession, query: str, **params) -> DataFrame:
     """Run caller SQL over the registered views; values are bound as named parameters."""
     return spark.sql(query, args=params or None)
