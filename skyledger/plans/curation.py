@@ -18,9 +18,14 @@ from skyledger.operators.staging import with_speed_kmh
 from skyledger.sources.store import Warehouse, in_dates
 
 
-def by_time(raw: DataFrame) -> DataFrame:
-    """Raw rows with a position, divided by ranges of snapshot time and aircraft, so that equal rows lie together."""
-    return require_position(raw.select(*schemas.RAW_COLUMNS)).repartitionByRange("snapshot_time", "icao24")
+def curated_by_time(raw: DataFrame) -> DataFrame:
+    """Curated rows, divided by ranges of snapshot time and aircraft, in which equal raw rows lie together.
+
+    They are in order, so that sums over the stored rows don't depend on where the ranges end.
+    """
+    ranges = require_position(raw.select(*schemas.RAW_COLUMNS)).repartitionByRange("snapshot_time", "icao24")
+    dated = curate(ranges).withColumn("snapshot_date", epoch_date(F.unix_seconds("extracted_at")))
+    return dated.sortWithinPartitions("snapshot_date", "extracted_at", *[c for c in schemas.CURATED.fieldNames() if c != "extracted_at"])
 
 
 def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
@@ -33,7 +38,7 @@ def curate_dates(wh: Warehouse, dates: set | None = None) -> None:
     """
     if dates is not None and not dates:
         return
-    curated = curate(by_time(wh.read("raw", dates=dates)))
+    curated = curated_by_time(wh.read("raw", dates=dates))
     if dates is None:
         wh.overwrite("curated", curated, gathered=True)
     else:
