@@ -15,7 +15,7 @@ from skyledger.functions import epoch_date
 from skyledger.operators.cleaning import curate, require_position
 from skyledger.operators.marts import ground_counts
 from skyledger.operators.staging import with_speed_kmh
-from skyledger.sources.store import Warehouse, in_dates
+from skyledger.sources.store import Warehouse, in_dates, in_ranges
 
 
 def curated_by_time(raw: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def curated_by_time(raw: DataFrame) -> DataFrame:
 
     They are in order, so that sums over the stored rows don't depend on where the ranges end.
     """
-    ranges = require_position(raw.select(*schemas.RAW_COLUMNS)).repartitionByRange("snapshot_time", "icao24")
+    ranges = in_ranges(require_position(raw.select(*schemas.RAW_COLUMNS)), "snapshot_time", "icao24")
     dated = curate(ranges).withColumn("snapshot_date", epoch_date(F.unix_seconds("extracted_at")))
     return dated.sortWithinPartitions("snapshot_date", "extracted_at", *[c for c in schemas.CURATED.fieldNames() if c != "extracted_at"])
 

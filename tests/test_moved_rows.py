@@ -6,10 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.plans import refresh
+from skyledger.plans import curation, refresh
 from skyledger.session import scratch_folder
+from skyledger.sources import store
 from skyledger.sources.store import Warehouse
 from tests.fixtures import raw_frame
 from tests.test_plans import plan
@@ -42,3 +44,21 @@ def test_staged_rows_and_alerts_are_written_where_they_are_read(moves):
 
 def test_new_points_are_not_stored_twice(moves):
     assert "points" not in moves and moves["tracks"] <= 3
+
+
+def test_rows_are_sorted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(store, "PART_ROWS", 100)
+    raw = spark.range(2000).selectExpr("cast(id as string) as icao24", "1.0D as longitude", "2.0D as latitude", "1778025600 + id as snapshot_time")
+    raw = raw.select(*[c if c in raw.columns else F.lit(None).cast(schemas.RAW[c].dataType).alias(c) for c in schemas.RAW_COLUMNS])
+    sizes = curation.curated_by_time(raw).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) <= 200
+
+
+def test_tables_are_written_from_small_parts(spark, monkeypatch):
+    name, seen, write = "spark.sql.files.maxPartitionBytes", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(name)), write(self, *a, **k))[1])
+    wh = Warehouse(spark, scratch_folder(spark, "t-parts"), {"raw": raw_frame(spark)})
+    curation.curate_dates(wh)
+    curation.refresh_staging(wh)
+    assert store.SCAN_BYTES in seen and spark.conf.get(name) == before
