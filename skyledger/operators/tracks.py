@@ -45,7 +45,7 @@ def track_points(
     return (
         keyed.withColumn("_rank", F.row_number().over(first))
         .filter(F.col("_rank") == 1)
-        .select(*schemas.TRACK_COLUMNS, *partition_by, *keep)
+        .select(*schemas.TRACK_COLUMNS, *[c for c in (*partition_by, *keep) if c not in schemas.TRACK_COLUMNS])
     )
 
 

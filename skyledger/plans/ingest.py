@@ -43,7 +43,8 @@ def ingest_payloads(wh: Warehouse, landed: DataFrame, load_id: str | None = None
         return wh.load("raw", load_id)
     times = parsed.select("snapshot_time").distinct()
     archived = wh.read("raw", dates=dates).select("snapshot_time").join(times, "snapshot_time", "left_semi").distinct()
-    fresh = parsed.join(archived, "snapshot_time", "left_anti")
+    # The times are few and short; the payloads stay where they are.
+    fresh = parsed.join(F.broadcast(archived), "snapshot_time", "left_anti")
     # Once a time is in raw its files count as archived, so their bad ones must be stored by then.
     wh.append("quarantine", quarantined(wh, fresh), load_id)
     wh.append("raw", decode_states(fresh), load_id)

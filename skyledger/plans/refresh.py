@@ -28,11 +28,10 @@ from skyledger.operators.marts import (
     country_traffic_from_counts,
     ground_counts,
 )
-from skyledger.operators.tracks import track_points
 from skyledger.plans.curation import curate_dates, refresh_staging, remember_latest
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.plans.positions import update_positions
-from skyledger.plans.track_loads import append_tracks
+from skyledger.plans.track_loads import append_staged
 from skyledger.session import new_load_id
 from skyledger.sources.store import BASE_LOAD, Warehouse
 
@@ -110,7 +109,7 @@ def refresh_cycle(wh: Warehouse, landed: DataFrame, load_id: str | None = None)
                 update_positions(wh, wh.read("curated", dates=dates))
         new_rows = wh.read("staged", dates=None if affected is None else dates)
         days = {r[0] for r in new_rows.select(epoch_date(F.col("time_position"))).distinct().collect()}
-        append_tracks(wh, track_points(new_rows), load_id, days)
+        append_staged(wh, new_rows, load_id, days)
     if loads:
         done = wh.spark.createDataFrame([(x,) for x in sorted(loads)], schemas.CYCLE_LOG)
         wh.append("cycle_log", done, load_id)

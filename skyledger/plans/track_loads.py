@@ -17,9 +17,9 @@ from skyledger import schemas
 from skyledger.operators.flights import flight_points
 from skyledger.operators.track_errors import MAX_KMH, mark_errors, with_jumps
 from skyledger.operators.tracks import track_points
-from skyledger.functions import epoch_date
+from skyledger.functions import epoch_date, track_key
 from skyledger.session import new_load_id
-from skyledger.sources.store import Warehouse, key_date, key_time
+from skyledger.sources.store import Warehouse, in_ranges, key_date, key_time
 
 
 def index_keys(wh: Warehouse) -> None:
@@ -73,6 +73,29 @@ def unseen_points(
     return points.join(stored_keys(wh, dates, exclude_load, seconds).select("track_id"), "track_id", "left_anti")
 
 
+def new_points(wh: Warehouse, staged: DataFrame, load_id: str, dates: set) -> DataFrame:
+    """The trajectory points of staged rows whose key no other load has stored, divided by ranges of time.
+
+    `dates` are days that include all key dates.  The stored keys travel with the rows and come
+    first in their order, so one movement finds the first row of each key, leaves out the
+    stored ones and brings the rows of a date together.
+    """
+    text = F.col("track_id")
+    last = F.substring_index(text, "_", -1)
+    stored = stored_keys(wh, dates, load_id).select(
+        text, text.substr(F.lit(1), F.length(text) - F.length(last) - 1).alias("icao24"), last.try_cast("bigint").alias("time_position")
+    )
+    # Keys of any other form equal no new key.
+    stored = stored.filter(text == track_key(F.col("icao24"), F.col("time_position"))).drop("track_id")
+    columns = [c for c in schemas.TRACK_COLUMNS if c != "track_id"]
+    rows = staged.filter(F.col("callsign").isNotNull() & F.col("time_position").isNotNull()).select(*columns, "extracted_at", F.lit(True).alias("_new"))
+    rows = rows.unionByName(stored.select("*", F.lit("").alias("callsign"), F.lit(False).alias("_new")), allowMissingColumns=True)
+    # Without an aircraft there is no key, and all such rows are of one group.
+    rows = rows.withColumn("_second", F.when(F.col("icao24").isNotNull(), F.col("time_position")))
+    points = track_points(in_ranges(rows, "_second", "icao24"), first_by=("_new",), partition_by=("_second", "icao24"), keep=("_new",))
+    return points.filter("_new").select(*schemas.TRACK_COLUMNS)
+
+
 def take_earlier_files(wh: Warehouse, points: DataFrame, load_id: str) -> None:
     """Give stored points the values of a file that was received before the one they came from.
 
@@ -96,21 +119,24 @@ def take_earlier_files(wh: Warehouse, points: DataFrame, load_id: str) -> None:
         wh.append("tracks", wh.spool(rows, "corrected-points"), load)
 
 
-def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None, dates: set | None = None) -> DataFrame:
+def append_tracks(wh: Warehouse, points: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append the points (one per key, `schemas.TRACKS`) whose key is not stored; return them.
 
-    `dates` may pass days that include all key dates.  Without them the points are spooled first,
-    so that the day list, the anti-join and the write all see one computation of them.
-    Rerunning a load id replaces that load's own files, and a fresh rerun appends nothing.
+    The points are spooled first, so that the day list, the anti-join and the write all see one
+    computation of them.  Rerunning a load id replaces that load's own files, and a fresh rerun
+    appends nothing.
     """
     load_id = load_id or new_load_id()
-    points = points.select(*schemas.TRACK_COLUMNS)
-    if dates is None:
-        points = wh.spool(points, "points")
-    wh.append("tracks", unseen_points(wh, points, load_id, dates), load_id)
+    points = wh.spool(points.select(*schemas.TRACK_COLUMNS), "points")
+    wh.append("tracks", unseen_points(wh, points, load_id), load_id)
     return wh.load("tracks", load_id)
 
 
+def append_staged(wh: Warehouse, staged: DataFrame, load_id: str, dates: set) -> None:
+    """Append the trajectory points of staged rows, as append_tracks does for points; `dates` include all key dates."""
+    wh.append("tracks", new_points(wh, staged, load_id, dates), load_id, gathered=True)
+
+
 def clean_tracks(wh: Warehouse, tracks: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
     """Store the sound points of all flights as `clean_tracks` and the others as `track_errors`; returns both, marked.
 
